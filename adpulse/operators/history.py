@@ -28,7 +28,8 @@ def latest_delivery(rows: DataFrame) -> DataFrame:
     """
     dated = rows.where(F.col("date").isNotNull())
     winners = dated.groupBy(*KEYS).agg(F.max("export_id").alias("export_id"))
-    return dated.join(winners, on=KEYS + ["export_id"], how="left_semi")
+    return (dated.join(winners, on=KEYS + ["export_id"], how="left_semi")
+            .select(*rows.columns))
 
 
 def refused_rows(rows: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def apply_exports(spark: SparkSession, exports: DataFrame, root: str,
                   F.countDistinct("date").alias("dates")))
     batch_id = stats.agg(F.max("export_id")).first()[0]
     if batch_id is None:
-        return {"exports": 0, "rows_read": 0, "null_date_rows": 0, "dates": 0}
+        return {"exports": 0, "rows_read": 0, "null_date_rows": 0, "dates": 0,
+                "touched_dates": []}
     stats_path = f"{root}/staging/stats-{batch_id}"
     stats.write.mode("overwrite").parquet(stats_path)
     stats = spark.read.parquet(stats_path)
@@ -113,4 +115,5 @@ def apply_exports(spark: SparkSession, exports: DataFrame, root: str,
     totals = stats.agg(F.count(F.lit(1)), F.sum("rows_read"),
                        F.sum("null_date_rows")).first()
     return {"exports": totals[0], "rows_read": totals[1],
-            "null_date_rows": totals[2], "dates": len(touched)}
+            "null_date_rows": totals[2], "dates": len(touched),
+            "touched_dates": touched}
