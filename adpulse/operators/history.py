@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from adpulse.session import PARTITIONED_WRITE_CONF, session_conf
+
 KEYS = ["account_id", "date"]
 
 
@@ -45,17 +47,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str) -> None:
+def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
+                      dynamic: bool = False) -> None:
     """Write a date-partitioned Parquet table.
 
     REBALANCE by date groups each date's rows into few files while AQE splits a
-    hot date over several tasks and merges tiny ones.
+    hot date over several tasks and merges tiny ones. With ``dynamic`` only the
+    date folders present in ``df`` are replaced; otherwise the whole table is.
     """
-    (df.hint("rebalance", "date")
-       .write.mode(mode)
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("date")
-       .parquet(path))
+    with session_conf(df.sparkSession, PARTITIONED_WRITE_CONF):
+        (df.hint("rebalance", "date")
+           .write.mode(mode)
+           .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+           .partitionBy("date")
+           .parquet(path))
 
 
 def read_history(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -98,17 +103,19 @@ def apply_exports(spark: SparkSession, exports: DataFrame, root: str,
     # Touched dates are bounded by the calendar span of the exports, so they
     # are safe to bring to the driver and turn into a partition filter.
     touched = [r[0] for r in new_rows.select("date").distinct().collect()]
-    merged = new_rows
-    if touched and _exists(spark, history_path):
+    if _exists(spark, history_path):
         current = (read_history(spark, history_path, columns)
                    .where(F.col("date").isin(touched)))
-        merged = current.unionByName(new_rows)
-    result = latest_delivery(merged)
-
-    staging = f"{root}/staging/batch-{batch_id}"
-    write_partitioned(result, staging, "overwrite")
-    staged = read_history(spark, staging, columns)
-    write_partitioned(staged, history_path, "overwrite")
+        result = latest_delivery(current.unionByName(new_rows))
+        # The touched partitions are rebuilt in a staging folder first: a job
+        # cannot overwrite the folders it reads from.
+        staging = f"{root}/staging/batch-{batch_id}"
+        write_partitioned(result, staging)
+        write_partitioned(read_history(spark, staging, columns), history_path,
+                          dynamic=True)
+    else:
+        # First load: nothing to merge with, the table is written directly.
+        write_partitioned(latest_delivery(new_rows), history_path)
 
     (stats.withColumn("applied_batch", F.lit(batch_id))
           .write.mode("append").parquet(log_path))

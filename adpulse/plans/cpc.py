@@ -18,6 +18,7 @@ from adpulse.functions.labels import TOTAL, label
 from adpulse.functions.numbers import cost_per_click, pct_change
 from adpulse.functions.text import decimal_text, integer_text, value_text
 from adpulse.operators.dense import distinct_values, present_dates, spine, with_previous
+from adpulse.operators.history import write_partitioned
 from adpulse.plans.history import history
 from adpulse.session import new_workspace
 from adpulse.sources.tables import FB, GG, Platform
@@ -111,9 +112,7 @@ def latest_alerts(published: DataFrame) -> DataFrame:
 def write_published(published: DataFrame, path: str) -> DataFrame:
     """Replace the whole published table (partitioned by date) and read it back."""
     cols = published.columns
-    (published.hint("rebalance", "date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy("date").parquet(path))
+    write_partitioned(published, path)
     return published.sparkSession.read.parquet(path).select(*cols)
 
 

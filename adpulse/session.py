@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,18 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A year of daily partition folders is listed by the driver directly;
+    # only tables with more folders start a distributed listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
+# Applied around date-partitioned writes. Every task writes one file per
+# date it holds, so a small table coalesced into one task writes hundreds of
+# files one after another; a lower coalescing floor spreads those dates over
+# the cores. Partitions of a large table are far above this floor, where the
+# setting changes nothing.
+PARTITIONED_WRITE_CONF = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
 }
 
 
@@ -27,6 +40,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict):
+    """Temporarily apply runtime settings, restoring the previous values."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield spark
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def build_session(master: str | None = None, app_name: str = "adpulse",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
