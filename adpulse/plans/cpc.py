@@ -18,10 +18,10 @@ from adpulse.functions.labels import TOTAL, label
 from adpulse.functions.numbers import cost_per_click, pct_change
 from adpulse.functions.text import decimal_text, integer_text, value_text
 from adpulse.operators.dense import distinct_values, present_dates, spine, with_previous
-from adpulse.operators.history import write_partitioned
+from adpulse.operators.history import latest_delivery, write_partitioned
 from adpulse.plans.history import history
-from adpulse.session import new_workspace
-from adpulse.sources.tables import FB, GG, Platform
+from adpulse.session import ensure_checkpoint_dir, new_workspace
+from adpulse.sources.tables import FB, GG, Platform, read_exports
 
 # Percent change beyond which a published row alerts (strictly greater).
 ALERT_THRESHOLD = 10.0
@@ -35,12 +35,20 @@ DISPLAY = ["dmc3", "channel", "cost_d", "prev_cost_d1", "cpc_d", "prev_cpc_d1",
 
 
 def _finest(hist: DataFrame, platform: Platform) -> DataFrame:
-    """Sums at the finest published grain (date + labels); one shuffle."""
+    """Sums at the finest published grain (date + labels), materialised once.
+
+    The dense table reads this aggregate four times (detail, categories,
+    dates, totals). It holds one row per date and label combination, so it
+    stays small whatever the history size; a reliable checkpoint stores it
+    once and cuts the lineage, instead of recomputing the history each time.
+    """
     labels = [label(k).alias(k) for k in platform.keys]
-    return (hist.select("date", *labels, "cost", platform.denominator)
-            .groupBy("date", *platform.keys)
-            .agg(F.sum("cost").alias("cost"),
-                 F.sum(platform.denominator).alias("den")))
+    agg = (hist.select("date", *labels, "cost", platform.denominator)
+           .groupBy("date", *platform.keys)
+           .agg(F.sum("cost").alias("cost"),
+                F.sum(platform.denominator).alias("den")))
+    ensure_checkpoint_dir(hist.sparkSession)
+    return agg.checkpoint(eager=True)
 
 
 def published_fb(hist: DataFrame) -> DataFrame:
@@ -143,14 +151,40 @@ def cpc_gg_alert_history(spark: SparkSession, base: str) -> DataFrame:
     return alert_rows(_published(spark, base, GG))
 
 
+def last_two_dates(exports: DataFrame) -> DataFrame:
+    """Export rows of the latest two dates present in history.
+
+    The history rule works per (account, date), so filtering the exports by
+    date first gives the same history rows for those dates.
+    """
+    dated = exports.where(F.col("date").isNotNull()).select("date")
+    latest = dated.select(F.max("date")).scalar()
+    before = dated.where(F.col("date") < latest).select(F.max("date")).scalar()
+    return exports.where(F.col("date") >= F.coalesce(before, latest))
+
+
+def recent_alerts(spark: SparkSession, base: str, platform: Platform) -> DataFrame:
+    """Latest-date alerts computed from the last two present dates only.
+
+    In the dense published table the previous row of every series is the
+    previous present date, and a series absent on both dates stays at 0 with
+    a 0 % change, so it cannot alert. The latest date's alert rows therefore
+    depend only on the last two present dates: the same rows as filtering the
+    full published table, at the cost of two days of data instead of all.
+    """
+    hist = latest_delivery(last_two_dates(read_exports(spark, base, platform)))
+    built = published_fb(hist) if platform is FB else published_gg(hist)
+    return latest_alerts(built)
+
+
 def cpc_fb_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Latest-date social-ads alerts (published table not written)."""
-    return latest_alerts(_published(spark, base, FB))
+    return recent_alerts(spark, base, FB)
 
 
 def cpc_gg_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Latest-date search-ads alerts (published table not written)."""
-    return latest_alerts(_published(spark, base, GG))
+    return recent_alerts(spark, base, GG)
 
 
 # ---------------------------------------------------------------- display rows
@@ -270,12 +304,13 @@ def alert_markdown(display: DataFrame, platform: Platform) -> DataFrame:
 
 
 def _latest_history_date(spark: SparkSession, base: str, platform: Platform):
-    return history(spark, base, platform).select(F.max("date")).scalar()
+    return (read_exports(spark, base, platform).where(F.col("date").isNotNull())
+            .select(F.max("date")).scalar())
 
 
 def cpc_alert_card(spark: SparkSession, base: str) -> DataFrame:
     """Alert cards of both platforms, 'fb' then 'gg'."""
-    parts = [alert_card(display_rows(latest_alerts(_published(spark, base, p)), p),
+    parts = [alert_card(display_rows(recent_alerts(spark, base, p), p),
                         _latest_history_date(spark, base, p), p)
              for p in (FB, GG)]
     return reduce(DataFrame.unionByName, parts)
@@ -283,6 +318,6 @@ def cpc_alert_card(spark: SparkSession, base: str) -> DataFrame:
 
 def cpc_alert_markdown(spark: SparkSession, base: str) -> DataFrame:
     """Alert display rows of both platforms as Markdown tables."""
-    parts = [alert_markdown(display_rows(latest_alerts(_published(spark, base, p)), p), p)
+    parts = [alert_markdown(display_rows(recent_alerts(spark, base, p), p), p)
              for p in (FB, GG)]
     return reduce(DataFrame.unionByName, parts)

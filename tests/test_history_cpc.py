@@ -104,3 +104,14 @@ def test_published_gg_zero_fills_and_alerts(spark):
     assert ("A", "Search") in latest              # 105 -> 0 is -100 %
     assert all(abs(r.cost_pct) > 10 or abs(r.cpc_pct) > 10
                for r in alert_rows(pub).collect())
+
+
+def test_two_date_alerts_equal_full_alerts(spark, odd_dir, data_dir):
+    from adpulse.plans.cpc import recent_alerts
+    from adpulse.plans.history import history
+    for base in (odd_dir, f"{data_dir}/sf0.001"):
+        for platform, build in ((FB, published_fb), (GG, published_gg)):
+            full = latest_alerts(build(history(spark, base, platform)))
+            fast = recent_alerts(spark, base, platform)
+            assert full.count() == fast.count()
+            assert full.exceptAll(fast).count() == 0
