@@ -39,7 +39,8 @@ def refused_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date").isNull())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table exists at ``path``."""
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
@@ -83,7 +84,7 @@ def apply_exports(spark: SparkSession, exports: DataFrame, root: str,
     history_path = f"{root}/history"
     log_path = f"{root}/applied"
     pending = exports
-    if _exists(spark, log_path):
+    if table_exists(spark, log_path):
         applied = spark.read.parquet(log_path).select("export_id")
         pending = exports.join(applied, on="export_id", how="left_anti")
 
@@ -103,7 +104,7 @@ def apply_exports(spark: SparkSession, exports: DataFrame, root: str,
     # Touched dates are bounded by the calendar span of the exports, so they
     # are safe to bring to the driver and turn into a partition filter.
     touched = [r[0] for r in new_rows.select("date").distinct().collect()]
-    if _exists(spark, history_path):
+    if table_exists(spark, history_path):
         current = (read_history(spark, history_path, columns)
                    .where(F.col("date").isin(touched)))
         result = latest_delivery(current.unionByName(new_rows))

@@ -18,7 +18,8 @@ from adpulse.functions.labels import TOTAL, label
 from adpulse.functions.numbers import cost_per_click, pct_change
 from adpulse.functions.text import decimal_text, integer_text, value_text
 from adpulse.operators.dense import distinct_values, present_dates, spine, with_previous
-from adpulse.operators.history import latest_delivery, write_partitioned
+from adpulse.operators.history import (latest_delivery, read_history, table_exists,
+                                      write_partitioned)
 from adpulse.plans.history import history
 from adpulse.session import ensure_checkpoint_dir, new_workspace
 from adpulse.sources.tables import FB, GG, Platform, read_exports
@@ -34,30 +35,48 @@ DISPLAY = ["dmc3", "channel", "cost_d", "prev_cost_d1", "cpc_d", "prev_cpc_d1",
            "sort_no"]
 
 
-def _finest(hist: DataFrame, platform: Platform) -> DataFrame:
-    """Sums at the finest published grain (date + labels), materialised once.
-
-    The dense table reads this aggregate four times (detail, categories,
-    dates, totals). It holds one row per date and label combination, so it
-    stays small whatever the history size; a reliable checkpoint stores it
-    once and cuts the lineage, instead of recomputing the history each time.
-    """
+def finest(hist: DataFrame, platform: Platform) -> DataFrame:
+    """Sums at the finest published grain: one row per date and labels, with
+    ``cost`` and ``den`` (the click-like denominator). Each date's rows depend
+    only on that date's history rows."""
     labels = [label(k).alias(k) for k in platform.keys]
-    agg = (hist.select("date", *labels, "cost", platform.denominator)
-           .groupBy("date", *platform.keys)
-           .agg(F.sum("cost").alias("cost"),
-                F.sum(platform.denominator).alias("den")))
-    ensure_checkpoint_dir(hist.sparkSession)
+    return (hist.select("date", *labels, "cost", platform.denominator)
+            .groupBy("date", *platform.keys)
+            .agg(F.sum("cost").alias("cost"),
+                 F.sum(platform.denominator).alias("den")))
+
+
+def _materialised(agg: DataFrame) -> DataFrame:
+    """The dense table reads the finest aggregate four times (detail,
+    categories, dates, totals). It holds one row per date and label
+    combination, so it stays small whatever the history size; a reliable
+    checkpoint stores it once and cuts the lineage instead of recomputing the
+    history each time."""
+    ensure_checkpoint_dir(agg.sparkSession)
     return agg.checkpoint(eager=True)
 
 
 def published_fb(hist: DataFrame) -> DataFrame:
+    """Dense social-ads table built from history (see ``published_fb_from``)."""
+    return published_fb_from(_materialised(finest(hist, FB)))
+
+
+def published_gg(hist: DataFrame) -> DataFrame:
+    """Dense search-ads table built from history (see ``published_gg_from``)."""
+    return published_gg_from(_materialised(finest(hist, GG)))
+
+
+def published_from(agg: DataFrame, platform: Platform) -> DataFrame:
+    """Dense published table of a platform from its finest aggregate."""
+    return published_fb_from(agg) if platform is FB else published_gg_from(agg)
+
+
+def published_fb_from(agg: DataFrame) -> DataFrame:
     """Dense social-ads table by date and category plus a daily TOTAL.
 
     Category cells are zero-filled; the TOTAL row keeps NULL cost when every
     cost of the date is NULL and NULL cost per click when the view sum is NULL.
     """
-    agg = _finest(hist, FB)
     cats = agg.select("dmc3").distinct()
     detail = (spine(cats, present_dates(agg))
               .join(agg, on=["date", "dmc3"], how="left")
@@ -71,10 +90,9 @@ def published_fb(hist: DataFrame) -> DataFrame:
     return _changes(detail.unionByName(totals), ["dmc3"], PUBLISHED_FB)
 
 
-def published_gg(hist: DataFrame) -> DataFrame:
+def published_gg_from(agg: DataFrame) -> DataFrame:
     """Dense search-ads table by date, category and channel plus a TOTAL row
     per (date, channel); every missing or NULL value is zero-filled."""
-    agg = _finest(hist, GG)
     dates = present_dates(agg)
     channels = distinct_values(agg, "channel")
     cats = agg.select("dmc3").distinct()
@@ -117,6 +135,27 @@ def latest_alerts(published: DataFrame) -> DataFrame:
     return alert_rows(published.where(F.col("date") == latest))
 
 
+def refresh_finest(spark: SparkSession, root: str, platform: Platform,
+                   touched_dates: list) -> DataFrame:
+    """Keep ``<root>/finest`` (partitioned by date) equal to the finest
+    aggregate of ``<root>/history``.
+
+    After an incremental load only the touched dates are re-aggregated from
+    their history partitions and replaced; the first load aggregates all of
+    history. The daily job thus never rescans the full history, and the
+    published table is rebuilt from this small table.
+    """
+    path = f"{root}/finest"
+    hist = read_history(spark, f"{root}/history", list(platform.columns))
+    if not table_exists(spark, path):
+        write_partitioned(finest(hist, platform), path)
+    elif touched_dates:
+        part = finest(hist.where(F.col("date").isin(touched_dates)), platform)
+        write_partitioned(part, path, dynamic=True)
+    cols = ["date", *platform.keys, "cost", "den"]
+    return spark.read.parquet(path).select(*cols)
+
+
 def write_published(published: DataFrame, path: str) -> DataFrame:
     """Replace the whole published table (partitioned by date) and read it back."""
     cols = published.columns

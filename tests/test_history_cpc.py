@@ -115,3 +115,21 @@ def test_two_date_alerts_equal_full_alerts(spark, odd_dir, data_dir):
             fast = recent_alerts(spark, base, platform)
             assert full.count() == fast.count()
             assert full.exceptAll(fast).count() == 0
+
+
+def test_incremental_aggregate_gives_full_published_table(spark, odd_dir):
+    from adpulse.plans.cpc import published_from, refresh_finest
+    from adpulse.plans.history import history
+    from adpulse.sources.tables import read_exports
+    for platform, build in ((FB, published_fb), (GG, published_gg)):
+        root = tempfile.mkdtemp(prefix="agg-")
+        cols = list(platform.columns)
+        src = read_exports(spark, odd_dir, platform)
+        cut = src.selectExpr("percentile_approx(export_id, 0.5)").first()[0]
+        for part in (src.where(F.col("export_id") <= cut), src):
+            stats = apply_exports(spark, part, root, cols)
+            agg = refresh_finest(spark, root, platform, stats["touched_dates"])
+        got = published_from(agg, platform)
+        expected = build(history(spark, odd_dir, platform))
+        assert got.exceptAll(expected).count() == 0
+        assert expected.exceptAll(got).count() == 0
