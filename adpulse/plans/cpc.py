@@ -198,8 +198,11 @@ def last_two_dates(exports: DataFrame) -> DataFrame:
     """
     dated = exports.where(F.col("date").isNotNull()).select("date")
     latest = dated.select(F.max("date")).scalar()
-    before = dated.where(F.col("date") < latest).select(F.max("date")).scalar()
-    return exports.where(F.col("date") >= F.coalesce(before, latest))
+    # One scalar bound (the previous present date, or the latest when there
+    # is none) so the comparison is pushed down to the Parquet scan.
+    low = (dated.where(F.col("date") < latest)
+           .select(F.coalesce(F.max("date"), latest)).scalar())
+    return exports.where(F.col("date") >= low)
 
 
 def recent_alerts(spark: SparkSession, base: str, platform: Platform) -> DataFrame:
