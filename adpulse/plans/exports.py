@@ -36,7 +36,7 @@ def _both(fn) -> DataFrame:
                    for p in (FB, GG)])
 
 
-def export_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def quarantined_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows refused by ingest (no spend date), per platform and export."""
     def refused(p: Platform) -> DataFrame:
         return (read_exports(spark, base, p).where(F.col("date").isNull())
@@ -46,6 +46,23 @@ def export_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return _both(refused)
 
 
+def write_quarantine(rows: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write refused rows to ``<root>/quarantine`` and the count per export to
+    ``<root>/quarantine_counts``; returns both tables as written."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").partitionBy("platform").parquet(f"{root}/quarantine")
+    kept = spark.read.parquet(f"{root}/quarantine")
+    counts = kept.groupBy("platform", "export_id").agg(F.count(F.lit(1)).alias("rows"))
+    counts.write.mode("overwrite").parquet(f"{root}/quarantine_counts")
+    return (kept.select(*rows.columns), spark.read.parquet(f"{root}/quarantine_counts"))
+
+
+def export_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Refused rows of both exports, written to their own table."""
+    root = new_workspace(spark, "quarantine")
+    return write_quarantine(quarantined_rows(spark, base), root)[0]
+
+
 def export_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """NULL and blank-text cell counts per export and column.
 
