@@ -9,6 +9,8 @@ and applying an export again changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -88,22 +90,30 @@ def apply_exports(spark: SparkSession, exports: DataFrame, root: str,
         applied = spark.read.parquet(log_path).select("export_id")
         pending = exports.join(applied, on="export_id", how="left_anti")
 
+    # Per-export counts and dates, staged once; the run's totals and its
+    # touched dates are then read from this small table in a single job.
     stats = (pending.groupBy("export_id", "account_id")
              .agg(F.count(F.lit(1)).alias("rows_read"),
                   F.count_if(F.col("date").isNull()).alias("null_date_rows"),
-                  F.countDistinct("date").alias("dates")))
-    batch_id = stats.agg(F.max("export_id")).first()[0]
-    if batch_id is None:
-        return {"exports": 0, "rows_read": 0, "null_date_rows": 0, "dates": 0,
-                "touched_dates": []}
-    stats_path = f"{root}/staging/stats-{batch_id}"
+                  F.collect_set("date").alias("date_list"))
+             .withColumn("dates", F.size("date_list").cast("bigint")))
+    stats_path = f"{root}/staging/stats-{uuid.uuid4().hex[:12]}"
     stats.write.mode("overwrite").parquet(stats_path)
     stats = spark.read.parquet(stats_path)
-
-    new_rows = pending.where(F.col("date").isNotNull()).select(*columns)
     # Touched dates are bounded by the calendar span of the exports, so they
     # are safe to bring to the driver and turn into a partition filter.
-    touched = [r[0] for r in new_rows.select("date").distinct().collect()]
+    summary = stats.agg(
+        F.max("export_id").alias("batch_id"), F.count(F.lit(1)).alias("exports"),
+        F.sum("rows_read").alias("rows_read"),
+        F.sum("null_date_rows").alias("null_date_rows"),
+        F.array_distinct(F.flatten(F.collect_list("date_list"))).alias("touched"),
+    ).first()
+    batch_id = summary["batch_id"]
+    if batch_id is None:
+        return {"exports": 0, "rows_read": 0, "null_date_rows": 0, "dates": 0,
+                "touched_dates": []}
+    touched = list(summary["touched"])
+    new_rows = pending.where(F.col("date").isNotNull()).select(*columns)
     if table_exists(spark, history_path):
         current = (read_history(spark, history_path, columns)
                    .where(F.col("date").isin(touched)))
@@ -120,8 +130,6 @@ def apply_exports(spark: SparkSession, exports: DataFrame, root: str,
 
     (stats.withColumn("applied_batch", F.lit(batch_id))
           .write.mode("append").parquet(log_path))
-    totals = stats.agg(F.count(F.lit(1)), F.sum("rows_read"),
-                       F.sum("null_date_rows")).first()
-    return {"exports": totals[0], "rows_read": totals[1],
-            "null_date_rows": totals[2], "dates": len(touched),
+    return {"exports": summary["exports"], "rows_read": summary["rows_read"],
+            "null_date_rows": summary["null_date_rows"], "dates": len(touched),
             "touched_dates": touched}
