@@ -17,8 +17,9 @@ from adpulse.operators.components import connected_components
 from adpulse.session import ensure_checkpoint_dir, new_workspace
 from adpulse.sources.tables import read_table
 
-# Relative standard deviation asked of the approximate distinct counts.
-APPROX_RSD = 0.02
+# log2 of the bucket count of distinct-count sketches (about 0.8 % error;
+# small counts are kept exactly).
+SKETCH_LG_K = 14
 
 
 def ad_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -225,11 +226,12 @@ def ad_creative_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_ads_per_page(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct ad ids per crawled page (HyperLogLog++)."""
+    """Estimated distinct ad ids per crawled page (HyperLogLog sketch)."""
     pages = ad_pages(spark, base)
     rows = edges(pages).select(F.col("src_page_id").alias("page_id"),
                                F.col("r.ad_archive_id").alias("ad_id"))
-    counted = (rows.groupBy("page_id")
-               .agg(F.approx_count_distinct("ad_id", APPROX_RSD).alias("ads")))
+    counted = (rows.where(F.col("ad_id").isNotNull()).groupBy("page_id")
+               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ad_id", SKETCH_LG_K))
+                    .alias("ads")))
     return (pages.select("page_id").distinct().join(counted, "page_id", "left")
             .select("page_id", F.coalesce("ads", F.lit(0)).alias("ads")))

@@ -19,12 +19,12 @@ from adpulse.operators.topk import top_k
 from adpulse.plans.cpc import ALERT_THRESHOLD
 from adpulse.plans.history import history
 from adpulse.sources.sheets import read_sheet
-from adpulse.sources.tables import FB, GG, Platform
+from adpulse.sources.tables import FB, GG, Platform, read_exports
 
 # Campaigns listed per channel by the latest-date top list.
 TOP_CAMPAIGNS = 10
-# Relative standard deviation asked of approximate distinct counts.
-APPROX_RSD = 0.02
+# log2 of the bucket count of distinct-count sketches (about 0.8 % error).
+SKETCH_LG_K = 14
 # Share of all rows above which a landing address counts as a top address.
 TOP_URL_SHARE = 0.01
 
@@ -192,31 +192,50 @@ def region_spend_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def campaign_cost_changes(spark: SparkSession, base: str) -> DataFrame:
     """Campaigns whose latest-date cost moved over ten percent against their
-    previous active date."""
-    keys = ["platform", "account_id", "campaign_name"]
-    daily = _both(lambda p: history(spark, base, p)
-                  .where(F.col("campaign_name").isNotNull())
-                  .groupBy("account_id", "campaign_name", "date")
-                  .agg(_dcost().alias("cost")))
-    latest = daily.groupBy("platform").agg(F.max("date").alias("latest"))
-    tagged = daily.join(F.broadcast(latest), "platform")
-    on_latest = tagged.where(F.col("date") == F.col("latest"))
-    before = (tagged.where(F.col("date") < F.col("latest")).groupBy(*keys)
-              .agg(F.max_by(F.struct("date", "cost"), "date").alias("p")))
-    out = on_latest.join(before, keys, "left").select(
-        *keys, "date", "cost", F.col("p.date").alias("prev_date"),
-        F.col("p.cost").alias("prev_cost"))
-    out = out.withColumn("cost_pct", pct_change("cost", "prev_cost"))
+    previous active date.
+
+    One pass per platform: daily cost per campaign, then a single aggregate
+    per campaign takes the latest date's cost and, as the maximum of
+    (date, cost) over earlier dates, the previous active date with its cost.
+    """
+    keys = ["account_id", "campaign_name"]
+
+    def changes(p: Platform) -> DataFrame:
+        latest = (read_exports(spark, base, p).where(F.col("date").isNotNull())
+                  .select(F.max("date")).scalar())
+        daily = (history(spark, base, p).where(F.col("campaign_name").isNotNull())
+                 .groupBy(*keys, "date").agg(_dcost().alias("cost")))
+        on_latest = F.col("date") == latest
+        per = daily.groupBy(*keys).agg(
+            F.max(on_latest).alias("active"),
+            F.sum(F.when(on_latest, F.col("cost"))).alias("cost"),
+            F.max(F.when(F.col("date") < latest, F.struct("date", "cost"))).alias("p"))
+        return per.where("active").select(
+            *keys, latest.alias("date"), "cost", F.col("p.date").alias("prev_date"),
+            F.col("p.cost").alias("prev_cost"))
+    out = _both(changes).withColumn("cost_pct", pct_change("cost", "prev_cost"))
     return out.where(F.abs("cost_pct") > ALERT_THRESHOLD)
 
 
+def campaign_key() -> Column:
+    """One text per campaign: account id and exact name, NUL-separated."""
+    return F.concat(F.col("account_id").cast("string"), F.lit("\u0000"),
+                    F.col("campaign_name"))
+
+
 def approx_distinct_campaigns_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct active campaigns per platform and date."""
-    campaign = F.struct("account_id", "campaign_name")
+    """Estimated distinct active campaigns per platform and date.
+
+    A HyperLogLog sketch per day (DataSketches, ``2^SKETCH_LG_K`` buckets):
+    exact for small days, about 0.8 % relative error for large ones, and
+    mergeable, so weekly or monthly counts can be taken from the daily
+    sketches without rescanning history.
+    """
     return _both(lambda p: history(spark, base, p)
                  .where(F.col("campaign_name").isNotNull())
                  .groupBy("date")
-                 .agg(F.approx_count_distinct(campaign, APPROX_RSD).alias("campaigns")))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg(campaign_key(), SKETCH_LG_K))
+                      .alias("campaigns")))
 
 
 def approx_cpc_quantiles(spark: SparkSession, base: str) -> DataFrame:
