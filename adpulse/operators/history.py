@@ -42,7 +42,16 @@ def refused_rows(rows: DataFrame) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table exists at ``path``."""
+    """Whether a readable Parquet table exists at ``path``.
+
+    The folder is looked up on the table's file system first, so a missing
+    table never becomes a failed read (which query listeners would report).
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
