@@ -29,6 +29,7 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     edges = links.select("item", "value").distinct().persist()
     labels = edges.select("item").distinct().withColumn("label", F.col("item"))
     valued = edges.where(F.col("value").isNotNull())
+    previous = None
     for round_no in range(1, max_rounds + 1):
         by_value = (valued.join(labels, "item")
                     .groupBy("value").agg(F.min("label").alias("vlabel")))
@@ -40,9 +41,17 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
                            (F.col("new_label") < F.col("label")).alias("changed")))
         updated = (updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0
                    else updated.persist())
-        changed = updated.where("changed").limit(1).count()
+        # A full pass (not limit(1)) so every partition of the round is cached
+        # before the round before it is released.
+        changed = updated.agg(F.count_if("changed")).first()[0]
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("item", "label")
         if not changed:
             break
+    else:
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds; "
+                           "raise max_rounds for a graph this long")
     edges.unpersist()
     return labels
