@@ -121,7 +121,12 @@ def monthly_category_spend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_spend_ranking(spark: SparkSession, base: str) -> DataFrame:
-    """Accounts ranked by monthly spend, with their share of the month."""
+    """Accounts ranked by monthly spend, with their share of the month.
+
+    The ranking window runs after the monthly aggregate, so each (platform,
+    month) partition holds one row per advertising account, bounded by the
+    number of accounts rather than by the rows of history.
+    """
     per = _monthly(spark, base, ["account_id"])
     w = Window.partitionBy("platform", "month").orderBy(F.col("cost").desc())
     return per.select("platform", "month", "account_id", "cost",
