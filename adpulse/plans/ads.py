@@ -6,7 +6,7 @@ flattening in ``adpulse.operators.ads``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import utc_date
@@ -117,21 +117,55 @@ def ad_link_hosts(spark: SparkSession, base: str) -> DataFrame:
                  F.count_distinct("page_id").alias("pages")))
 
 
-def ads_active_by_day(spark: SparkSession, base: str) -> DataFrame:
-    """Running ads per advertiser page and calendar day.
+def _running_days(latest: DataFrame, cols: list[str],
+                  keep: Column | None = None) -> DataFrame:
+    """One row per ad (of those ``keep`` selects) and calendar day it ran,
+    carrying ``cols``.
 
-    Each ad expands to its own run of days (bounded by the data's date span),
-    then a partial-aggregated count per (page, day).
+    An ad runs from its start date to its end date; an ad without an end date
+    is still running at the latest date seen among all ads. Ads without a
+    start date, or ending before they start, have no running days. Each ad
+    expands to its own run (bounded by the data's date span) in its partition.
     """
-    latest = latest_per_ad(ads(spark, base)).select(
-        "page_id", "ad_id", F.to_date("start_date").alias("s"),
-        F.to_date("end_date").alias("e"))
-    horizon = latest.select(F.greatest(F.max("s"), F.max("e"))).scalar()
-    runs = latest.where(F.col("s").isNotNull()).withColumn(
+    dated = latest.select(*cols, F.to_date("start_date").alias("s"),
+                          F.to_date("end_date").alias("e"))
+    horizon = dated.select(F.greatest(F.max("s"), F.max("e"))).scalar()
+    if keep is not None:
+        dated = latest.where(keep).select(*cols, F.to_date("start_date").alias("s"),
+                                          F.to_date("end_date").alias("e"))
+    runs = dated.where(F.col("s").isNotNull()).withColumn(
         "last", F.coalesce("e", horizon))
     return (runs.where(F.col("s") <= F.col("last"))
-            .select("page_id", F.explode(F.sequence("s", "last")).alias("day"))
-            .groupBy("page_id", "day").agg(F.count(F.lit(1)).alias("active")))
+            .select(*cols, F.explode(F.sequence("s", "last")).alias("day")))
+
+
+def ads_active_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Running ads per advertiser page and calendar day: a partial-aggregated
+    count per (page, day) over the ads' running days."""
+    days = _running_days(latest_per_ad(ads(spark, base)), ["page_id"])
+    return days.groupBy("page_id", "day").agg(F.count(F.lit(1)).alias("active"))
+
+
+def ads_creative_reuse_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Images run on the same day by ads of two or more advertiser pages.
+
+    The same creative appearing under several pages at once marks a
+    re-uploaded or shared creative. Per day and image: the distinct pages and
+    the ads running it. Empty and "N/A" image addresses name no creative.
+    Distinct pages are counted by a first aggregate on (day, image, page) and
+    a second on (day, image), both partially aggregated before their shuffle,
+    so an image running on a third of all ads stays a few rows per task.
+    """
+    named = F.col("image_url").isNotNull() & ~F.col("image_url").isin("", "N/A")
+    days = _running_days(latest_per_ad(ads(spark, base)), ["image_url", "page_id"],
+                         keep=named)
+    per_page = (days.groupBy("day", "image_url", "page_id")
+                .agg(F.count(F.lit(1)).alias("ads")))
+    return (per_page.groupBy("day", "image_url")
+            .agg(F.count(F.lit(1)).alias("pages"), F.sum("ads").alias("ads"))
+            .where(F.col("pages") >= 2)
+            .select("day", "image_url", F.col("pages").cast("bigint"),
+                    F.col("ads").cast("bigint")))
 
 
 def ad_media_mix(spark: SparkSession, base: str) -> DataFrame:

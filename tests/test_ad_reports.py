@@ -149,3 +149,22 @@ def test_creative_groups(spark, odd_dir, latest):
     got = {(r.page_id, r.ad_id): ((r.group_page_id, r.group_ad_id), r.size)
            for r in A.ad_creative_groups(spark, odd_dir).collect()}
     assert got == exp
+
+
+def test_creative_reuse_daily(spark, odd_dir, latest):
+    starts = pd.to_datetime(latest.start_date)
+    ends = pd.to_datetime(latest.end_date)
+    horizon = max(starts.max(), ends.max()).date()
+    runs = {}
+    for pid, img, s, e in zip(latest.page_id, latest.image_url, starts, ends):
+        if pd.isna(s) or img is None or pd.isna(img) or img in ("", "N/A"):
+            continue
+        last = horizon if pd.isna(e) else e.date()
+        day = s.date()
+        while day <= last:
+            runs.setdefault((day, img), []).append(pid)
+            day += dt.timedelta(days=1)
+    exp = {k: (len(set(v)), len(v)) for k, v in runs.items() if len(set(v)) >= 2}
+    got = {(r.day, r.image_url): (r.pages, r.ads)
+           for r in A.ads_creative_reuse_daily(spark, odd_dir).collect()}
+    assert got == exp

@@ -139,3 +139,29 @@ def test_top_k_matches_full_sort(spark):
         best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         expected.update({(g, k + 1): r[1] for k, r in enumerate(best)})
     assert got == expected
+
+
+def test_creative_reuse_daily_on_built_pages(spark, page_schema, tmp_path):
+    from adpulse.plans.ads import ads_creative_reuse_daily
+
+    def day(n):
+        return str(1735689600 + 86400 * (n - 1))  # 2025-01-0n, UTC
+    shared = snap(text="t", images=["img-shared"])
+    results = [
+        [result("A1", shared, start=day(1), end=None, page="P1")],
+        [result("A2", shared, start=day(2), end=None, page="P2")],
+        [result("A3", shared, start=day(2), end=day(2), page="P2")],
+        # no image: sets the latest date seen (the 5th) but names no creative
+        [result("A4", snap(text="t"), start=day(1), end=day(5), page="P3")],
+        [result("A5", snap(text="t", images=["img-solo"]), start=day(1), end=day(2), page="P3")],
+        [result("A6", shared, start="", end=None, page="P4")],
+        [result("A7", shared, start=day(3), end=day(2), page="P5")],
+    ]
+    spark.createDataFrame([page("X", 1, results)], page_schema) \
+        .write.parquet(str(tmp_path / "ad_pages.parquet"))
+    got = {(str(r.day), r.image_url): (r.pages, r.ads)
+           for r in ads_creative_reuse_daily(spark, str(tmp_path)).collect()}
+    assert got == {("2025-01-02", "img-shared"): (2, 3),
+                   ("2025-01-03", "img-shared"): (2, 2),
+                   ("2025-01-04", "img-shared"): (2, 2),
+                   ("2025-01-05", "img-shared"): (2, 2)}
