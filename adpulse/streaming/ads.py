@@ -14,8 +14,9 @@ from adpulse.operators.ads import ADS_COLUMNS, flatten_pages
 
 STREAM_COLUMNS = ["page_id", "file_no", "fetched_at"] + ADS_COLUMNS[1:]
 
-# Landed page files taken per micro-batch.
-FILES_PER_BATCH = 1
+# Landed page files taken per micro-batch. A crawl lands many small result
+# pages; taking them in large batches keeps the per-batch overhead small.
+FILES_PER_BATCH = 256
 
 
 def start_ads_stream(spark: SparkSession, landing: str, ads_path: str,

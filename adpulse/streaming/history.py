@@ -19,8 +19,10 @@ from adpulse.functions.labels import label
 from adpulse.operators.history import apply_exports, read_history
 from adpulse.sources.tables import Platform
 
-# Export files taken per micro-batch.
-FILES_PER_BATCH = 1
+# Export files taken per micro-batch. Every batch runs one partition
+# replacement (a few jobs), so a batch takes many small exports at once; the
+# replacement rule does not depend on how exports are split into batches.
+FILES_PER_BATCH = 64
 
 
 def _landing_stream(spark: SparkSession, landing: str, platform: Platform,

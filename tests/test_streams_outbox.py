@@ -45,6 +45,23 @@ def test_history_stream_matches_batch_and_survives_restart(spark):
     assert again.count() == expected.count()
 
 
+def test_history_stream_one_file_per_batch_matches_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-batches-")
+    # Three exports land newest first; one file per batch applies them in
+    # three batches against the same rows applied at once.
+    files = [[rows_of(5, 8, 1, 50), rows_of(5, 8, 2, 52)],
+             [rows_of(4, 8, 2, 40), rows_of(4, 8, 3, 43), rows_of(4, 9, 3, 7)],
+             [rows_of(3, 8, 1, 30), rows_of(3, 9, 3, 8), rows_of(3, 9, None, 1)]]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(f"{root}/landing")
+    got = history_stream(spark, f"{root}/landing", FB, f"{root}/state", files_per_batch=1)
+    expected = latest_delivery(spark.createDataFrame(sum(files, []), SCHEMA))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    applied = spark.read.parquet(f"{root}/state/applied")
+    assert applied.select("applied_batch").distinct().count() == 3
+
+
 def test_ads_stream_flattens_each_page_once(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="ads-stream-")
     pages = spark.read.parquet(f"{odd_dir}/ad_pages.parquet")
