@@ -241,10 +241,14 @@ def compare_histories(rebuilt: DataFrame, kept: DataFrame, columns: list[str]) -
 
 
 def history_rebuild_check(spark: SparkSession, base: str) -> DataFrame:
-    """Differences between all-at-once and incrementally kept histories."""
+    """Differences between all-at-once and incrementally kept histories.
+
+    Both sides are rebuilt from the landed exports, whatever kept history
+    table the session names.
+    """
     def check(p: Platform) -> DataFrame:
         cols = list(p.columns)
-        return compare_histories(history(spark, base, p),
+        return compare_histories(latest_delivery(read_exports(spark, base, p)),
                                  incremental_history(spark, base, p), cols)
     return _both(check)
 

@@ -9,8 +9,24 @@ from adpulse.session import new_workspace
 from adpulse.sources.tables import FB, GG, Platform, read_exports
 
 
+# Session setting naming a kept history table of a platform (the
+# ``<root>/history`` folder the upsert jobs maintain), e.g.
+# ``spark.conf.set("adpulse.history.fb", path)``.
+KEPT_HISTORY_CONF = "adpulse.history.{code}"
+
+
 def history(spark: SparkSession, base: str, platform: Platform) -> DataFrame:
-    """History of a platform from all exports at once (lazy)."""
+    """History of a platform (lazy).
+
+    When the session names a kept history table for the platform, that
+    date-partitioned table is read (date filters prune its folders, nothing is
+    shuffled to find the latest exports). Otherwise history is derived from
+    all landed exports at once under the latest-delivery rule; both give the
+    same rows once every export is applied.
+    """
+    kept = spark.conf.get(KEPT_HISTORY_CONF.format(code=platform.code), None)
+    if kept:
+        return read_history(spark, kept, list(platform.columns))
     return latest_delivery(read_exports(spark, base, platform))
 
 

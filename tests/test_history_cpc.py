@@ -1,6 +1,8 @@
 """History replacement and the dense published tables on hand-built rows."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -133,3 +135,29 @@ def test_incremental_aggregate_gives_full_published_table(spark, odd_dir):
         expected = build(history(spark, odd_dir, platform))
         assert got.exceptAll(expected).count() == 0
         assert expected.exceptAll(got).count() == 0
+
+
+def test_analytics_on_kept_history_equal_derived(spark, odd_dir):
+    from adpulse.plans import exports, history, spend
+    from adpulse.session import session_conf
+    from tests.compare import assert_same_rows
+
+    root = tempfile.mkdtemp(prefix="kept-")
+    setting = {}
+    for p in (FB, GG):
+        history.load_history(spark, odd_dir, p, f"{root}/{p.code}")
+        setting[history.KEPT_HISTORY_CONF.format(code=p.code)] = f"{root}/{p.code}/history"
+    jobs = [spend.cross_platform_daily_spend, spend.account_spend_ranking,
+            exports.history_date_gaps]
+    derived = [job(spark, odd_dir).collect() for job in jobs]
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    assert "LeftSemi" in plan(history.history(spark, odd_dir, FB))
+    with session_conf(spark, setting):
+        assert "LeftSemi" not in plan(history.history(spark, odd_dir, FB))
+        for job, want in zip(jobs, derived):
+            assert_same_rows(job(spark, odd_dir).collect(), want)
