@@ -161,3 +161,65 @@ def test_analytics_on_kept_history_equal_derived(spark, odd_dir):
         assert "LeftSemi" not in plan(history.history(spark, odd_dir, FB))
         for job, want in zip(jobs, derived):
             assert_same_rows(job(spark, odd_dir).collect(), want)
+
+
+def test_incremental_published_table_equals_full_rebuild(spark, odd_dir):
+    from adpulse.plans.cpc import refresh_finest, refresh_published
+    from adpulse.plans.history import history
+    from adpulse.sources.tables import read_exports
+    for platform, build in ((FB, published_fb), (GG, published_gg)):
+        root = tempfile.mkdtemp(prefix="pub-")
+        cols = list(platform.columns)
+        src = read_exports(spark, odd_dir, platform)
+        cuts = src.selectExpr("percentile_approx(export_id, array(0.3, 0.7))").first()[0]
+        parts = [src.where(F.col("export_id") <= c) for c in cuts] + [src]
+        for part in parts:
+            stats = apply_exports(spark, part, root, cols)
+            agg = refresh_finest(spark, root, platform, stats["touched_dates"])
+            got = refresh_published(agg, platform, f"{root}/published",
+                                    stats["touched_dates"])
+            expected = build(read_history(spark, f"{root}/history", cols))
+            assert got.exceptAll(expected).count() == 0
+            assert expected.exceptAll(got).count() == 0
+        full = build(history(spark, odd_dir, platform))
+        assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_incremental_published_rewrites_next_present_date(spark):
+    from adpulse.plans.cpc import refresh_finest, refresh_published
+    root = tempfile.mkdtemp(prefix="pub-next-")
+    cols = list(FB.columns)
+    first = [fb_row(1, 7, dt.date(2025, 3, d), 100, 10, "A") for d in (1, 2, 4)]
+    later = [fb_row(2, 7, dt.date(2025, 3, 2), 300, 10, "A")]
+    for rows in (first, first + later):
+        df = spark.createDataFrame(rows, FB_SCHEMA)
+        stats = apply_exports(spark, df, root, cols)
+        agg = refresh_finest(spark, root, FB, stats["touched_dates"])
+        got = refresh_published(agg, FB, f"{root}/published", stats["touched_dates"])
+    assert stats["touched_dates"] == [dt.date(2025, 3, 2)]
+    by_day = {r.date: r for r in got.where("dmc3 = 'A'").collect()}
+    # The 2nd was re-delivered; the 4th (next present date) compares with it.
+    assert (by_day[dt.date(2025, 3, 2)].cost, by_day[dt.date(2025, 3, 4)].prev_cost) == (300, 300)
+    assert by_day[dt.date(2025, 3, 4)].cost_pct < -60
+
+
+def test_daily_monitor_over_two_loads_equals_one(spark, odd_dir):
+    from adpulse.plans import monitors
+    from adpulse.plans.cpc import latest_alerts
+    from adpulse.plans.history import history
+    from adpulse.sources.tables import read_exports
+    tmp = tempfile.mkdtemp(prefix="monitor-")
+    src = read_exports(spark, odd_dir, FB)
+    cut = src.selectExpr("percentile_approx(export_id, 0.5)").first()[0]
+    early = f"{tmp}/early"
+    src.where(F.col("export_id") <= cut).write.parquet(f"{early}/{FB.table}.parquet")
+    spark.read.parquet(f"{odd_dir}/chat_receivers.parquet") \
+        .write.parquet(f"{early}/chat_receivers.parquet")
+    monitors.cpc_monitor_fb(spark, early, f"{tmp}/job")
+    got = monitors.cpc_monitor_fb(spark, odd_dir, f"{tmp}/job")
+    expected = latest_alerts(published_fb(history(spark, odd_dir, FB)))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    published = spark.read.parquet(f"{tmp}/job/published")
+    full = published_fb(history(spark, odd_dir, FB))
+    assert published.select(*full.columns).exceptAll(full).count() == 0
+    assert full.exceptAll(published.select(*full.columns)).count() == 0
