@@ -127,14 +127,12 @@ def _running_days(latest: DataFrame, cols: list[str],
     start date, or ending before they start, have no running days. Each ad
     expands to its own run (bounded by the data's date span) in its partition.
     """
-    dated = latest.select(*cols, F.to_date("start_date").alias("s"),
-                          F.to_date("end_date").alias("e"))
-    horizon = dated.select(F.greatest(F.max("s"), F.max("e"))).scalar()
-    if keep is not None:
-        dated = latest.where(keep).select(*cols, F.to_date("start_date").alias("s"),
-                                          F.to_date("end_date").alias("e"))
-    runs = dated.where(F.col("s").isNotNull()).withColumn(
-        "last", F.coalesce("e", horizon))
+    start, end = F.to_date("start_date"), F.to_date("end_date")
+    horizon = latest.select(F.greatest(F.max(start), F.max(end))).scalar()
+    chosen = latest if keep is None else latest.where(keep)
+    runs = (chosen.select(*cols, start.alias("s"), end.alias("e"))
+            .where(F.col("s").isNotNull())
+            .withColumn("last", F.coalesce("e", horizon)))
     return (runs.where(F.col("s") <= F.col("last"))
             .select(*cols, F.explode(F.sequence("s", "last")).alias("day")))
 
