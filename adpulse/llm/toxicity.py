@@ -248,6 +248,17 @@ def score_documents(docs: DataFrame, model: ExampleIndex) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCORE_SCHEMA)
 
 
+def drop_toxic(docs: DataFrame, model: ExampleIndex, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in segments(batches):
+            yield batch.filter(pa.array([sent.value.score(t)[0] < threshold for t in texts(batch)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; a quarter of all ids is held out of training."""
     docs, labels = read_corpus(spark, base, "documents"), read_corpus(spark, base, "labels")
