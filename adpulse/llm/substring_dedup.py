@@ -182,7 +182,7 @@ def remove_repeats(docs: DataFrame, length: int = 13, group_size: int = 1_000_00
                        F.xxhash64("text").alias("text_hash"), "text")
     frequent = frequent_prefixes(rows, length, group_size)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    repeats = saved(rows.mapInArrow(_deal(frequent, length, parts), "part int, data binary")
+    repeats = saved(rows.mapInArrow(_deal(frequent, length, parts), "part bigint, data binary")
                     .repartition(parts, "part")
                     .mapInArrow(_repeats, "id bigint, text_hash bigint, starts binary"), "repeats")
     starts = repeats.groupBy("id", "text_hash").agg(F.collect_list("starts").alias("starts"))
