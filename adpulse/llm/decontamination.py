@@ -89,7 +89,7 @@ class Phrases:
         self.items = [sorted(x) for x in owners.values()]
         # Of shorter phrases the last term is repeated, which asks nothing new.
         self.table = np.array([[*p, *[p[-1]] * (window - len(p))] for p in self.phrases],
-                              np.int64).reshape(len(owners), -1)
+                              np.int64).reshape(len(owners), window)
 
 
 def _occurrences(phrase: np.ndarray, lists: list[np.ndarray], slop: int) -> np.ndarray:

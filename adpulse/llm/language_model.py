@@ -16,7 +16,7 @@ Three exchanges do the work, each of packed lists instead of one row per token:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +79,7 @@ class Counted:
     token's pair and word, ``n_pair`` and ``n_word`` are their counts.
     """
 
-    def __init__(self, lists: list[bytes]):
+    def __init__(self, lists: Sequence[bytes]):
         parts = [unpack(x) for x in lists]
         word = np.concatenate([np.repeat(p[0], p[1]) for p in parts])
         context, self.who = (np.concatenate([p[i] for p in parts]) for i in (2, 3))
@@ -99,9 +99,12 @@ class Counted:
 
 def _histogram(rows: Iterator[Row]) -> Iterator[tuple[tuple[int, int], int]]:
     """How many words (1) and pairs (2) have each training count."""
-    lists = [bytes(r.data) for r in rows if r.kind == "pairs"]
-    if lists:
-        counted = Counted(lists)
+    lists: dict[int, list[bytes]] = {}
+    for r in rows:
+        if r.kind == "pairs":
+            lists.setdefault(r.part, []).append(bytes(r.data))
+    while lists:
+        counted = Counted(lists.popitem()[1])
         for order, n in ((1, counted.n_word), (2, counted.n_pair)):
             for count, times in zip(*np.unique(n[n > 0], return_counts=True)):
                 yield (order, int(count)), int(times)
@@ -149,15 +152,16 @@ class Model:
 def _score_pairs(model: Model, parts: int) -> Callable:
     """Sums per document, context figures and tokens that back off."""
     def run(rows: Iterator[Row]) -> Iterator[tuple]:
-        lists, owners = [], []
+        lists: dict[int, list[tuple[int, bytes]]] = {}
         for r in rows:
             if r.kind == "pairs":
-                lists.append(bytes(r.data))
-                owners.append(r.segment)
+                lists.setdefault(r.part, []).append((r.segment, bytes(r.data)))
             else:
                 yield r.segment, r.kind, r.segment, r.data
-        if not lists:
-            return
+        while lists:  # one part in memory at a time
+            yield from score(*zip(*lists.popitem()[1]))
+
+    def score(owners: tuple[int, ...], lists: tuple[bytes, ...]) -> Iterator[tuple]:
         c = Counted(lists)
         p_word = model.word_probability(c.n_word)
         seen = c.n_pair > 0
@@ -171,7 +175,7 @@ def _score_pairs(model: Model, parts: int) -> Callable:
             out[c.order] = values
             return out
 
-        score, n = as_sent(log_pair[c.pair]), as_sent(c.n_word[c.word])
+        logs, n = as_sent(log_pair[c.pair]), as_sent(c.n_word[c.word])
         backs_off, context = as_sent(~seen[c.pair]), as_sent(c.context[c.pair])
         waiting = []
         for owner, first, last in zip(owners, np.r_[0, c.ends[:-1]], c.ends):
@@ -180,7 +184,7 @@ def _score_pairs(model: Model, parts: int) -> Callable:
             total = lambda x: np.bincount(who, x, size)
             docs = np.flatnonzero(np.bincount(who, minlength=size))
             yield owner, "sums", owner, pack(
-                docs.astype(np.uint16), total(np.log10(n[first:last] + 0.1))[docs], total(score[first:last])[docs],
+                docs.astype(np.uint16), total(np.log10(n[first:last] + 0.1))[docs], total(logs[first:last])[docs],
                 total(n[first:last] > 0)[docs].astype(np.uint32))
             at = first + np.flatnonzero(backs_off[first:last])
             waiting.append((owner, context[at], c.who[at] >> 1))

@@ -108,8 +108,9 @@ def _deal(frequent: np.ndarray, length: int, parts: int) -> Callable:
     return run
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts of passages that a document with a smaller id has too."""
+def _repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Starts of passages that a document with a smaller id has too, in packed
+    lists by bucket of the document."""
     lists = [unpack(x) for b in batches for x in b.column("data").to_pylist()]
     if not lists:
         return
@@ -125,15 +126,33 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     node = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
     keeper = np.repeat(np.minimum.reduceat(ids[doc], node), np.diff(np.r_[node, len(doc)]))
     again = np.flatnonzero(ids[doc] > keeper)
-    again = again[np.argsort(doc[again], kind="stable")]
-    docs, start = np.unique(doc[again], return_index=True)
-    ends = np.r_[start[1:], len(again)]
-    for i in range(0, len(docs), 5000):
-        some = slice(i, i + 5000)
+    home = (_mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    again = again[np.argsort(home[doc[again]], kind="stable")]
+    homes, start = np.unique(home[doc[again]], return_index=True)
+    for h, found in zip(homes, np.split(again, start[1:])):
+        docs, owner = np.unique(doc[found], return_inverse=True)
+        yield pa.RecordBatch.from_pydict({"part": [int(h)], "data": [pack(
+            ids[docs], keys[docs], owner.astype(np.uint32), place[found])]})
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document from the lists that all parts made for its bucket."""
+    lists = [unpack(x) for b in batches for x in b.column("data").to_pylist()]
+    if not lists:
+        return
+    first = np.cumsum([0, *(len(x[0]) for x in lists)])
+    ids, keys = (np.concatenate([x[i] for x in lists]) for i in (0, 1))
+    same = np.unique(np.stack([ids, keys], axis=1), axis=0, return_inverse=True)
+    documents, number = same[0], same[1].ravel()
+    doc = np.concatenate([number[x[2] + f] for x, f in zip(lists, first)])
+    place = np.concatenate([x[3] for x in lists])
+    order = np.argsort(doc, kind="stable")
+    ends = np.cumsum(np.bincount(doc, minlength=len(documents)))
+    starts = [place[order[a:b]].tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends)]
+    for i in range(0, len(documents), 1000):
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids[docs[some]]), pa.array(keys[docs[some]]),
-            pa.array([place[again[a:b]].tobytes() for a, b in zip(start[some], ends[some])], pa.binary())],
-            ["id", "text_hash", "starts"])
+            pa.array(documents[i:i + 1000, 0]), pa.array(documents[i:i + 1000, 1]),
+            pa.array(starts[i:i + 1000], pa.binary())], ["id", "text_hash", "starts"])
 
 
 def _without_repeats(length: int) -> Callable:
@@ -143,7 +162,7 @@ def _without_repeats(length: int) -> Callable:
             for text, found in zip(texts(batch), batch.column("starts").to_pylist()):
                 words, spans = text.split(), []
                 if found:
-                    starts = np.unique(np.frombuffer(b"".join(found), np.uint32)).astype(int)
+                    starts = np.unique(np.frombuffer(found, np.uint32)).astype(int)
                     change = np.bincount(starts, minlength=len(words) + 1) \
                         - np.bincount(starts + length, minlength=len(words) + 1)
                     edge = np.flatnonzero(np.diff(np.r_[0, np.cumsum(change) > 0, 0]))
@@ -184,8 +203,8 @@ def remove_repeats(docs: DataFrame, length: int = 13, group_size: int = 1_000_00
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     repeats = saved(rows.mapInArrow(_deal(frequent, length, parts), "part bigint, data binary")
                     .repartition(parts, "part")
-                    .mapInArrow(_repeats, "id bigint, text_hash bigint, starts binary"), "repeats")
-    starts = repeats.groupBy("id", "text_hash").agg(F.collect_list("starts").alias("starts"))
+                    .mapInArrow(lambda x: _repeats(x, parts), "part bigint, data binary"), "repeats")
+    starts = repeats.repartition(parts, "part").mapInArrow(_by_document, "id bigint, text_hash bigint, starts binary")
     return (rows.join(starts, ["id", "text_hash"], "left").select("doc_id", "text", "starts")
             .mapInArrow(_without_repeats(length), "doc_id bigint, n_words bigint, n_removed bigint, "
                         "kept_text string, spans array<array<int>>"))

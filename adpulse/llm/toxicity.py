@@ -94,7 +94,7 @@ class ExampleIndex:
         self.base = (sum(without) + 0.5) / (len(without) + 10)
         n, t = len(with_terms), np.concatenate([[0], *(r[2][0] for r in with_terms)])[1:].astype(int)
         w = np.concatenate([[0.0], *(r[2][1] for r in with_terms)])[1:]
-        row = np.repeat(np.arange(n), [len(r[2][0]) for r in with_terms])
+        row = np.repeat(np.arange(n), np.array([len(r[2][0]) for r in with_terms], int))
         order = np.lexsort((row, t))
         self.row, self.weight = row[order], w[order]
         self.blocks = -(-n // BLOCK)
@@ -102,7 +102,7 @@ class ExampleIndex:
         self.start = np.searchsorted(cell, np.arange(len(terms) * max(self.blocks, 1) + 1))
         self.most = np.zeros(len(terms) * max(self.blocks, 1))
         np.maximum.at(self.most, cell, self.weight)
-        self.most = self.most.reshape(len(terms), -1)
+        self.most = self.most.reshape(len(terms), max(self.blocks, 1))
         self.cache: dict[tuple, tuple[float, list[int]]] = {}
         self.bins = None
         self._calibrate(with_terms)
