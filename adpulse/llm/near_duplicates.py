@@ -3,13 +3,17 @@
 The set of word shingles of a document is summarised by registers: each holds
 the smallest of the set's hash values under its own hash function, rounded to
 an exponential scale and cut to one byte. Documents that agree in all registers
-of a band become candidates. A joint likelihood over all registers dismisses
-pairs that cannot be similar enough, and the full sets decide.
+of a band share a bucket. The full sets decide which of them are linked; where
+pairs are left to compare, a joint likelihood over all registers first dismisses
+those that cannot be similar enough.
 
 No group is expanded into all its pairs. Documents with equal sets count as
-one. Each bucket first links its documents to one of them; only documents that
-are in different components after that are compared with each other, which
-finds every remaining link.
+one. Each bucket compares its documents with one centre only, the document that
+shares most buckets with others. What a document has more or less than the
+centre then tells which others it can still be linked with: two documents
+without a common difference are at least as far apart as their differences add
+up to. So only documents that differ from the centre in the same way, or hardly
+at all, are compared with each other, and no link is lost.
 """
 
 from __future__ import annotations
@@ -35,7 +39,12 @@ FACTORS = np.random.default_rng(5).integers(0, 1 << 31, REGISTERS).astype(np.uin
 # Pairs are dismissed when similarities below the threshold are exp(16) times
 # likelier than any above it.
 DOUBT = 16.0
-SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_hash string, registers binary"
+SKETCH_SCHEMA = "doc_id bigint, text_hash bigint, n_shingles bigint, item bigint, registers binary"
+# Compared with the centre: common shingles, and those that only b has.
+COMPARED_SCHEMA = "a bigint, b bigint, n_a bigint, n_b bigint, common bigint, extra array<int>"
+# Groups with more pairs than this for each of their documents get a centre of
+# their own before pairs are compared.
+PAIRS_EACH = 50
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -100,11 +109,12 @@ def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in segments(batches):
             sets = shingle_sets(texts(batch), size)
-            whole = [f"{int(_mix(s).sum()):016x}{int(_mix(s + np.uint64(1)).sum()):016x}" for s in sets]
+            # Equal sets have equal items; the sizes go into the hash.
+            item = np.array([_mix(np.uint64(len(s)) + _mix(s).sum()) for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.string()),
-                pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                ["doc_id", "n_shingles", "set_hash", "registers"])
+                batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(item), pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "item", "registers"])
     return run
 
 
@@ -120,84 +130,153 @@ def _plausible(least: float):
     return run
 
 
-def _similar(size: int, percent: int):
+def _compare(size: int, with_extra: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in segments([batch], "ta", 1 << 20):
-                ok, last, a = [], None, None
+            for part in segments([batch], "tb", 1 << 20):
+                rows, last, a = [], None, None
                 for ta, tb in zip(texts(part, "ta"), texts(part, "tb")):
                     if ta != last:
                         last, a = ta, shingle_sets([ta], size)[0]
                     b = shingle_sets([tb], size)[0]
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                    ok.append(100 * both >= percent * (len(a) + len(b) - both))
-                yield part.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+                    more = b[~np.isin(b, a, assume_unique=True)]
+                    rows.append((len(a), len(b), len(b) - len(more),
+                                 more.astype(np.uint32).view(np.int32) if with_extra else None))
+                n_a, n_b, common, extra = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), *(pa.array(c, pa.int64()) for c in (n_a, n_b, common)),
+                     pa.array(extra, pa.list_(pa.int32()))], ["a", "b", "n_a", "n_b", "common", "extra"])
     return run
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
-    end = lambda x: sketches.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n{x}"),
-                                    F.col("registers").alias(f"r{x}"))
-    text = lambda x: docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"t{x}"))
-    plausible = saved(pairs.join(end("a"), "a").join(end("b"), "b")
-                      .mapInArrow(_plausible(percent / 100), "a bigint, b bigint"), "near-plausible")
-    return saved(plausible.join(text("b"), "b").join(text("a"), "a").select("a", "b", "ta", "tb")
-                 .mapInArrow(_similar(size, percent), "a bigint, b bigint"), "near-links")
+def _compared(pairs: DataFrame, candidates: DataFrame, size: int, with_extra: bool, name: str) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) with the sizes of their sets and of what they share."""
+    text = lambda x: candidates.select(F.col("item").alias(x), F.col("text").alias(f"t{x}"))
+    return saved(pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "ta", "tb")
+                 .mapInArrow(_compare(size, with_extra), COMPARED_SCHEMA), name)
+
+
+def _centred(members: DataFrame) -> DataFrame:
+    """Pairs of each document (``b``) with the centre (``a``) of each of its buckets.
+
+    ``members`` has ``bucket`` and ``item``. The centre is the document whose
+    buckets have most members.
+    """
+    counted = members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), "bucket")
+    weight = counted.groupBy("item").agg(F.sum("n").alias("weight"))
+    centre = members.join(weight, "item").groupBy("bucket").agg(F.max(F.struct("weight", "item"))["item"].alias("a"))
+    return members.join(centre, "bucket").where("a != item").select("a", F.col("item").alias("b")).distinct()
+
+
+def _within_reach(shared: str, percent: int) -> str:
+    """SQL: whether x and y, with ``shared`` common differences, can be linked.
+
+    What both have of the centre is bounded by what each lacks of it.
+    """
+    apart = f"(x.more + y.more - 2 * {shared} + abs(x.less - y.less))"
+    return f"(x.n_b + y.n_b - {apart}) * {100 + percent} >= {2 * percent} * (x.n_b + y.n_b)"
+
+
+def _unsettled(compared: DataFrame, labels: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare among documents of one centre.
+
+    Returns pairs (``a``, ``b``) of different components that hardly differ from
+    their centre, and the groups (``a``, ``extra``, ``b``, ...) of documents that have
+    the same shingle more than it, where they are of different components.
+    """
+    placed = (compared.join(labels, F.col("b") == F.col("item"), "left")
+              .select("a", "b", "n_b", (F.col("n_b") - F.col("common")).alias("more"),
+                      (F.col("n_a") - F.col("common")).alias("less"), F.coalesce("label", "b").alias("label"), "extra"))
+    several = lambda *keys: placed.groupBy(*keys).agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    open_ = several("a").where("low < high").select("a")
+    placed = saved(placed.join(open_, "a"), "near-placed")
+    # Documents that differ from the centre by as many shingles are one class.
+    kinds = several("a", "n_b", "more", "less")
+    near = (kinds.alias("x").join(kinds.alias("y"), F.expr(
+        "x.a = y.a AND (x.more, x.less) <= (y.more, y.less) AND least(x.low, y.low) < greatest(x.high, y.high) AND "
+        + _within_reach("0", percent)))
+        .selectExpr("x.a AS centre", "x.more AS more_x", "x.less AS less_x", "y.more AS more_y", "y.less AS less_y"))
+    end = lambda x: placed.selectExpr("a AS centre", f"more AS more_{x}", f"less AS less_{x}", f"b AS {x}",
+                                      f"label AS label_{x}")
+    near = near.join(end("x"), ["centre", "more_x", "less_x"]).join(end("y"), ["centre", "more_y", "less_y"])
+    alike = placed.withColumn("extra", F.explode("extra"))
+    mixed = alike.groupBy("a", "extra").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+        .where("low < high").select("a", "extra")
+    return (near.where("label_x != label_y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")),
+            saved(alike.join(mixed, ["a", "extra"]), "near-alike"))
+
+
+def _alike_pairs(alike: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components with enough common differences."""
+    return (alike.alias("x").join(alike.alias("y"), F.expr("x.a = y.a AND x.extra = y.extra AND x.label < y.label"))
+            .groupBy("x.a", "x.b", "x.n_b", "x.more", "x.less", F.col("y.b").alias("y"), F.col("y.n_b").alias("n_y"),
+                     F.col("y.more").alias("more_y"), F.col("y.less").alias("less_y"))
+            .agg(F.count(F.lit(1)).alias("shared"))
+            .select(F.struct("b", "n_b", "more", "less").alias("x"),
+                    F.struct(F.col("y").alias("b"), F.col("n_y").alias("n_b"), F.col("more_y").alias("more"),
+                             F.col("less_y").alias("less")).alias("y"), "shared")
+            .where(_within_reach("shared", percent))
+            .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
-    ``docs`` has ``doc_id`` and ``text``. Two documents are linked if the sets
-    of their ``size``-word shingles have ``100 * intersection >= percent *
-    union``. Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest id reachable over links) and ``kept`` (it is that document).
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Two documents
+    are linked if the sets of their ``size``-word shingles have ``100 *
+    intersection >= percent * union``. Returns per row ``doc_id``, ``n_shingles``,
+    ``component_id`` (the smallest id reachable over links) and ``kept`` (it is
+    that document).
 
     Texts that are NULL or without words are linked with nothing. Rows that
-    repeat an id count as one document if their texts are equal. Rows without
-    an id form groups like others, but are never compared across texts.
+    repeat an id are judged by their own text. Rows without an id link others,
+    but give no component its id; a group of such rows only has none.
     """
-    named = docs.select(F.col("doc_id").cast("long"), "text")
+    named = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sketches = saved(named.mapInArrow(_sketches(size), SKETCH_SCHEMA), "near-sketches")
     # Documents with equal sets are one; a set that a third of all have is one
     # row per task before the shuffle.
-    one = saved(sketches.where("n_shingles > 0").groupBy("set_hash", "n_shingles")
-                .agg(F.min(F.struct("doc_id", "registers")).alias("first"))
-                .select("set_hash", "n_shingles", "first.*"), "near-distinct")
+    one = saved(sketches.where("n_shingles > 0").groupBy("item")
+                .agg(F.min("doc_id").alias("first_id"),
+                     F.min(F.struct("doc_id", "text_hash", "n_shingles", "registers")).alias("first"))
+                .select("item", "first_id", "first.*"), "near-distinct")
     band = F.expr(f"transform(sequence(0, {BANDS - 1}), "
                   f"i -> xxhash64(i, substring(registers, i * {ROWS} + 1, {ROWS})))")
-    banded = one.where("doc_id IS NOT NULL").select("doc_id", F.explode(band).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a")).where("n > 1")
-    members = saved(banded.join(shared.select("bucket", "a"), "bucket"), "near-buckets")
-    wanted = members.select("doc_id").distinct()
-    candidates = saved(named.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "near-texts")
-
-    stars = saved(members.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "near-stars")
-    found = _links(stars, one, candidates, size, percent)
-    labels = link_components(found)
-
-    # What is left: documents of one bucket in different components. Components
-    # are paired first, so that a large one is never compared with itself.
-    placed = saved(members.join(labels, F.col("doc_id") == F.col("item"), "left")
-                   .select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("label")), "near-placed")
-    groups = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    other = groups.select("bucket", F.col("label").alias("other"))
-    apart = groups.join(other, "bucket").where("label < other").select("bucket", "label", "other")
-    rest = (apart.join(placed.withColumnRenamed("doc_id", "x"), ["bucket", "label"])
-            .join(placed.select("bucket", F.col("label").alias("other"), F.col("doc_id").alias("y")),
-                  ["bucket", "other"])
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = _links(saved(rest, "near-rest"), one, candidates, size, percent)
+    banded = one.select("item", F.explode(band).alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    members = saved(banded.join(shared, "bucket"), "near-buckets")
+    wanted = one.join(members.select("item").distinct(), "item").select("item", "doc_id", "text_hash")
+    candidates = saved(named.alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id AND d.text_hash = w.text_hash"))
+                       .select("item", "text").dropDuplicates(["item"]), "near-texts")
+
+    similar = f"common * {100 + percent} >= {percent} * (n_a + n_b)"
+    found, rest, before = None, None, None
+    while True:
+        compared = _compared(_centred(members), candidates, size, True, "near-compared")
+        links = compared.where(similar).select("a", "b")
+        found = links if found is None else found.unionByName(links)
+        near, alike = _unsettled(compared, link_components(found), percent)
+        rest = near if rest is None else rest.unionByName(near)
+        pairs, n = alike.groupBy("a", "extra").agg(F.count(F.lit(1)).alias("n")) \
+            .agg(F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+        # Large groups of documents that differ from the centre in the same way
+        # are linked to a centre of their own, as long as that helps.
+        if pairs <= PAIRS_EACH * n or before is not None and pairs > before / 2:
+            break
+        members, before = alike.select(F.xxhash64("a", "extra").alias("bucket"), F.col("b").alias("item")), pairs
+    rest = rest.unionByName(_alike_pairs(alike, percent)).distinct()
+    end = lambda x: one.select(F.col("item").alias(x), F.col("n_shingles").alias(f"n{x}"),
+                               F.col("registers").alias(f"r{x}"))
+    plausible = saved(rest.join(end("a"), "a").join(end("b"), "b")
+                      .mapInArrow(_plausible(percent / 100), "a bigint, b bigint"), "near-plausible")
+    more = _compared(plausible, candidates, size, False, "near-more").where(similar).select("a", "b")
     labels = link_components(found.unionByName(more))
 
-    component = (one.join(labels, F.col("doc_id") == F.col("item"), "left")
-                 .select("set_hash", F.col("n_shingles").alias("n"), F.coalesce("label", "doc_id").alias("group_id")))
+    placed = one.join(labels, "item", "left").select("item", "first_id", F.coalesce("label", "item").alias("label"))
+    smallest = placed.groupBy("label").agg(F.min("first_id").alias("group_id"))
+    component = placed.join(smallest, "label").select("item", "group_id")
     own = F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id"))
-    return (sketches.join(component, (sketches["set_hash"] == component["set_hash"])
-                          & (F.col("n_shingles") == F.col("n")), "left")
-            .select("doc_id", "n_shingles", own.alias("component_id"))
+    return (sketches.join(component, "item", "left").select("doc_id", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import build_index, contamination, find_phrases
+import adpulse.llm.near_duplicates as near_duplicates_module
 from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.substring_dedup import remove_repeats
 
@@ -105,6 +106,29 @@ def test_near_duplicates_match_brute_force(spark, size, percent):
     rows = [(i * 2 + 5, t) for i, t in enumerate(docs)]
     rng.shuffle(rows)
 
+    assert_groups(spark, rows, size, percent)
+
+
+@pytest.mark.parametrize("pairs_each", [0, 50])
+def test_many_edits_of_one_text(spark, monkeypatch, pairs_each):
+    """Edits of one text and of a longer version of it; some are near the
+    others, some are not near any."""
+    monkeypatch.setattr(near_duplicates_module, "PAIRS_EACH", pairs_each)
+    rng = random.Random(9)
+    short = [f"v{rng.randrange(300)}" for _ in range(120)]
+    long = short + [f"v{rng.randrange(300)}" for _ in range(40)]
+    rows = []
+    for i in range(160):
+        words = list(rng.choice([short, long]))
+        for _ in range(rng.randrange(14)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = [f"v{rng.randrange(300)}"] * rng.randrange(2)
+        rows.append((i, " ".join(words)))
+    assert_groups(spark, rows, 3, 85)
+
+
+def assert_groups(spark, rows, size, percent):
+    """The groups of ``rows`` are those that comparing all pairs gives."""
     def shingles(t):
         w = (t or "").encode().lower().split()
         n = min(size, len(w))
