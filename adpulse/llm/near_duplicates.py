@@ -8,12 +8,13 @@ pairs are left to compare, a joint likelihood over all registers first dismisses
 those that cannot be similar enough.
 
 No group is expanded into all its pairs. Documents with equal sets count as
-one. Each bucket compares its documents with one centre only, the document that
-shares most buckets with others. What a document has more or less than the
-centre then tells which others it can still be linked with: two documents
-without a common difference are at least as far apart as their differences add
-up to. So only documents that differ from the centre in the same way, or hardly
-at all, are compared with each other, and no link is lost.
+one. Each bucket compares its documents with two others only: its centre, the
+document that shares most buckets with others, and its hub, the weightiest
+centre nearby, which a whole group of buckets has in common. What documents
+have more or less than the hub then tells which of them can still be linked:
+without a common difference, two documents are at least as far apart as their
+differences add up to. So only documents that differ from the hub in the same
+way, or hardly at all, are compared with each other, and no link is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.segments import segments, texts, word_hashes
@@ -40,11 +41,11 @@ FACTORS = np.random.default_rng(5).integers(0, 1 << 31, REGISTERS).astype(np.uin
 # likelier than any above it.
 DOUBT = 16.0
 SKETCH_SCHEMA = "doc_id bigint, text_hash bigint, n_shingles bigint, item bigint, registers binary"
-# Compared with the centre: common shingles, and those that only b has.
-COMPARED_SCHEMA = "a bigint, b bigint, n_a bigint, n_b bigint, common bigint, extra array<int>"
+# Sizes of two sets and of what they share; for a hub, what only b has.
+COMPARED_SCHEMA = "a bigint, b bigint, hub boolean, n_a bigint, n_b bigint, common bigint, extra array<int>"
 # Groups with more pairs than this for each of their documents get a centre of
 # their own before pairs are compared.
-PAIRS_EACH = 50
+PAIRS_EACH = 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -130,92 +131,101 @@ def _plausible(least: float):
     return run
 
 
-def _compare(size: int, with_extra: bool):
+def _compare(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in segments([batch], "tb", 1 << 20):
                 rows, last, a = [], None, None
-                for ta, tb in zip(texts(part, "ta"), texts(part, "tb")):
+                for ta, tb, hub in zip(texts(part, "ta"), texts(part, "tb"), part.column("hub").to_pylist()):
                     if ta != last:
                         last, a = ta, shingle_sets([ta], size)[0]
                     b = shingle_sets([tb], size)[0]
                     more = b[~np.isin(b, a, assume_unique=True)]
                     rows.append((len(a), len(b), len(b) - len(more),
-                                 more.astype(np.uint32).view(np.int32) if with_extra else None))
+                                 more.astype(np.uint32).view(np.int32) if hub else None))
                 n_a, n_b, common, extra = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("a"), part.column("b"), *(pa.array(c, pa.int64()) for c in (n_a, n_b, common)),
-                     pa.array(extra, pa.list_(pa.int32()))], ["a", "b", "n_a", "n_b", "common", "extra"])
+                    [*(part.column(c) for c in ("a", "b", "hub")), *(pa.array(c, pa.int64()) for c in (n_a, n_b, common)),
+                     pa.array(extra, pa.list_(pa.int32()))], ["a", "b", "hub", "n_a", "n_b", "common", "extra"])
     return run
 
 
-def _compared(pairs: DataFrame, candidates: DataFrame, size: int, with_extra: bool, name: str) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) with the sizes of their sets and of what they share."""
+def _compared(pairs: DataFrame, candidates: DataFrame, size: int, name: str) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``, ``hub``) with the sizes of their sets and of what they share."""
     text = lambda x: candidates.select(F.col("item").alias(x), F.col("text").alias(f"t{x}"))
-    return saved(pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "ta", "tb")
-                 .mapInArrow(_compare(size, with_extra), COMPARED_SCHEMA), name)
+    return saved(pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "hub", "ta", "tb")
+                 .mapInArrow(_compare(size), COMPARED_SCHEMA), name)
 
 
 def _centred(members: DataFrame) -> DataFrame:
-    """Pairs of each document (``b``) with the centre (``a``) of each of its buckets.
+    """Pairs of each document (``b``) with the centre and the hub (``a``) of each of its buckets.
 
     ``members`` has ``bucket`` and ``item``. The centre is the document whose
-    buckets have most members.
+    buckets have most members, the hub the weightiest centre that any document
+    of the bucket has in one of its buckets.
     """
     counted = members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), "bucket")
     weight = counted.groupBy("item").agg(F.sum("n").alias("weight"))
-    centre = members.join(weight, "item").groupBy("bucket").agg(F.max(F.struct("weight", "item"))["item"].alias("a"))
-    return members.join(centre, "bucket").where("a != item").select("a", F.col("item").alias("b")).distinct()
+    centres = members.join(weight, "item").groupBy("bucket").agg(F.max(F.struct("weight", "item")).alias("centre"))
+    placed = saved(members.join(centres, "bucket"), "near-centres")
+    hubs = placed.join(placed.groupBy("item").agg(F.max("centre").alias("hub")), "item") \
+        .groupBy("bucket").agg(F.max("hub").alias("centre"))
+    pairs = lambda df, hub: df.select(F.col("centre.item").alias("a"), F.col("item").alias("b"), F.lit(hub).alias("hub"))
+    return (pairs(placed, False).unionByName(pairs(members.join(hubs, "bucket"), True))
+            .where("a != b").groupBy("a", "b").agg(F.max("hub").alias("hub")))
 
 
 def _within_reach(shared: str, percent: int) -> str:
     """SQL: whether x and y, with ``shared`` common differences, can be linked.
 
-    What both have of the centre is bounded by what each lacks of it.
+    What both have of the hub is bounded by what each lacks of it.
     """
-    apart = f"(x.more + y.more - 2 * {shared} + abs(x.less - y.less))"
+    apart = f"(x.more + y.more - 2 * ({shared}) + abs(x.less - y.less))"
     return f"(x.n_b + y.n_b - {apart}) * {100 + percent} >= {2 * percent} * (x.n_b + y.n_b)"
 
 
 def _unsettled(compared: DataFrame, labels: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """What is left to compare among documents of one centre.
+    """What is left to compare among documents of one hub.
 
     Returns pairs (``a``, ``b``) of different components that hardly differ from
-    their centre, and the groups (``a``, ``extra``, ``b``, ...) of documents that have
+    their hub, and the groups (``a``, ``extra``, ``b``, ...) of documents that have
     the same shingle more than it, where they are of different components.
     """
-    placed = (compared.join(labels, F.col("b") == F.col("item"), "left")
+    placed = (compared.where("hub").join(labels, F.col("b") == F.col("item"), "left")
               .select("a", "b", "n_b", (F.col("n_b") - F.col("common")).alias("more"),
                       (F.col("n_a") - F.col("common")).alias("less"), F.coalesce("label", "b").alias("label"), "extra"))
-    several = lambda *keys: placed.groupBy(*keys).agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    open_ = several("a").where("low < high").select("a")
-    placed = saved(placed.join(open_, "a"), "near-placed")
-    # Documents that differ from the centre by as many shingles are one class.
-    kinds = several("a", "n_b", "more", "less")
+    labels_of = [F.min("label").alias("low"), F.max("label").alias("high")]
+    placed = saved(placed.join(placed.groupBy("a").agg(*labels_of).where("low < high").select("a"), "a"), "near-placed")
+    # Documents that differ from the hub by as many shingles are one class.
+    kinds = placed.groupBy("a", "n_b", "more", "less").agg(*labels_of)
     near = (kinds.alias("x").join(kinds.alias("y"), F.expr(
         "x.a = y.a AND (x.more, x.less) <= (y.more, y.less) AND least(x.low, y.low) < greatest(x.high, y.high) AND "
         + _within_reach("0", percent)))
-        .selectExpr("x.a AS centre", "x.more AS more_x", "x.less AS less_x", "y.more AS more_y", "y.less AS less_y"))
-    end = lambda x: placed.selectExpr("a AS centre", f"more AS more_{x}", f"less AS less_{x}", f"b AS {x}",
+        .selectExpr("x.a AS hub", "x.more AS more_x", "x.less AS less_x", "y.more AS more_y", "y.less AS less_y"))
+    end = lambda x: placed.selectExpr("a AS hub", f"more AS more_{x}", f"less AS less_{x}", f"b AS {x}",
                                       f"label AS label_{x}")
-    near = near.join(end("x"), ["centre", "more_x", "less_x"]).join(end("y"), ["centre", "more_y", "less_y"])
-    alike = placed.withColumn("extra", F.explode("extra"))
-    mixed = alike.groupBy("a", "extra").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
-        .where("low < high").select("a", "extra")
+    near = near.join(end("x"), ["hub", "more_x", "less_x"]).join(end("y"), ["hub", "more_y", "less_y"])
+
+    # Linked documents lack at most so many shingles of each other that they
+    # share ``least`` of those here. Their rarest common one is then followed by
+    # ``least - 1`` others, and the commonest ones need no comparison.
+    alike = placed.withColumn("least", F.expr(f"more - n_b * {100 - percent} div 100")) \
+        .withColumn("extra", F.explode("extra"))
+    mixed = alike.groupBy("a", "extra").agg(F.count(F.lit(1)).alias("n"), *labels_of).where("low < high") \
+        .select("a", "extra", "n")
+    commonest = Window.partitionBy("a", "b").orderBy(F.desc("n"), "extra")
+    alike = (alike.join(mixed, ["a", "extra"]).withColumn("place", F.row_number().over(commonest))
+             .where("place >= least").withColumn("untold", F.greatest(F.col("least") - 1, F.lit(0)))
+             .select("a", "extra", "b", "label", F.struct("b", "n_b", "more", "less", "untold").alias("end")))
     return (near.where("label_x != label_y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")),
-            saved(alike.join(mixed, ["a", "extra"]), "near-alike"))
+            saved(alike, "near-alike"))
 
 
 def _alike_pairs(alike: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components with enough common differences."""
     return (alike.alias("x").join(alike.alias("y"), F.expr("x.a = y.a AND x.extra = y.extra AND x.label < y.label"))
-            .groupBy("x.a", "x.b", "x.n_b", "x.more", "x.less", F.col("y.b").alias("y"), F.col("y.n_b").alias("n_y"),
-                     F.col("y.more").alias("more_y"), F.col("y.less").alias("less_y"))
-            .agg(F.count(F.lit(1)).alias("shared"))
-            .select(F.struct("b", "n_b", "more", "less").alias("x"),
-                    F.struct(F.col("y").alias("b"), F.col("n_y").alias("n_b"), F.col("more_y").alias("more"),
-                             F.col("less_y").alias("less")).alias("y"), "shared")
-            .where(_within_reach("shared", percent))
+            .groupBy("x.a", F.col("x.end").alias("x"), F.col("y.end").alias("y")).agg(F.count(F.lit(1)).alias("shared"))
+            .where(_within_reach("shared + x.untold + y.untold", percent))
             .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")))
 
 
@@ -252,14 +262,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     similar = f"common * {100 + percent} >= {percent} * (n_a + n_b)"
     found, rest, before = None, None, None
     while True:
-        compared = _compared(_centred(members), candidates, size, True, "near-compared")
+        compared = _compared(_centred(members), candidates, size, "near-compared")
         links = compared.where(similar).select("a", "b")
         found = links if found is None else found.unionByName(links)
         near, alike = _unsettled(compared, link_components(found), percent)
         rest = near if rest is None else rest.unionByName(near)
         pairs, n = alike.groupBy("a", "extra").agg(F.count(F.lit(1)).alias("n")) \
             .agg(F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        # Large groups of documents that differ from the centre in the same way
+        # Large groups of documents that differ from their hub in the same way
         # are linked to a centre of their own, as long as that helps.
         if pairs <= PAIRS_EACH * n or before is not None and pairs > before / 2:
             break
@@ -269,7 +279,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                                F.col("registers").alias(f"r{x}"))
     plausible = saved(rest.join(end("a"), "a").join(end("b"), "b")
                       .mapInArrow(_plausible(percent / 100), "a bigint, b bigint"), "near-plausible")
-    more = _compared(plausible, candidates, size, False, "near-more").where(similar).select("a", "b")
+    more = _compared(plausible.withColumn("hub", F.lit(False)), candidates, size, "near-more").where(similar).select("a", "b")
     labels = link_components(found.unionByName(more))
 
     placed = one.join(labels, "item", "left").select("item", "first_id", F.coalesce("label", "item").alias("label"))
