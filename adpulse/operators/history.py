@@ -9,7 +9,9 @@ and applying an export again changes nothing.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,65 +82,71 @@ def read_history(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.parquet(path).select(*columns)
 
 
-def apply_exports(spark: SparkSession, exports: DataFrame, root: str,
-                  columns: list[str]) -> dict:
-    """Apply every export not yet recorded in ``<root>/applied`` to
-    ``<root>/history``.
+def _loads(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Recorded loads that ``table`` has not taken in yet; None without any."""
+    if not table_exists(spark, f"{root}/loads"):
+        return None
+    loads = spark.read.parquet(f"{root}/loads")
+    if table_exists(spark, f"{root}/taken/{table}"):
+        loads = loads.join(spark.read.parquet(f"{root}/taken/{table}"), "load", "left_anti")
+    return loads
 
-    Only the date partitions the new exports touch are rewritten: their current
-    rows are merged with the new rows under the latest-delivery rule, staged to
-    ``<root>/staging/<batch>`` (which also cuts the lineage) and swapped in by
-    dynamic partition overwrite. The applied-export log is appended after the
-    history write; a restart between the two re-applies the same exports,
-    which the rule makes harmless. Returns counts for the run.
+
+def catch_up(spark: SparkSession, root: str, table: str,
+             refresh: Callable[[list, str], None]) -> list:
+    """Bring ``table`` up to date with the loads recorded under ``root``.
+
+    ``refresh(dates, loads)`` gets the dates touched by the loads that the table
+    has not taken in, and a name for this set of loads. The loads are marked as
+    taken after it returns, so a run that stops before is made up for by the
+    next one. Returns the dates, which are bounded by the calendar.
+    """
+    waiting = _loads(spark, root, table)
+    names = [] if waiting is None else sorted(r[0] for r in waiting.select("load").distinct().collect())
+    if not names:
+        return []
+    dates = sorted(r[0] for r in waiting.select(F.explode("dates")).distinct().collect())
+    refresh(dates, hashlib.sha256(",".join(names).encode()).hexdigest()[:12])
+    spark.createDataFrame([(n,) for n in names], "load string").coalesce(1) \
+        .write.mode("append").parquet(f"{root}/taken/{table}")
+    return dates
+
+
+def apply_exports(spark: SparkSession, landed: DataFrame, root: str, columns: list[str],
+                  new: DataFrame | None = None, load: str | None = None) -> dict:
+    """Bring ``<root>/history`` up to date with the exports landed so far.
+
+    ``new`` are the rows that arrived since the last call and ``load`` names them,
+    so that the same rows given again replace their record. Without ``new``, the
+    exports of ``landed`` count as new that are not recorded with as many rows;
+    an export may thus arrive in several parts.
+
+    The load is recorded first. Then every date that a recorded load touches is
+    rebuilt from all of ``landed`` (its date filter reaches the scan) and its
+    partition replaced. Nothing is merged with rows kept before, so a stop at any
+    point and a repeated run leave the same table. Returns counts for the run.
     """
-    history_path = f"{root}/history"
-    log_path = f"{root}/applied"
-    pending = exports
-    if table_exists(spark, log_path):
-        applied = spark.read.parquet(log_path).select("export_id")
-        pending = exports.join(applied, on="export_id", how="left_anti")
-
-    # Per-export counts and dates, staged once; the run's totals and its
-    # touched dates are then read from this small table in a single job.
-    stats = (pending.groupBy("export_id", "account_id")
+    stats = ((landed if new is None else new).groupBy("export_id", "account_id")
              .agg(F.count(F.lit(1)).alias("rows_read"),
                   F.count_if(F.col("date").isNull()).alias("null_date_rows"),
-                  F.collect_set("date").alias("date_list"))
-             .withColumn("dates", F.size("date_list").cast("bigint")))
-    stats_path = f"{root}/staging/stats-{uuid.uuid4().hex[:12]}"
-    stats.write.mode("overwrite").parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
-    # Touched dates are bounded by the calendar span of the exports, so they
-    # are safe to bring to the driver and turn into a partition filter.
-    summary = stats.agg(
-        F.max("export_id").alias("batch_id"), F.count(F.lit(1)).alias("exports"),
-        F.sum("rows_read").alias("rows_read"),
-        F.sum("null_date_rows").alias("null_date_rows"),
-        F.array_distinct(F.flatten(F.collect_list("date_list"))).alias("touched"),
-    ).first()
-    batch_id = summary["batch_id"]
-    if batch_id is None:
-        return {"exports": 0, "rows_read": 0, "null_date_rows": 0, "dates": 0,
-                "touched_dates": []}
-    touched = list(summary["touched"])
-    new_rows = pending.where(F.col("date").isNotNull()).select(*columns)
-    if table_exists(spark, history_path):
-        current = (read_history(spark, history_path, columns)
-                   .where(F.col("date").isin(touched)))
-        result = latest_delivery(current.unionByName(new_rows))
-        # The touched partitions are rebuilt in a staging folder first: a job
-        # cannot overwrite the folders it reads from.
-        staging = f"{root}/staging/batch-{batch_id}"
-        write_partitioned(result, staging)
-        write_partitioned(read_history(spark, staging, columns), history_path,
-                          dynamic=True)
-    else:
-        # First load: nothing to merge with, the table is written directly.
-        write_partitioned(latest_delivery(new_rows), history_path)
-
-    (stats.withColumn("applied_batch", F.lit(batch_id))
-          .write.mode("append").parquet(log_path))
-    return {"exports": summary["exports"], "rows_read": summary["rows_read"],
-            "null_date_rows": summary["null_date_rows"], "dates": len(touched),
-            "touched_dates": touched}
+                  F.collect_set("date").alias("dates")))
+    log = f"{root}/loads"
+    if new is None and table_exists(spark, log):
+        known = spark.read.parquet(log).select("export_id", "account_id", "rows_read")
+        stats = stats.join(known, ["export_id", "account_id", "rows_read"], "left_anti")
+    load = load or f"load-{uuid.uuid4().hex[:12]}"
+    (stats.withColumn("load", F.lit(load)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(log))
+
+    def rebuild(dates: list, _: str) -> None:
+        path = f"{root}/history"
+        write_partitioned(latest_delivery(landed.select(*columns).where(F.col("date").isin(dates))),
+                          path, dynamic=table_exists(spark, path))
+
+    touched = catch_up(spark, root, "history", rebuild)
+    counts = {"exports": 0, "rows_read": 0, "null_date_rows": 0}
+    if table_exists(spark, log):
+        counts = spark.read.parquet(log).where(F.col("load") == load).agg(
+            F.count(F.lit(1)).alias("exports"), F.coalesce(F.sum("rows_read"), F.lit(0)).alias("rows_read"),
+            F.coalesce(F.sum("null_date_rows"), F.lit(0)).alias("null_date_rows")).first().asDict()
+    return counts | {"dates": len(touched), "touched_dates": touched}

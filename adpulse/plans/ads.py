@@ -50,8 +50,14 @@ def ingest_ads(pages: DataFrame, path: str) -> tuple[DataFrame, dict]:
 
 
 def ad_library_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Weekly ingest: the ads table rebuilt from all landed pages."""
-    return ingest_ads(ad_pages(spark, base), new_workspace(spark, "ads"))[0]
+    """Weekly ingest: the ads table rebuilt from all landed pages, with a report
+    of the rows written and the edges left out beside it."""
+    root = new_workspace(spark, "ads")
+    table, counts = ingest_ads(ad_pages(spark, base), f"{root}/ads")
+    spark.createDataFrame([(counts["rows_written"], counts["no_result"])],
+                          "rows_written bigint, edges_without_result bigint") \
+        .write.mode("overwrite").parquet(f"{root}/load_report")
+    return table
 
 
 def ad_flatten_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -67,7 +67,8 @@ def export_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """NULL and blank-text cell counts per export and column.
 
     One aggregate per export computes every column's counts in a single
-    pass; the wide result is unpivoted afterwards.
+    pass; the wide result is unpivoted afterwards. The report is written to
+    the shared folder, where a history load can consult it.
     """
     def profile(p: Platform) -> DataFrame:
         df = read_exports(spark, base, p)
@@ -86,7 +87,9 @@ def export_null_profile(spark: SparkSession, base: str) -> DataFrame:
         return wide.select("export_id", F.col("_rows").alias("rows"), F.inline(cells)
                            ).select("export_id", "column_name", "rows",
                                     "null_cells", "empty_text")
-    return _both(profile)
+    path = new_workspace(spark, "null-profile")
+    _both(profile).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def row_hash(columns: list[str]) -> Column:

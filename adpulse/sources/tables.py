@@ -12,6 +12,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """A Parquet table read as a stream, file by file in the order they landed.
+
+    ``path`` is a folder that files land in, or a single file.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFilesPerTrigger", files_per_batch))
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    # A stream watches a folder; of this one it takes the one file.
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+
+
 @dataclass(frozen=True)
 class Platform:
     """How one ad platform's daily export is laid out."""

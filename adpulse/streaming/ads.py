@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators.ads import ADS_COLUMNS, flatten_pages
+from adpulse.session import new_workspace
+from adpulse.sources.tables import stream_table
 
-STREAM_COLUMNS = ["page_id", "file_no", "fetched_at"] + ADS_COLUMNS[1:]
+STREAM_COLUMNS = ["page_id", "crawled_page_id", "file_no", "fetched_at"] + ADS_COLUMNS[1:]
 
 # Landed page files taken per micro-batch. A crawl lands many small result
 # pages; taking them in large batches keeps the per-batch overhead small.
@@ -23,10 +25,8 @@ def start_ads_stream(spark: SparkSession, landing: str, ads_path: str,
                      checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
                      available_now: bool = True) -> StreamingQuery:
     """Flatten landed result pages and append the ads to ``ads_path``."""
-    schema = spark.read.parquet(landing).schema
-    pages = (spark.readStream.schema(schema)
-             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    writer = (flatten_pages(pages).select(*STREAM_COLUMNS)
+    ads = flatten_pages(stream_table(spark, landing, files_per_batch))
+    writer = (ads.withColumnRenamed("src_page_id", "crawled_page_id").select(*STREAM_COLUMNS)
               .writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
@@ -39,3 +39,10 @@ def ads_stream(spark: SparkSession, landing: str, ads_path: str,
     """Flatten everything landed so far and return the ads table."""
     start_ads_stream(spark, landing, ads_path, checkpoint, files_per_batch).awaitTermination()
     return spark.read.parquet(ads_path).select(*STREAM_COLUMNS)
+
+
+def ad_pages_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ads of the landed result pages, flattened as a stream, with the page each
+    was crawled from."""
+    root = new_workspace(spark, "ads-stream")
+    return ads_stream(spark, f"{base.rstrip('/')}/ad_pages.parquet", f"{root}/ads", f"{root}/checkpoint")

@@ -1,12 +1,10 @@
 """Exports applied to history as they land, with Structured Streaming.
 
-The landing folder receives export files; a file-stream source picks them up
-in arrival order and every micro-batch is applied with the same partition
-replacement as the daily job (``apply_exports``). The replacement rule depends
-only on the set of exports, so batch boundaries and an export landing after a
-later one of the same account do not change the result. The applied-export
-log makes a replayed batch after a restart a no-op, and the stream's
-checkpoint records which files were consumed.
+A file-stream source picks up the landed export files in arrival order, and
+every micro-batch rebuilds the dates it touches from all that has landed, as the
+daily job does (``apply_exports``). The result therefore depends neither on batch
+boundaries nor on an export landing after a later one of the same account, and
+a batch that is replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -16,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.labels import label
-from adpulse.operators.history import apply_exports, read_history
-from adpulse.sources.tables import Platform
+from adpulse.operators.history import apply_exports, catch_up, read_history
+from adpulse.session import new_workspace
+from adpulse.sources.tables import FB, GG, Platform, stream_table
 
 # Export files taken per micro-batch. Every batch runs one partition
 # replacement (a few jobs), so a batch takes many small exports at once; the
@@ -25,31 +24,24 @@ from adpulse.sources.tables import Platform
 FILES_PER_BATCH = 64
 
 
-def _landing_stream(spark: SparkSession, landing: str, platform: Platform,
-                    files_per_batch: int) -> DataFrame:
-    schema = spark.read.parquet(landing).select(*platform.columns).schema
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing).select(*platform.columns))
-
-
 def start_history_stream(spark: SparkSession, landing: str, platform: Platform,
                          root: str, files_per_batch: int = FILES_PER_BATCH,
                          available_now: bool = True,
                          on_batch=None) -> StreamingQuery:
     """Start applying landed exports to ``<root>/history``.
 
-    ``on_batch(stats)`` is called after each applied batch with the counts
-    returned by ``apply_exports`` (including the touched dates).
+    ``landing`` is a Parquet file or a folder of them. ``on_batch(spark)`` is
+    called after each applied batch.
     """
     cols = list(platform.columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stats = apply_exports(batch.sparkSession, batch, root, cols)
+        session = batch.sparkSession
+        apply_exports(session, session.read.parquet(landing), root, cols, batch, f"batch-{batch_id}")
         if on_batch is not None:
-            on_batch(batch.sparkSession, stats)
+            on_batch(session)
 
-    writer = (_landing_stream(spark, landing, platform, files_per_batch)
+    writer = (stream_table(spark, landing, files_per_batch).select(*cols)
               .writeStream.foreachBatch(apply)
               .option("checkpointLocation", f"{root}/stream-checkpoint"))
     writer = (writer.trigger(availableNow=True) if available_now
@@ -64,32 +56,50 @@ def history_stream(spark: SparkSession, landing: str, platform: Platform,
     return read_history(spark, f"{root}/history", list(platform.columns))
 
 
-def daily_cost_stream(spark: SparkSession, landing: str, platform: Platform,
-                      root: str, result: str,
-                      files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+def start_daily_cost_stream(spark: SparkSession, landing: str, platform: Platform,
+                            root: str, result: str,
+                            files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep ``result`` (partitioned by platform and date) equal to the spend
     per date and category of the platform's current history.
 
-    After each batch only the dates the batch touched are recomputed from
-    history and their partitions replaced, so a revised day replaces its
-    earlier figures instead of adding to them.
+    After each batch only the dates that the result has not taken in are
+    recomputed from history and their partitions replaced, so a revised day
+    replaces its earlier figures instead of adding to them.
     """
-    def refresh(session: SparkSession, stats: dict) -> None:
-        touched = stats.get("touched_dates") or []
-        if not touched:
-            return
-        hist = read_history(session, f"{root}/history", list(platform.columns))
-        daily = (hist.where(F.col("date").isin(touched))
-                 .groupBy("date", label("dmc3").alias("dmc3"))
-                 .agg(F.coalesce(F.sum(F.col("cost").cast("double")), F.lit(0.0)).alias("cost"),
-                      F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(platform.code).alias("platform"), "dmc3", "cost", "rows", "date"))
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("platform", "date").parquet(result))
+    def refresh(session: SparkSession) -> None:
+        def rewrite(dates: list, _: str) -> None:
+            hist = read_history(session, f"{root}/history", list(platform.columns))
+            daily = (hist.where(F.col("date").isin(dates))
+                     .groupBy("date", label("dmc3").alias("dmc3"))
+                     .agg(F.coalesce(F.sum(F.col("cost").cast("double")), F.lit(0.0)).alias("cost"),
+                          F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(platform.code).alias("platform"), "dmc3", "cost", "rows", "date"))
+            (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("platform", "date").parquet(result))
+
+        catch_up(session, root, "daily-cost", rewrite)
 
     return start_history_stream(spark, landing, platform, root, files_per_batch,
                                 on_batch=refresh)
 
 
-def read_daily_cost(spark: SparkSession, result: str) -> DataFrame:
-    return spark.read.parquet(result).select("platform", "date", "dmc3", "cost", "rows")
+def _landed(base: str, platform: Platform) -> str:
+    return f"{base.rstrip('/')}/{platform.table}.parquet"
+
+
+def fb_history_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Social-ads history kept by streaming the landed exports."""
+    return history_stream(spark, _landed(base, FB), FB, new_workspace(spark, "fb-stream"))
+
+
+def gg_history_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Search-ads history kept by streaming the landed exports."""
+    return history_stream(spark, _landed(base, GG), GG, new_workspace(spark, "gg-stream"))
+
+
+def daily_cost_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Spend per platform, date and category, kept by streaming both exports."""
+    root = new_workspace(spark, "daily-cost-stream")
+    for p in (FB, GG):
+        start_daily_cost_stream(spark, _landed(base, p), p, f"{root}/{p.code}", f"{root}/daily").awaitTermination()
+    return spark.read.parquet(f"{root}/daily").select("platform", "date", "dmc3", "cost", "rows")

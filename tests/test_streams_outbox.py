@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators.ads import ADS_COLUMNS, flatten_pages
@@ -58,8 +59,38 @@ def test_history_stream_one_file_per_batch_matches_one_batch(spark):
     got = history_stream(spark, f"{root}/landing", FB, f"{root}/state", files_per_batch=1)
     expected = latest_delivery(spark.createDataFrame(sum(files, []), SCHEMA))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    applied = spark.read.parquet(f"{root}/state/applied")
-    assert applied.select("applied_batch").distinct().count() == 3
+    assert spark.read.parquet(f"{root}/state/loads").select("load").distinct().count() == 3
+
+
+def test_export_that_lands_in_two_files(spark):
+    root = tempfile.mkdtemp(prefix="stream-split-")
+    parts = [[rows_of(5, 8, 1, 50), rows_of(5, 8, 2, 52)], [rows_of(5, 8, 1, 51), rows_of(4, 8, 2, 1)]]
+    for rows in parts:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        got = history_stream(spark, f"{root}/landing", FB, f"{root}/state", files_per_batch=1)
+    assert sorted((r.export_id, r.cost) for r in got.collect()) == [(5, 50), (5, 51), (5, 52)]
+
+
+def test_daily_cost_follows_revisions_and_a_stop(spark, monkeypatch):
+    import adpulse.streaming.history as streams
+    root = tempfile.mkdtemp(prefix="daily-cost-")
+    land = lambda rows: spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    run = lambda: streams.start_daily_cost_stream(
+        spark, f"{root}/in", FB, f"{root}/state", f"{root}/daily").awaitTermination()
+    land([rows_of(1, 7, 1, 10), rows_of(1, 7, 2, 20)])
+    run()
+    land([rows_of(2, 7, 2, 25), rows_of(2, 7, 2, None)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:  # after history is written, before the result is
+        m.setattr(streams, "catch_up", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    assert sorted((str(r.date), r.dmc3, r.cost, r.rows) for r in spark.read.parquet(f"{root}/daily").collect()) == [
+        ("2025-03-01", "Tivi", 10.0, 1), ("2025-03-02", "Tivi", 25.0, 2)]
 
 
 def test_ads_stream_flattens_each_page_once(spark, odd_dir):
@@ -70,7 +101,7 @@ def test_ads_stream_flattens_each_page_once(spark, odd_dir):
     ads_stream(spark, f"{root}/landing", f"{root}/ads", f"{root}/ckpt")
     halves[1].coalesce(1).write.mode("append").parquet(f"{root}/landing")
     got = ads_stream(spark, f"{root}/landing", f"{root}/ads", f"{root}/ckpt")
-    expected = flatten_pages(pages).select("page_id", "file_no", "fetched_at",
+    expected = flatten_pages(pages).select("page_id", "src_page_id", "file_no", "fetched_at",
                                            *ADS_COLUMNS[1:])
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
