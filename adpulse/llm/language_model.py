@@ -271,11 +271,11 @@ def score_texts(docs: DataFrame, parts: int | None = None) -> DataFrame:
     count) and ``score`` (this model). Without any trained text every token is
     of the unseen class. Repeated rows count as texts of their own.
 
-    ``parts`` is the number of parts of the table, by default four for each
+    ``parts`` is the number of parts of the table, by default two for each
     shuffle partition; a part must fit a task's memory.
     """
     spark = docs.sparkSession
-    parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("trained", F.lit(False)).alias("trained"))
     # Two jobs read this exchange. As one RDD its shuffled lists are kept for
     # the second; two queries would make them twice.
