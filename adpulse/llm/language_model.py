@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import Row
 
 from adpulse.llm.segments import pack, segments, texts, unpack, word_hashes
-from adpulse.llm.tables import read_corpus, saved
+from adpulse.llm.tables import read_corpus, release_exchanges, saved
 
 # Values that stand for the start and the end of a text among word hashes.
 START, END = np.uint64(1), np.uint64(2)
@@ -283,6 +283,8 @@ def score_texts(docs: DataFrame, parts: int | None = None) -> DataFrame:
     histogram = pairs.mapPartitions(_histogram).reduceByKey(int.__add__, 8).collectAsMap()
     model, n_trained = Model(histogram), rows.where("trained").count()
     lists = saved(spark.createDataFrame(pairs.mapPartitions(_score_pairs(model, parts)), LIST_SCHEMA), "model-lists")
+    del pairs
+    release_exchanges(spark)
     by_context = lists.where("kind IN ('contexts', 'backing off')").repartition("part")
     by_segment = lists.where("kind IN ('documents', 'sums')").unionByName(
         by_context.mapInArrow(_weigh, LIST_SCHEMA))
