@@ -6,8 +6,6 @@ a lost executor costs a re-read and not a recomputation.
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.session import new_workspace
@@ -23,13 +21,3 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_workspace(df.sparkSession, f"llm-{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def release_exchanges(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of exchanges that nothing refers to.
-
-    It does so when its driver collects garbage, by default every half hour,
-    which is late for an exchange as large as the input.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
