@@ -20,13 +20,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import Row
 
 from adpulse.llm.segments import pack, segments, texts, unpack, word_hashes
-from adpulse.llm.tables import read_corpus, saved
+from adpulse.llm.tables import read_corpus
 
 # Values that stand for the start and the end of a text among word hashes.
 START, END = np.uint64(1), np.uint64(2)
@@ -216,8 +217,15 @@ def backoff_weights(total: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> n
 
 
 def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the back-off weights of one part's contexts to the tokens that wait."""
-    rows = [r for b in batches for r in b.to_pylist()]
+    """Add the back-off weights of one part's contexts to the tokens that wait.
+
+    Lists of other kinds pass through.
+    """
+    rows = []
+    for batch in batches:
+        open_ = pc.is_in(batch.column("kind"), pa.array(["contexts", "backing off"]))
+        rows += batch.filter(open_).to_pylist()
+        yield batch.filter(pc.invert(open_))
     contexts = [unpack(r["data"]) for r in rows if r["kind"] == "contexts"]
     if contexts:
         key, total, kept, lower = (np.concatenate(x) for x in zip(*contexts))
@@ -282,11 +290,8 @@ def score_texts(docs: DataFrame, parts: int | None = None) -> DataFrame:
     pairs = rows.mapInArrow(_pairs(parts), LIST_SCHEMA).repartition("part").rdd
     histogram = pairs.mapPartitions(_histogram).reduceByKey(int.__add__, 8).collectAsMap()
     model, n_trained = Model(histogram), rows.where("trained").count()
-    lists = saved(spark.createDataFrame(pairs.mapPartitions(_score_pairs(model, parts)), LIST_SCHEMA), "model-lists")
-    by_context = lists.where("kind IN ('contexts', 'backing off')").repartition("part")
-    by_segment = lists.where("kind IN ('documents', 'sums')").unionByName(
-        by_context.mapInArrow(_weigh, LIST_SCHEMA))
-    return (by_segment.groupBy("segment").applyInArrow(_add_up(model, n_trained), SCORE_SCHEMA)
+    lists = spark.createDataFrame(pairs.mapPartitions(_score_pairs(model, parts)), LIST_SCHEMA)
+    return (lists.repartition("part").mapInArrow(_weigh, LIST_SCHEMA).groupBy("segment").applyInArrow(_add_up(model, n_trained), SCORE_SCHEMA)
             .withColumn("train_tokens", F.lit(model.tokens).cast("long")))
 
 
