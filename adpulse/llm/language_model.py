@@ -188,7 +188,7 @@ def _score_pairs(model: Model, parts: int) -> Callable:
                 docs.astype(np.uint16), total(np.log10(n[first:last] + 0.1))[docs], total(logs[first:last])[docs],
                 total(n[first:last] > 0)[docs].astype(np.uint32))
             at = first + np.flatnonzero(backs_off[first:last])
-            waiting.append((owner, context[at], c.who[at] >> 1))
+            waiting.append((context[at], c.who[at] >> 1, np.full(len(at), owner)))
         order = np.argsort(c.context[seen], kind="stable")
         contexts, first = np.unique(c.context[seen][order], return_index=True)
         if len(contexts):
@@ -198,12 +198,14 @@ def _score_pairs(model: Model, parts: int) -> Callable:
             for p in np.flatnonzero(np.diff(cuts)):
                 at = slice(cuts[p], cuts[p + 1])
                 yield int(p), "contexts", 0, pack(contexts[at], *(x[at] for x in figures))
-        for owner, context, who in waiting:
-            order = np.argsort(context, kind="stable")
-            cuts = _cuts(context[order], parts)
-            for p in np.flatnonzero(np.diff(cuts)):
-                at = order[cuts[p]:cuts[p + 1]]
-                yield int(p), "backing off", owner, pack(context[at], who[at])
+        # One list for all segments: the number of lists must not grow with both.
+        context, who, owner = (np.concatenate(x) for x in zip(*waiting))
+        order = np.argsort(context, kind="stable")
+        cuts = _cuts(context[order], parts)
+        for p in np.flatnonzero(np.diff(cuts)):
+            at = order[cuts[p]:cuts[p + 1]]
+            segments_of, code = np.unique(owner[at], return_inverse=True)
+            yield int(p), "backing off", 0, pack(context[at], who[at], segments_of, code.astype(np.uint32))
     return run
 
 
@@ -233,17 +235,19 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, kept, lower = (np.bincount(group, x) for x in (total, kept, lower))
         # The total was taken off for every token; see _score_pairs.
         gain = np.log10(backoff_weights(total, kept, lower)) + np.log10(total)
-    out = []
-    for r in rows:
-        if r["kind"] == "backing off":
-            context, who = unpack(r["data"])
-            added = np.zeros(len(who))
-            if contexts:
-                at = np.minimum(np.searchsorted(distinct, context), len(distinct) - 1)
-                added = np.where(distinct[at] == context, gain[at], 0)
-            docs = np.unique(who)
-            out.append(r | {"kind": "weights", "data": pack(docs, np.bincount(who, added)[docs])})
-    yield pa.RecordBatch.from_pylist(out, LIST)
+    waiting = [unpack(r["data"]) for r in rows if r["kind"] == "backing off"]
+    if not contexts or not waiting:
+        return
+    context, who = (np.concatenate([w[i] for w in waiting]) for i in (0, 1))
+    owner = np.concatenate([w[2][w[3]] for w in waiting])
+    at = np.minimum(np.searchsorted(distinct, context), len(distinct) - 1)
+    added = np.where(distinct[at] == context, gain[at], 0)
+    order = np.argsort(owner, kind="stable")
+    owners, first = np.unique(owner[order], return_index=True)
+    for segment, mine in zip(owners.tolist(), np.split(order, first[1:])):
+        docs = np.unique(who[mine])
+        yield pa.RecordBatch.from_pylist([{"part": segment, "kind": "weights", "segment": segment, "data": pack(
+            docs, np.bincount(who[mine], added[mine])[docs])}], LIST)
 
 
 def _add_up(model: Model, texts_trained: int) -> Callable:
