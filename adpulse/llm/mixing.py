@@ -98,6 +98,10 @@ def shard_quotas(targets: DataFrame, block_words: int, shard_blocks: int) -> Dat
             .select("source_key", "shard", (upto - before).alias("quota")))
 
 
+# How often the mix takes block ``b`` of its source.
+TURNS = "(owed div blocks + IF((b * stride + shift) % blocks < owed % blocks, 1, 0))"
+
+
 def _words_taken(block_words: int) -> Column:
     """Words of ``[start, start + size)`` in the source's chosen blocks."""
     return F.expr(f"""
@@ -105,10 +109,16 @@ def _words_taken(block_words: int) -> Column:
         aggregate(sequence(start div {block_words}, (start + size - 1) div {block_words}), 0L,
           (sum, b) -> sum
             + (least(start + size, (b + 1) * {block_words}) - greatest(start, b * {block_words}))
-            * (owed div blocks + IF((b * stride + shift) % blocks < owed % blocks, 1, 0)))
+            * {TURNS})
         END""")
 
 
+def _copies(block_words: int) -> Column:
+    """How often the mix takes the block in which the document starts."""
+    turns = TURNS.replace("(b *", f"(start div {block_words} *")
+    return F.expr(f"CASE WHEN size = 0 THEN 1L ELSE coalesce({turns}, 0L) END")
+
+
 def mix_sources(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5,
                 max_repeat: float = 2.0, block_words: int = 128,
                 shard_blocks: int = 1 << 16, seed: int = 7) -> DataFrame:
@@ -116,8 +126,9 @@ def mix_sources(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5,
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored.
     Returns ``doc_id``, ``size`` (words of the text), ``source_size``, ``target``
-    (both of the document's source) and ``taken`` (words taken, repeats counted,
-    at most ``max_repeat`` times ``size`` rounded down to whole passes).
+    (both of the document's source), ``taken`` (words taken, repeats counted,
+    at most ``max_repeat`` times ``size`` rounded down to whole passes) and
+    ``copies`` (how often a mix of whole documents has it).
 
     A source misses its target by about one block at most. Documents without
     text have size 0 and nothing is taken. Documents without a source form one
@@ -156,20 +167,17 @@ def mix_sources(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5,
             .withColumn("start", F.col("offset") + F.col("end") - F.col("size"))
             .join(plan, "source_key")
             .select("doc_id", "size", "source_size", "target",
-                    _words_taken(block_words).alias("taken")))
+                    _words_taken(block_words).alias("taken"), _copies(block_words).alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
-    Documents stay whole: each appears as often as the words taken from it make
-    up its size, rounded to the nearest number (half up). Documents without
-    words are kept once.
+    Documents stay whole: each appears as often as the block in which it starts
+    is taken. Long and short ones so have the same chance, and every source
+    comes near its target. Documents without words are kept once.
     """
-    taken = mix_sources(docs, **settings).groupBy("doc_id").agg(
-        F.max(F.when(F.col("size") == 0, 1)
-              .otherwise(F.floor(F.col("taken") / F.col("size") + 0.5))).cast("int")
-        .alias("_copies"))
+    taken = mix_sources(docs, **settings).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
     keyed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col("doc_id").alias("_id"))
     return (keyed.join(taken.where("_copies > 0"), F.col("_id").eqNullSafe(F.col("doc_id")))
             .select("_doc", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))

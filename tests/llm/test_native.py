@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from adpulse.llm.chat import format_chats
 from adpulse.llm.mixing import mix_sources, mixed_documents, shard_quotas
 from adpulse.llm.sharding import shard_documents
@@ -54,6 +56,20 @@ def test_mix_meets_targets_and_limits(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_mix_of_whole_documents_meets_targets(spark):
+    """Long documents of a source that gives less than half of its words are
+    taken as often as short ones."""
+    rows = [(i, "big" if i % 3 else f"s{i % 4}", "w " * (2000 if i % 2 else 20)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    sources = {r.source: r for r in mix_sources(docs, weights=(1, 9, 9, 9, 9), share=0.9).join(docs, "doc_id").groupBy("source").agg(
+        F.max("target").alias("target"), F.max("source_size").alias("size")).collect()}
+    words = Counter()
+    for r in mixed_documents(docs, weights=(1, 9, 9, 9, 9), share=0.9).collect():
+        words[r.source] += len(r.text.split())
+    assert min(r.target / r["size"] for r in sources.values()) < 0.5
+    assert all(abs(words[s] - r.target) < 0.1 * r.target for s, r in sources.items())
+
+
 def test_shards_fit_and_keep_rows(spark):
     rows = [(i, "x" * (i % 50), "c") for i in range(2000)] + [(5000, "y" * 9000, "c"), (5001, None, "c"), (None, "zz", "c"), (7, "x" * 7, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
