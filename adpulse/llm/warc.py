@@ -76,11 +76,12 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
              .withColumn("payload_bytes", F.octet_length("payload"))
              .withColumn("digest", payload_digest(F.col("payload"))))
     # Counted per task before the shuffle: a payload that a third of all pages
-    # have is one row per task. The join back splits such a payload.
+    # have is one row per task. The join back splits such a payload; it hashes
+    # the repeated digests, so that payloads stream through it unsorted.
     first = (keyed.where(F.col("payload_bytes") >= revisit_bytes)
              .groupBy("digest", "payload_bytes").agg(F.min("page_id").alias("first_id"),
                                                      F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("digest", "payload_bytes", "first_id"))
+             .where("n > 1").select("digest", "payload_bytes", "first_id").hint("shuffle_hash"))
     refers = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id"))
     (keyed.join(first, ["digest", "payload_bytes"], "left")
      .withColumn("refers_to", refers).select(_record(date).alias("value"))
