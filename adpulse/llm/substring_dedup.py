@@ -13,7 +13,6 @@ Of a passage that several documents have, the one with the smallest id keeps it.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +29,8 @@ FREQUENT = 0.002
 # Rows without an id come last.
 NO_ID = (1 << 63) - 1
 SEGMENT_BYTES = 8 << 20
+# Text per part of the tree at most, on average.
+PART_BYTES = 32 << 20
 
 
 def _suffixes(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,12 +109,22 @@ def _deal(frequent: np.ndarray, length: int, parts: int) -> Callable:
     return run
 
 
-def _repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _part_by_part(work: Callable) -> Callable:
+    """``work`` on the packed lists of one part at a time, so that a task that was
+    dealt several parts needs the memory of one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists: dict[int, list[bytes]] = {}
+        for batch in batches:
+            for part, data in zip(batch.column("part").to_pylist(), batch.column("data").to_pylist()):
+                lists.setdefault(part, []).append(data)
+        while lists:
+            yield from work([unpack(x) for x in lists.popitem()[1]])
+    return run
+
+
+def _repeats(lists: list[list[np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
     """Starts of passages that a document with a smaller id has too, in packed
     lists by bucket of the document."""
-    lists = [unpack(x) for b in batches for x in b.column("data").to_pylist()]
-    if not lists:
-        return
     first = np.cumsum([0, *(len(x[0]) for x in lists)])
     ids, keys = (np.concatenate([x[i] for x in lists]) for i in (0, 1))
     doc = np.concatenate([x[2] + f for x, f in zip(lists, first)]).astype(np.int32)
@@ -135,11 +146,8 @@ def _repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
             ids[docs], keys[docs], owner.astype(np.uint32), place[found])]})
 
 
-def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_document(lists: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """One row per document from the lists that all parts made for its bucket."""
-    lists = [unpack(x) for b in batches for x in b.column("data").to_pylist()]
-    if not lists:
-        return
     first = np.cumsum([0, *(len(x[0]) for x in lists)])
     ids, keys = (np.concatenate([x[i] for x in lists]) for i in (0, 1))
     same = np.unique(np.stack([ids, keys], axis=1), axis=0, return_inverse=True)
@@ -200,11 +208,13 @@ def remove_repeats(docs: DataFrame, length: int = 13, group_size: int = 1_000_00
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
                        F.xxhash64("text").alias("text_hash"), "text")
     frequent = frequent_prefixes(rows, length, group_size)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Parts of equal size however much text there is: each must fit a task.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     repeats = saved(rows.mapInArrow(_deal(frequent, length, parts), "part bigint, data binary")
                     .repartition(parts, "part")
-                    .mapInArrow(lambda x: _repeats(x, parts), "part bigint, data binary"), "repeats")
-    starts = repeats.repartition(parts, "part").mapInArrow(_by_document, "id bigint, text_hash bigint, starts binary")
+                    .mapInArrow(_part_by_part(lambda x: _repeats(x, parts)), "part bigint, data binary"), "repeats")
+    starts = repeats.repartition(parts, "part").mapInArrow(_part_by_part(_by_document), "id bigint, text_hash bigint, starts binary")
     return (rows.join(starts, ["id", "text_hash"], "left").select("doc_id", "text", "starts")
             .mapInArrow(_without_repeats(length), "doc_id bigint, n_words bigint, n_removed bigint, "
                         "kept_text string, spans array<array<int>>"))
