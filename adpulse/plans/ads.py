@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import utc_date
-from adpulse.operators.ads import (ADS_COLUMNS, PAGE_INFO, URL_PATTERN, edges,
+from adpulse.operators.ads import (ADS_COLUMNS, EDGES, PAGE_INFO, URL_PATTERN, edges,
                                    flatten, flatten_pages, latest_per_ad,
                                    reject_reasons)
 from adpulse.operators.components import connected_components
@@ -49,15 +49,44 @@ def ingest_ads(pages: DataFrame, path: str) -> tuple[DataFrame, dict]:
     return pages.sparkSession.read.parquet(path), stats
 
 
+def page_report(pages: DataFrame) -> DataFrame:
+    """What flattening makes of each crawled page: result files and edges read,
+    ads written, edges dropped, and ads that belong to another page.
+
+    Counted inside the page rows, so only counts are shuffled.
+    """
+    firsts = F.transform(F.col(EDGES), lambda e: F.get(e["node"]["collated_results"], 0))
+
+    def n(array: Column) -> Column:
+        return F.coalesce(F.sum(F.when(array.isNotNull(), F.size(array))), F.lit(0)).cast("bigint")
+
+    other = F.filter("written", lambda r: r["page_id"].isNotNull() & ~r["page_id"].eqNullSafe(F.col("page_id")))
+    counts = (pages.select("page_id", firsts.alias("edges"), F.filter(firsts, lambda r: r.isNotNull()).alias("written"))
+              .groupBy("page_id")
+              .agg(F.count(F.lit(1)).alias("files"), n(F.col("edges")).alias("edges"),
+                   n(F.col("written")).alias("ads_written"), n(other).alias("other_page_ads")))
+    return counts.select("page_id", "files", "edges", "ads_written",
+                         (F.col("edges") - F.col("ads_written")).alias("edges_dropped"), "other_page_ads")
+
+
+def _ingest(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The ads table and its report, both written to one new folder."""
+    root = new_workspace(spark, "ads")
+    pages = ad_pages(spark, base)
+    table, _ = ingest_ads(pages, f"{root}/ads")
+    page_report(pages).write.parquet(f"{root}/load_report")
+    return table, spark.read.parquet(f"{root}/load_report")
+
+
 def ad_library_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Weekly ingest: the ads table rebuilt from all landed pages, with a report
-    of the rows written and the edges left out beside it."""
-    root = new_workspace(spark, "ads")
-    table, counts = ingest_ads(ad_pages(spark, base), f"{root}/ads")
-    spark.createDataFrame([(counts["rows_written"], counts["no_result"])],
-                          "rows_written bigint, edges_without_result bigint") \
-        .write.mode("overwrite").parquet(f"{root}/load_report")
-    return table
+    of what each page gave beside it."""
+    return _ingest(spark, base)[0]
+
+
+def ad_ingest_report(spark: SparkSession, base: str) -> DataFrame:
+    """Run the weekly ingest and return its report, one row per crawled page."""
+    return _ingest(spark, base)[1]
 
 
 def ad_flatten_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -164,7 +164,7 @@ def write_published(published: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_published(agg: DataFrame, platform: Platform, path: str,
-                      touched_dates: list) -> DataFrame:
+                      touched_dates: list) -> list:
     """Keep the published table at ``path`` equal to the dense table of
     ``agg``, rewriting only the dates whose rows can have changed.
 
@@ -173,31 +173,24 @@ def refresh_published(agg: DataFrame, platform: Platform, path: str,
     load that touched some dates, those dates and the present date right
     after each are replaced by dynamic partition overwrite. The whole table
     is written on the first run or when the set of categories (or channels)
-    changed. Returns the published table read back.
+    changed. Returns the dates rewritten.
     """
     spark = agg.sparkSession
     full = published_from(agg, platform)
-    cols = full.columns
-    if not table_exists(spark, path):
-        return write_published(full, path)
-    keys = ["dmc3"] if platform is FB else ["dmc3", "channel"]
-    old_keys = spark.read.parquet(path).select(*keys).distinct()
-    new_keys = full.select(*keys).distinct()
-    same_labels = (new_keys.exceptAll(old_keys).isEmpty()
-                   and old_keys.exceptAll(new_keys).isEmpty())
-    if not same_labels:
-        return write_published(full, path)
-    if touched_dates:
-        # Present dates are bounded by the calendar span; each touched date
-        # also changes the previous-date values of the next present date.
-        dates = agg.select("date").distinct().withColumn(
-            "prev", F.lag("date").over(Window.orderBy("date")))
-        affected = [r[0] for r in dates.where(F.col("date").isin(touched_dates)
-                                              | F.col("prev").isin(touched_dates))
-                    .select("date").collect()]
-        if affected:
-            write_partitioned(full.where(F.col("date").isin(affected)), path, dynamic=True)
-    return spark.read.parquet(path).select(*cols)
+    # Present dates are bounded by the calendar span; each touched date also
+    # changes the previous-date values of the next present date.
+    dates = agg.select("date").distinct().withColumn("prev", F.lag("date").over(Window.orderBy("date")))
+    if table_exists(spark, path):
+        old_keys = spark.read.parquet(path).select(*platform.keys).distinct()
+        new_keys = full.select(*platform.keys).distinct()
+        if new_keys.exceptAll(old_keys).isEmpty() and old_keys.exceptAll(new_keys).isEmpty():
+            affected = [r[0] for r in dates.where(F.col("date").isin(touched_dates) | F.col("prev").isin(touched_dates))
+                        .select("date").collect()]
+            if affected:
+                write_partitioned(full.where(F.col("date").isin(affected)), path, dynamic=True)
+            return affected
+    write_published(full, path)
+    return [r[0] for r in dates.select("date").collect()]
 
 
 def _published(spark: SparkSession, base: str, platform: Platform) -> DataFrame:

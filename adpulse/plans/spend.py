@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.labels import label
-from adpulse.functions.numbers import VND_PER_USD, cost_per_click, pct_change
+from adpulse.functions.labels import TOTAL, label
+from adpulse.functions.numbers import VND_PER_USD, cost_per_click, pct_change, ratio_pct
+from adpulse.operators.history import latest_delivery
 from adpulse.operators.topk import top_k
-from adpulse.plans.cpc import ALERT_THRESHOLD
+from adpulse.plans.cpc import ALERT_THRESHOLD, last_two_dates, recent_alerts
 from adpulse.plans.history import history
 from adpulse.sources.sheets import read_sheet
 from adpulse.sources.tables import FB, GG, Platform, read_exports
@@ -38,9 +39,9 @@ def _share(part: str, partition: list[str]) -> Column:
     return F.when(total != 0, F.col(part) / total * 100)
 
 
-def _both(fn) -> DataFrame:
+def _both(fn, platforms: tuple = (FB, GG)) -> DataFrame:
     return reduce(DataFrame.unionByName,
-                  [fn(p).select(F.lit(p.code).alias("platform"), "*") for p in (FB, GG)])
+                  [fn(p).select(F.lit(p.code).alias("platform"), "*") for p in platforms])
 
 
 def cross_platform_daily_spend(spark: SparkSession, base: str) -> DataFrame:
@@ -266,3 +267,74 @@ def approx_top_landing_urls(spark: SparkSession, base: str) -> DataFrame:
     total = rows.select(F.count(F.lit(1))).scalar()
     return (rows.groupBy("url").agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("rows") > total * TOP_URL_SHARE))
+
+
+def landing_page_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Spend, visits and results of every landing page on both platforms.
+
+    Addresses that differ only after the first ``?`` or ``#`` are one page. Both
+    histories are summed in one aggregate.
+    """
+    page = F.regexp_extract("url", "^[^?#]*", 0).alias("landing_page")
+    both = history(spark, base, FB).select(
+        page, F.col("cost").cast("double").alias("fb_cost"), F.col("landing_page_views").alias("fb_views"),
+        F.col("website_adds_to_cart").alias("fb_carts")).unionByName(
+        history(spark, base, GG).select(
+            page, F.col("cost").alias("gg_cost"), F.col("clicks").alias("gg_clicks"),
+            F.col("conversions").alias("gg_conversions")), allowMissingColumns=True)
+    sums = both.groupBy("landing_page").agg(*[
+        F.coalesce(F.sum(c), F.lit(0).cast(t)).alias(c) for c, t in both.dtypes if c != "landing_page"])
+    return sums.select("landing_page", "fb_cost", "fb_views", "fb_carts",
+                       cost_per_click("fb_cost", "fb_views").alias("fb_cpc"),
+                       "gg_cost", "gg_clicks", "gg_conversions",
+                       cost_per_click("gg_cost", "gg_clicks").alias("gg_cpc"))
+
+
+def campaign_flights(spark: SparkSession, base: str) -> DataFrame:
+    """Unbroken runs of spending days per campaign, with the pause before each.
+
+    Both windows run over one campaign's days or flights, which the calendar
+    bounds.
+    """
+    keys = ["platform", "account_id", "campaign_name"]
+    live = _both(lambda p: history(spark, base, p).where(F.col("campaign_name").isNotNull())
+                 .groupBy("account_id", "campaign_name", "date").agg(_dcost().alias("cost"))).where("cost > 0")
+    in_order = Window.partitionBy(*keys).orderBy("date")
+    # Consecutive dates are as far apart as their row numbers.
+    flights = (live.withColumn("run", F.date_sub("date", F.row_number().over(in_order)))
+               .groupBy(*keys, "run").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                                          F.count(F.lit(1)).cast("int").alias("days"), F.sum("cost").alias("cost")))
+    by_start = Window.partitionBy(*keys).orderBy("start_date")
+    return flights.select(*keys, F.row_number().over(by_start).alias("flight_no"), "start_date", "end_date", "days",
+                          "cost", (F.date_diff("start_date", F.lag("end_date").over(by_start)) - 1).alias("pause_days"))
+
+
+def cpc_alert_drivers(spark: SparkSession, base: str, platforms: tuple = (FB, GG)) -> DataFrame:
+    """What every campaign added to the cost change behind each current alert.
+
+    Reads the last two present dates only. Campaigns are summed per label
+    before they meet the alerts, of which there are at most one per label.
+    """
+    def drivers(p: Platform) -> DataFrame:
+        hist = latest_delivery(last_two_dates(read_exports(spark, base, p)))
+        latest = hist.select(F.max("date")).scalar()
+        campaign = ["account_id", "campaign_name"]
+
+        def on(day: Column, col: str) -> Column:
+            return F.coalesce(F.sum(F.when(day, F.col(col))), F.lit(0))
+        now, before = F.col("date") == latest, F.col("date") < latest
+        per_label = hist.groupBy(*[label(k).alias(k) for k in p.keys], *campaign).agg(
+            on(now, "cost").cast("double").alias("cost"), on(before, "cost").cast("double").alias("prev_cost"),
+            on(now, p.denominator).cast("bigint").alias("clicks"),
+            on(before, p.denominator).cast("bigint").alias("prev_clicks"))
+        sums = [F.sum(c).alias(c) for c in ("cost", "prev_cost", "clicks", "prev_clicks")]
+        total = per_label.withColumn("dmc3", F.lit(TOTAL)).groupBy(*p.keys, *campaign).agg(*sums)
+        alerts = recent_alerts(spark, base, p).select("date", *p.keys)
+        found = per_label.unionByName(total).join(alerts, list(p.keys))
+        whole = found.groupBy(*p.keys).agg(F.sum("prev_cost").alias("alert_prev_cost"))
+        change = F.col("cost") - F.col("prev_cost")
+        return found.join(whole, list(p.keys)).select(
+            "date", "dmc3", F.col("channel") if "channel" in p.keys else F.lit(None).cast("string").alias("channel"),
+            *campaign, "cost", "prev_cost", change.alias("cost_change"), "clicks", "prev_clicks",
+            ratio_pct(change, "alert_prev_cost").alias("change_points"))
+    return _both(drivers, platforms)

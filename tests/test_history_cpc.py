@@ -176,9 +176,9 @@ def test_incremental_published_table_equals_full_rebuild(spark, odd_dir):
         for part in parts:
             stats = apply_exports(spark, part, root, cols)
             agg = refresh_finest(spark, root, platform, stats["touched_dates"])
-            got = refresh_published(agg, platform, f"{root}/published",
-                                    stats["touched_dates"])
+            refresh_published(agg, platform, f"{root}/published", stats["touched_dates"])
             expected = build(read_history(spark, f"{root}/history", cols))
+            got = read_history(spark, f"{root}/published", expected.columns)
             assert got.exceptAll(expected).count() == 0
             assert expected.exceptAll(got).count() == 0
         full = build(history(spark, odd_dir, platform))
@@ -195,8 +195,10 @@ def test_incremental_published_rewrites_next_present_date(spark):
         df = spark.createDataFrame(rows, FB_SCHEMA)
         stats = apply_exports(spark, df, root, cols)
         agg = refresh_finest(spark, root, FB, stats["touched_dates"])
-        got = refresh_published(agg, FB, f"{root}/published", stats["touched_dates"])
+        rewritten = refresh_published(agg, FB, f"{root}/published", stats["touched_dates"])
     assert stats["touched_dates"] == [dt.date(2025, 3, 2)]
+    assert sorted(rewritten) == [dt.date(2025, 3, 2), dt.date(2025, 3, 4)]
+    got = spark.read.parquet(f"{root}/published")
     by_day = {r.date: r for r in got.where("dmc3 = 'A'").collect()}
     # The 2nd was re-delivered; the 4th (next present date) compares with it.
     assert (by_day[dt.date(2025, 3, 2)].cost, by_day[dt.date(2025, 3, 4)].prev_cost) == (300, 300)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 import adpulse.plans.monitors as monitors
 from adpulse.functions.dates import epoch_text_date
-from adpulse.plans.cpc import published_fb
+from adpulse.plans.cpc import published_fb, published_gg
 from adpulse.plans.exports import compare_histories
 from adpulse.plans.forecast import expectation, outliers
 from adpulse.operators.history import latest_delivery
-from adpulse.sources.tables import FB
+from adpulse.plans.spend import cpc_alert_drivers
+from adpulse.sources.tables import FB, PLATFORMS, read_exports
+from tests.compare import assert_same_rows
 from tests.test_streams_outbox import SCHEMA, rows_of
 
 
@@ -102,3 +104,25 @@ def test_dates_with_too_many_digits_are_missing(spark):
     texts = [("0",), ("1735689600",), ("253402300799",), ("253402300800",), ("9" * 18,), ("9" * 30,), ("x",), (None,)]
     got = spark.createDataFrame(texts, "t string").select(epoch_text_date(F.col("t"))).collect()
     assert [r[0] for r in got] == ["1970-01-01", "2025-01-01", "9999-12-31", None, None, None, None, None]
+
+
+def test_latest_day_rewrites_only_what_it_changes(spark, odd_dir, tmp_path):
+    run = lambda: monitors.cpc_published_incremental(spark, odd_dir, str(tmp_path))
+    got = run().cache()
+    for platform, want in (("fb", published_fb), ("gg", published_gg)):
+        p = PLATFORMS[platform]
+        whole = want(latest_delivery(read_exports(spark, odd_dir, p)))
+        mine = got.where(F.col("platform") == platform)
+        columns = [F.col(c).cast("double") if c in ("cost", "prev_cost") else F.col(c) for c in whole.columns]
+        assert_same_rows([tuple(r) for r in mine.select(*columns).collect()],
+                         [tuple(r) for r in whole.select(*columns).collect()],
+                         [i for i, c in enumerate(whole.columns) if c not in ("date", "dmc3", "channel")])
+        assert mine.groupBy("date").agg(F.count_distinct("rewritten").alias("n")).where("n > 1").isEmpty()
+        assert not mine.where("rewritten").isEmpty()
+
+
+def test_campaigns_behind_an_alert(spark, base):
+    land(spark, base, [rows_of(1, 7, 2, 60)])
+    got = {r.dmc3: r for r in cpc_alert_drivers(spark, base, platforms=(FB,)).collect()}
+    assert set(got) == {"Tivi", "TOTAL"}
+    assert all((r.cost, r.prev_cost, r.cost_change, r.change_points) == (260, 100, 160, 160) for r in got.values())
