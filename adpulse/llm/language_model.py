@@ -5,13 +5,17 @@ taken off a context goes to the words never seen after it, in proportion to
 their discounted single-word probabilities, with a back-off weight that makes
 each context add up to exactly one. Words never seen at all share one class.
 
-Three exchanges do the work, each of packed lists instead of one row per token:
+Documents are worked in segments, and words in parts by their hash. Three
+exchanges do the work, each of packed lists instead of one row per token:
 
-1. Word pairs meet by their second word. That part of the table knows the
-   counts of its pairs and words, and hence the discounted probabilities.
-2. What each part knows about a context, and the tokens that back off from it,
-   meet by context, which gives the back-off weights.
-3. The sums of all parts meet by segment of documents.
+1. The distinct word pairs of each segment go to the part of their second word,
+   which adds up how often pairs and words occur in training.
+2. What each part knows about a context goes to the part of that context, which
+   gives the back-off weights.
+3. Counts and weights return to their segments, which score their own texts.
+
+No list grows with the number of parts: a segment gets one count for each of
+its distinct words and pairs, in the order in which it sent them.
 """
 
 from __future__ import annotations
@@ -31,84 +35,163 @@ from adpulse.llm.tables import read_corpus
 
 # Values that stand for the start and the end of a text among word hashes.
 START, END = np.uint64(1), np.uint64(2)
+# Lists name up to so many words by short codes, chosen from so many texts. This
+# changes their size alone; counts always cover all texts.
+SHORTHAND_WORDS, SHORTHAND_TEXTS = 65_000, 10_000
 LIST_SCHEMA = "part bigint, kind string, segment bigint, data binary"
 LIST = pa.schema([("part", pa.int64()), ("kind", pa.string()), ("segment", pa.int64()), ("data", pa.binary())])
 SCORE_SCHEMA = ("doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, "
                 "base_score double, score double")
 
 
-def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part of the sorted hashes ``keys`` begins; parts are equal ranges."""
-    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    return np.searchsorted(part, np.arange(parts + 1))
+def _by_part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each word: equal ranges of its hash."""
+    return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+
+
+def _split(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs, with the places where it does, in order."""
+    order = np.argsort(part, kind="stable")
+    found, first = np.unique(part[order], return_index=True)
+    return zip(found.tolist(), np.split(order, first[1:]))
+
+
+def _small(values: np.ndarray) -> np.ndarray:
+    """Whole numbers of 0 or more in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _planes(values: np.ndarray) -> np.ndarray:
+    """Whole numbers below 2**32, all their low bytes first: mostly small ones compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()
+
+
+def _from_planes(data: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
-def _pairs(parts: int) -> Callable:
-    """Lists of the word pairs of each segment, by part of the second word."""
+class Shorthand:
+    """Short codes for the hashes of some frequent words; others are written out.
+
+    It only makes lists shorter: any choice of words gives the same results.
+    """
+
+    def __init__(self, words: list[str]):
+        frequent = word_hashes([[w.encode() for w in words]])
+        self.hashes = np.r_[START, frequent[frequent > END]]
+        self._order = np.argsort(self.hashes)
+        self._sorted = self.hashes[self._order]
+
+    def write(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self._sorted, hashes), len(self._sorted) - 1)
+        known = self._sorted[at] == hashes
+        return _planes(np.where(known, self._order[at] + 1, 0)), hashes[~known]
+
+    def read(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        codes = _from_planes(codes)
+        hashes = self.hashes[np.maximum(codes, 1) - 1]
+        hashes[codes == 0] = others
+        return hashes
+
+
+class Pairs:
+    """The distinct word pairs of one segment.
+
+    ``token`` numbers the words of texts of ``n`` tokens, one text after another;
+    0 is the start. ``word`` and ``context`` are those of each pair, ``times`` how
+    often it occurs in trained texts, ``of_token`` the pair of each token. The pair
+    (start, start) comes first, though no text has it. ``asks`` tells which words
+    begin pairs that trained texts here lack: only those can need a back-off weight.
+    """
+
+    def __init__(self, token: np.ndarray, n: np.ndarray, trained: np.ndarray, vocabulary: int):
+        context = np.r_[0, token[:-1]].astype(np.int64)
+        context[np.cumsum(n)[:-1]] = 0
+        keys, pair = np.unique(np.r_[0, token * np.int64(vocabulary) + context], return_inverse=True)
+        self.word, self.context, self.of_token = keys // vocabulary, keys % vocabulary, pair[1:]
+        self.times = np.bincount(self.of_token, np.repeat(trained, n), len(keys)).astype(np.int64)
+        self.asks = np.zeros(vocabulary, bool)
+        self.asks[self.context[self.times == 0]] = True
+
+
+def _pairs(shorthand: Shorthand, parts: int) -> Callable:
+    """The texts of each segment as word numbers, and its distinct pairs by part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(segments(batches, max_bytes=6 << 20)):
             words = [t.lower().split() for t in texts(batch)]
-            n = np.array([len(w) for w in words])
+            n = np.array([len(w) + 1 for w in words])
             trained = np.array(batch.column("trained").to_pylist(), bool)
-            doc = np.repeat(np.arange(len(n)), n + 1)
-            last = np.cumsum(n + 1) - 1
-            word = np.full(len(doc), END)
-            word[np.delete(np.arange(len(doc)), last)] = word_hashes(words)
-            context = np.r_[START, word[:-1]]
-            context[last[:-1] + 1] = START
-            order = np.argsort(word, kind="stable")
-            word, context = word[order], context[order]
-            who = (doc[order] * 2 + trained[doc[order]]).astype(np.uint16)
+            token = np.full(n.sum(), END)
+            token[np.delete(np.arange(len(token)), np.cumsum(n) - 1)] = np.maximum(word_hashes(words), END + np.uint64(1))
+            # Words are numbered by falling frequency, after the start and the end.
+            hashes, token, times = np.unique(np.r_[START, token], return_inverse=True, return_counts=True)
+            order = np.r_[0, 1, 2 + np.argsort(-times[2:], kind="stable")]
+            hashes, token = hashes[order], np.argsort(order)[token[1:]]
+            pairs, part = Pairs(token, n, trained, len(hashes)), _by_part(hashes, parts)
             ids = batch.column("doc_id")
             rows = [{"part": task + number, "kind": "documents", "segment": task + number, "data": pack(
-                ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), trained, n + 1)}]
-            cuts = _cuts(word, parts)
-            for p in np.flatnonzero(np.diff(cuts)):
-                at = slice(cuts[p], cuts[p + 1])
-                distinct, times = np.unique(word[at], return_counts=True)
-                rows.append({"part": int(p), "kind": "pairs", "segment": task + number,
-                             "data": pack(distinct, times.astype(np.uint32), context[at], who[at])})
+                ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), trained, n,
+                _planes(token), _planes(part))}]
+            followed = np.bincount(pairs.word, minlength=len(hashes))
+            for (p, mine), (_, at) in zip(_split(part), _split(part[pairs.word])):
+                rows.append({"part": p, "kind": "pairs", "segment": task + number, "data": pack(
+                    *shorthand.write(hashes[mine]), _small(followed[mine]), pairs.asks[mine],
+                    *shorthand.write(hashes[pairs.context[at]]), _small(pairs.times[at]))})
             yield pa.RecordBatch.from_pylist(rows, LIST)
     return run
 
 
 class Counted:
-    """The pairs of one part of the table with their training counts.
+    """The pairs of one part with their training counts.
 
-    Arrays are ordered by word, then context: ``pair`` and ``word`` number each
-    token's pair and word, ``n_pair`` and ``n_word`` are their counts.
+    ``word``, ``context`` and ``n_pair`` describe the distinct pairs, ``n_word`` the
+    distinct words. Per list received, ``asked`` has the words whose weight it needs
+    and ``replies`` gives the counts of its words and pairs in the order of the list.
     """
 
-    def __init__(self, lists: Sequence[bytes]):
-        parts = [unpack(x) for x in lists]
-        word = np.concatenate([np.repeat(p[0], p[1]) for p in parts])
-        context, self.who = (np.concatenate([p[i] for p in parts]) for i in (2, 3))
-        self.ends = np.cumsum([len(p[2]) for p in parts])
-        self.order = np.lexsort((context, word))
-        word, context = word[self.order], context[self.order]
-        trained = (self.who[self.order] & 1).astype(np.int64)
+    def __init__(self, shorthand: Shorthand, lists: Sequence[bytes]):
+        self.asked, self._followed, word, context, times = [], [], [], [], []
+        for codes, others, followed, asks, context_codes, other_contexts, n in map(unpack, lists):
+            words = shorthand.read(codes, others)
+            self.asked.append(words[asks])
+            self._followed.append(followed)
+            word.append(np.repeat(words, followed))
+            context.append(shorthand.read(context_codes, other_contexts))
+            times.append(n)
+        word, context, times = map(np.concatenate, (word, context, times))
+        order = np.lexsort((context, word))
+        word, context = word[order], context[order]
         new_word = np.r_[True, word[1:] != word[:-1]]
-        first = np.flatnonzero(new_word | np.r_[True, context[1:] != context[:-1]])
-        self.word = np.cumsum(new_word) - 1
-        self.pair = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(word)]))
-        self.n_pair = np.add.reduceat(trained, first)
-        self.n_word = np.add.reduceat(trained, np.flatnonzero(new_word))
-        self.context, self.pair_word = context[first], self.word[first]
-        self.is_end = word[np.flatnonzero(new_word)] == END
-
-
-def _histogram(rows: Iterator[Row]) -> Iterator[tuple[tuple[int, int], int]]:
+        new_pair = new_word | np.r_[True, context[1:] != context[:-1]]
+        first, times = np.flatnonzero(new_pair), times[order].astype(np.int64)
+        self.n_pair = np.add.reduceat(times, first)
+        self.n_word = np.add.reduceat(times, np.flatnonzero(new_word))
+        self.word, self.context = (np.cumsum(new_word) - 1)[first], context[first]
+        self._pair = np.empty(len(order), np.int64)
+        self._pair[order] = np.cumsum(new_pair) - 1
+
+    def replies(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        end = 0
+        for followed in self._followed:
+            ends = end + np.cumsum(followed, dtype=np.int64)
+            pair, end = self._pair[end:ends[-1]], int(ends[-1])
+            yield self.n_word[self.word[self._pair[ends - 1]]], self.n_pair[pair]
+
+
+def _histogram(shorthand: Shorthand) -> Callable:
     """How many words (1) and pairs (2) have each training count."""
-    lists: dict[int, list[bytes]] = {}
-    for r in rows:
-        if r.kind == "pairs":
-            lists.setdefault(r.part, []).append(bytes(r.data))
-    while lists:
-        counted = Counted(lists.popitem()[1])
-        for order, n in ((1, counted.n_word), (2, counted.n_pair)):
-            for count, times in zip(*np.unique(n[n > 0], return_counts=True)):
-                yield (order, int(count)), int(times)
+    def run(rows: Iterator[Row]) -> Iterator[tuple[tuple[int, int], int]]:
+        lists: dict[int, list[bytes]] = {}
+        for r in rows:
+            if r.kind == "pairs":
+                lists.setdefault(r.part, []).append(bytes(r.data))
+        while lists:
+            counted = Counted(shorthand, lists.popitem()[1])
+            for order, n in ((1, counted.n_word), (2, counted.n_pair)):
+                for count, times in zip(*np.unique(n[n > 0], return_counts=True)):
+                    yield (order, int(count)), int(times)
+    return run
 
 
 class Discount:
@@ -150,62 +233,40 @@ class Model:
         return np.where(n > 0, self.word(n) / max(self.tokens, 1), self.unseen)
 
 
-def _score_pairs(model: Model, parts: int) -> Callable:
-    """Sums per document, context figures and tokens that back off."""
+def _count_pairs(model: Model, shorthand: Shorthand, parts: int) -> Callable:
+    """Counts for each segment, and what each part knows about contexts."""
     def run(rows: Iterator[Row]) -> Iterator[tuple]:
         lists: dict[int, list[tuple[int, bytes]]] = {}
         for r in rows:
             if r.kind == "pairs":
                 lists.setdefault(r.part, []).append((r.segment, bytes(r.data)))
-            else:
-                yield r.segment, r.kind, r.segment, r.data
         while lists:  # one part in memory at a time
-            yield from score(*zip(*lists.popitem()[1]))
-
-    def score(owners: tuple[int, ...], lists: tuple[bytes, ...]) -> Iterator[tuple]:
-        c = Counted(lists)
-        p_word = model.word_probability(c.n_word)
-        seen = c.n_pair > 0
-        # A word's own count is the total of the pairs it begins: it is taken
-        # off here, and given back to tokens that turn out to back off.
-        as_context = np.where((c.n_word > 0) & ~c.is_end, np.log10(np.maximum(c.n_word, 1)), 0)
-        log_pair = np.log10(np.where(seen, model.pair(c.n_pair), p_word[c.pair_word])) - as_context[c.pair_word]
-
-        def as_sent(values: np.ndarray) -> np.ndarray:
-            out = np.empty(len(values), values.dtype)
-            out[c.order] = values
-            return out
-
-        logs, n = as_sent(log_pair[c.pair]), as_sent(c.n_word[c.word])
-        backs_off, context = as_sent(~seen[c.pair]), as_sent(c.context[c.pair])
-        waiting = []
-        for owner, first, last in zip(owners, np.r_[0, c.ends[:-1]], c.ends):
-            who = c.who[first:last] >> 1
-            size = int(who.max()) + 1
-            total = lambda x: np.bincount(who, x, size)
-            docs = np.flatnonzero(np.bincount(who, minlength=size))
-            yield owner, "sums", owner, pack(
-                docs.astype(np.uint16), total(np.log10(n[first:last] + 0.1))[docs], total(logs[first:last])[docs],
-                total(n[first:last] > 0)[docs].astype(np.uint32))
-            at = first + np.flatnonzero(backs_off[first:last])
-            waiting.append((context[at], c.who[at] >> 1, np.full(len(at), owner)))
-        order = np.argsort(c.context[seen], kind="stable")
-        contexts, first = np.unique(c.context[seen][order], return_index=True)
-        if len(contexts):
-            total = lambda x: np.add.reduceat(x[seen][order], first)
-            figures = total(c.n_pair), total(model.pair(c.n_pair)), total(p_word[c.pair_word])
-            cuts = _cuts(contexts, parts)
-            for p in np.flatnonzero(np.diff(cuts)):
-                at = slice(cuts[p], cuts[p + 1])
-                yield int(p), "contexts", 0, pack(contexts[at], *(x[at] for x in figures))
-        # One list for all segments: the number of lists must not grow with both.
-        context, who, owner = (np.concatenate(x) for x in zip(*waiting))
-        order = np.argsort(context, kind="stable")
-        cuts = _cuts(context[order], parts)
-        for p in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[p]:cuts[p + 1]]
-            segments_of, code = np.unique(owner[at], return_inverse=True)
-            yield int(p), "backing off", 0, pack(context[at], who[at], segments_of, code.astype(np.uint32))
+            part, received = lists.popitem()
+            yield from count(part, *zip(*received))
+
+    def count(part: int, owners: tuple[int, ...], lists: tuple[bytes, ...]) -> Iterator[tuple]:
+        c = Counted(shorthand, lists)
+        for owner, (n_word, n_pair) in zip(owners, c.replies()):
+            yield owner, "counts", owner, pack(np.array([part]), _small(n_word), _small(n_pair))
+        # The words of this part are also the contexts whose weights it will know.
+        yield part, "asked", 0, pack(np.array(owners), np.array([len(w) for w in c.asked]),
+                                     *shorthand.write(np.concatenate(c.asked)))
+        seen = np.flatnonzero(c.n_pair)
+        if not len(seen):
+            return
+        seen = seen[np.argsort(c.context[seen], kind="stable")]
+        contexts, first, followers = np.unique(c.context[seen], return_index=True, return_counts=True)
+        n_pair, n_word = c.n_pair[seen], c.n_word[c.word[seen]]
+        # Two counts say all about a context with one follower here; others send sums.
+        one, more = followers == 1, followers > 1
+        sums = [np.add.reduceat(x, first)[more] for x in (n_pair, model.pair(n_pair), model.word_probability(n_word))]
+        single = n_pair[first[one]], n_word[first[one]]
+        owner = _by_part(contexts, parts)
+        of_one, of_more = dict(_split(owner[one])), dict(_split(owner[more]))
+        for p in of_one | of_more:
+            a, b = (x.get(p, np.zeros(0, np.int64)) for x in (of_one, of_more))
+            yield p, "contexts", 0, pack(*shorthand.write(np.r_[contexts[one][a], contexts[more][b]]),
+                                         *(_small(x[a]) for x in single), *(x[b] for x in sums))
     return run
 
 
@@ -218,56 +279,72 @@ def backoff_weights(total: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> n
     return (1 - kept / total) / np.maximum(1 - lower, 1e-12)
 
 
-def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the back-off weights of one part's contexts to the tokens that wait.
+def _weigh(model: Model, shorthand: Shorthand) -> Callable:
+    """Back-off weights (log10) of the contexts that each segment asked for.
 
-    Lists of other kinds pass through.
+    A context never seen in training has 0. Lists of other kinds pass through.
     """
-    rows = []
-    for batch in batches:
-        open_ = pc.is_in(batch.column("kind"), pa.array(["contexts", "backing off"]))
-        rows += batch.filter(open_).to_pylist()
-        yield batch.filter(pc.invert(open_))
-    contexts = [unpack(r["data"]) for r in rows if r["kind"] == "contexts"]
-    if contexts:
-        key, total, kept, lower = (np.concatenate(x) for x in zip(*contexts))
-        distinct, group = np.unique(key, return_inverse=True)
-        total, kept, lower = (np.bincount(group, x) for x in (total, kept, lower))
-        # The total was taken off for every token; see _score_pairs.
-        gain = np.log10(backoff_weights(total, kept, lower)) + np.log10(total)
-    waiting = [unpack(r["data"]) for r in rows if r["kind"] == "backing off"]
-    if not contexts or not waiting:
-        return
-    context, who = (np.concatenate([w[i] for w in waiting]) for i in (0, 1))
-    owner = np.concatenate([w[2][w[3]] for w in waiting])
-    at = np.minimum(np.searchsorted(distinct, context), len(distinct) - 1)
-    added = np.where(distinct[at] == context, gain[at], 0)
-    order = np.argsort(owner, kind="stable")
-    owners, first = np.unique(owner[order], return_index=True)
-    for segment, mine in zip(owners.tolist(), np.split(order, first[1:])):
-        docs = np.unique(who[mine])
-        yield pa.RecordBatch.from_pylist([{"part": segment, "kind": "weights", "segment": segment, "data": pack(
-            docs, np.bincount(who[mine], added[mine])[docs])}], LIST)
-
-
-def _add_up(model: Model, texts_trained: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            mine = pc.is_in(batch.column("kind"), pa.array(["contexts", "asked"]))
+            rows += batch.filter(mine).to_pylist()
+            yield batch.filter(pc.invert(mine))
+        key, total, kept, lower = np.zeros(1, np.uint64), np.ones(1), np.zeros(1), np.zeros(1)
+        known = [unpack(r["data"]) for r in rows if r["kind"] == "contexts"]
+        if known:
+            contexts, figures = [], []
+            for codes, others, n_pair, n_word, *sums in known:
+                contexts.append(shorthand.read(codes, others))
+                single = n_pair, model.pair(n_pair), model.word_probability(n_word)
+                figures.append([np.r_[a, b] for a, b in zip(single, sums)])
+            key, group = np.unique(np.concatenate(contexts), return_inverse=True)
+            total, kept, lower = (np.bincount(group, np.concatenate(x)) for x in zip(*figures))
+        weight = np.log10(backoff_weights(total, kept, lower))
+        for r in rows:
+            if r["kind"] == "asked":
+                owners, sizes, *words = unpack(r["data"])
+                words = shorthand.read(*words)
+                at = np.minimum(np.searchsorted(key, words), len(key) - 1)
+                found = np.split(np.where(key[at] == words, weight[at], 0), np.cumsum(sizes)[:-1])
+                for owner, weights in zip(owners.tolist(), found):
+                    yield pa.RecordBatch.from_pylist([{"part": owner, "kind": "weights", "segment": owner, "data": pack(
+                        np.array([r["part"]]), weights)}], LIST)
+    return run
+
+
+def _score(model: Model) -> Callable:
     """Scores of the documents of one segment."""
     def run(table: pa.Table) -> pa.Table:
-        rows = {k: [] for k in ("documents", "sums", "weights")}
+        rows = {k: [] for k in ("documents", "counts", "weights")}
         for r in table.to_pylist():
             rows[r["kind"]].append(unpack(r["data"]))
-        ids, named, trained, n = rows["documents"][0]
-        base, score, known = np.zeros((3, len(ids)))
-        for docs, b, s, k in rows["sums"]:
-            base[docs] += b
-            score[docs] += s
-            known[docs] += k
-        for docs, added in rows["weights"]:
-            score[docs] += added
-        base -= n * np.log10(model.tokens + 0.1 * (model.vocabulary + 1))
+        ids, named, trained, n, token, part = rows["documents"][0]
+        token, part = _from_planes(token), _from_planes(part)
+        pairs = Pairs(token, n, trained, len(part))
+
+        def received(kind: str, field: int, of: np.ndarray, places: np.ndarray) -> np.ndarray:
+            """One figure from all parts, put back where ``places`` (of parts ``of``) were."""
+            values = np.concatenate([x[field] for x in sorted(rows[kind], key=lambda x: x[0][0])])
+            out = np.zeros(len(of), values.dtype)
+            out[places[np.argsort(of[places], kind="stable")]] = values
+            return out
+
+        pair_part = part[pairs.word]
+        n_word = received("counts", 1, part, np.arange(len(part)))
+        n_pair = received("counts", 2, pair_part, np.arange(len(pair_part)))
+        weight = received("weights", 1, part, np.flatnonzero(pairs.asks))
+        # A word begins as many pairs as it has occurrences, an end none, and
+        # the start as many as there are ends.
+        begun = n_word.astype(np.int64)
+        begun[:2] = begun[1], 0
+        log_pair = np.where(n_pair > 0, np.log10(model.pair(n_pair) / np.maximum(begun[pairs.context], 1)),
+                            np.log10(model.word_probability(n_word))[pairs.word] + weight[pairs.context])
+        total = lambda x: np.add.reduceat(x, np.cumsum(n) - n)
+        base = total(np.log10(n_word + 0.1)[token]) - n * np.log10(model.tokens + 0.1 * (model.vocabulary + 1))
         return pa.table({
-            "doc_id": pa.array(ids, mask=~named), "trained": trained, "n_tokens": n, "n_known": known.astype(np.int64),
-            "base_score": base, "score": score - np.log10(max(texts_trained, 1))})
+            "doc_id": pa.array(ids, mask=~named), "trained": trained, "n_tokens": n,
+            "n_known": total((n_word > 0).astype(np.int64)[token]), "base_score": base, "score": total(log_pair[pairs.of_token])})
     return run
 
 
@@ -283,19 +360,24 @@ def score_texts(docs: DataFrame, parts: int | None = None) -> DataFrame:
     count) and ``score`` (this model). Without any trained text every token is
     of the unseen class. Repeated rows count as texts of their own.
 
-    ``parts`` is the number of parts of the table, by default two for each
+    ``parts`` is the number of parts of the words, by default one for each
     shuffle partition; a part must fit a task's memory.
     """
     spark = docs.sparkSession
-    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("trained", F.lit(False)).alias("trained"))
-    # Two jobs read this exchange. As one RDD its shuffled lists are kept for
-    # the second; two queries would make them twice.
-    pairs = rows.mapInArrow(_pairs(parts), LIST_SCHEMA).repartition("part").rdd
-    histogram = pairs.mapPartitions(_histogram).reduceByKey(int.__add__, 8).collectAsMap()
-    model, n_trained = Model(histogram), rows.where("trained").count()
-    lists = spark.createDataFrame(pairs.mapPartitions(_score_pairs(model, parts)), LIST_SCHEMA)
-    return (lists.repartition("part").mapInArrow(_weigh, LIST_SCHEMA).groupBy("segment").applyInArrow(_add_up(model, n_trained), SCORE_SCHEMA)
+    frequent = (rows.limit(SHORTHAND_TEXTS).select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+                .where("length(word) BETWEEN 1 AND 40").groupBy("word").count()
+                .orderBy(F.desc("count"), "word").limit(SHORTHAND_WORDS))
+    shorthand = Shorthand([r.word for r in frequent.collect()])
+    # Three jobs read this exchange. As one RDD its shuffled lists are kept;
+    # queries would make them each time.
+    lists = rows.mapInArrow(_pairs(shorthand, parts), LIST_SCHEMA).repartition("part").rdd
+    model = Model(lists.mapPartitions(_histogram(shorthand)).reduceByKey(int.__add__, 8).collectAsMap())
+    counts = spark.createDataFrame(lists.mapPartitions(_count_pairs(model, shorthand, parts)), LIST_SCHEMA)
+    documents = spark.createDataFrame(lists.filter(lambda r: r.kind == "documents"), LIST_SCHEMA)
+    return (counts.repartition("part").mapInArrow(_weigh(model, shorthand), LIST_SCHEMA).unionByName(documents)
+            .groupBy("segment").applyInArrow(_score(model), SCORE_SCHEMA)
             .withColumn("train_tokens", F.lit(model.tokens).cast("long")))
 
 
