@@ -20,6 +20,7 @@ its distinct words and pairs, in the order in which it sent them.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -35,9 +36,9 @@ from adpulse.llm.tables import read_corpus
 
 # Values that stand for the start and the end of a text among word hashes.
 START, END = np.uint64(1), np.uint64(2)
-# Lists name up to so many words by short codes, chosen from so many texts. This
-# changes their size alone; counts always cover all texts.
-SHORTHAND_WORDS, SHORTHAND_TEXTS = 65_000, 10_000
+# Lists name up to so many words by short codes, the most frequent of so many
+# running words. This changes their size alone; counts always cover all texts.
+SHORTHAND_WORDS, SHORTHAND_SAMPLE = 65_000, 300_000
 LIST_SCHEMA = "part bigint, kind string, segment bigint, data binary"
 LIST = pa.schema([("part", pa.int64()), ("kind", pa.string()), ("segment", pa.int64()), ("data", pa.binary())])
 SCORE_SCHEMA = ("doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, "
@@ -360,16 +361,15 @@ def score_texts(docs: DataFrame, parts: int | None = None) -> DataFrame:
     count) and ``score`` (this model). Without any trained text every token is
     of the unseen class. Repeated rows count as texts of their own.
 
-    ``parts`` is the number of parts of the words, by default one for each
+    ``parts`` is the number of parts of the words, by default two for each
     shuffle partition; a part must fit a task's memory.
     """
     spark = docs.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("trained", F.lit(False)).alias("trained"))
-    frequent = (rows.limit(SHORTHAND_TEXTS).select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-                .where("length(word) BETWEEN 1 AND 40").groupBy("word").count()
-                .orderBy(F.desc("count"), "word").limit(SHORTHAND_WORDS))
-    shorthand = Shorthand([r.word for r in frequent.collect()])
+    some = (rows.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+            .where("length(word) BETWEEN 1 AND 40").take(SHORTHAND_SAMPLE))
+    shorthand = Shorthand([w for w, _ in Counter(r.word for r in some).most_common(SHORTHAND_WORDS)])
     # Three jobs read this exchange. As one RDD its shuffled lists are kept;
     # queries would make them each time.
     lists = rows.mapInArrow(_pairs(shorthand, parts), LIST_SCHEMA).repartition("part").rdd

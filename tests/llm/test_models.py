@@ -13,13 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from adpulse.llm import language_model
 from adpulse.llm.language_model import Discount, score_texts
 from adpulse.llm.neighbours import build_forest, nearest
 from adpulse.llm.toxicity import fit, score_documents
 from adpulse.llm.warc import archive_pages, capture_order, merge_runs
 
 
-def test_probabilities_add_up_and_match_brute_force(spark):
+@pytest.mark.parametrize("shorthand", [0, 2, 65_000])
+def test_probabilities_add_up_and_match_brute_force(spark, monkeypatch, shorthand):
+    monkeypatch.setattr(language_model, "SHORTHAND_WORDS", shorthand)
     rng = random.Random(4)
     words = ["a", "b", "c", "D", "é", "f"]
     train = [" ".join(rng.choices(words, [9, 5, 3, 2, 1, 1], k=rng.randrange(9))) for _ in range(60)] + [None, ""]
