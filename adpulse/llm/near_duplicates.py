@@ -229,27 +229,19 @@ def _alike_pairs(alike: DataFrame, percent: int) -> DataFrame:
             .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by similar shingle sets.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Two documents
-    are linked if the sets of their ``size``-word shingles have ``100 *
-    intersection >= percent * union``. Returns per row ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest id reachable over links) and ``kept`` (it is
-    that document).
-
-    Texts that are NULL or without words are linked with nothing. Rows that
-    repeat an id are judged by their own text. Rows without an id link others,
-    but give no component its id; a group of such rows only has none.
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per row ``doc_id``, ``text_hash``, ``n_shingles`` and ``first``: id and text
+    hash of the first row of its group, rows without an id last. A text without
+    words has no group and no ``first``.
     """
     named = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sketches = saved(named.mapInArrow(_sketches(size), SKETCH_SCHEMA), "near-sketches")
     # Documents with equal sets are one; a set that a third of all have is one
     # row per task before the shuffle.
     one = saved(sketches.where("n_shingles > 0").groupBy("item")
-                .agg(F.min("doc_id").alias("first_id"),
-                     F.min(F.struct("doc_id", "text_hash", "n_shingles", "registers")).alias("first"))
-                .select("item", "first_id", "first.*"), "near-distinct")
+                .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash",
+                                    "n_shingles", "registers")).alias("first"))
+                .select("item", "first.*"), "near-distinct")
     band = F.expr(f"transform(sequence(0, {BANDS - 1}), "
                   f"i -> xxhash64(i, substring(registers, i * {ROWS} + 1, {ROWS})))")
     banded = one.select("item", F.explode(band).alias("bucket"))
@@ -282,14 +274,52 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     more = _compared(plausible.withColumn("hub", F.lit(False)), candidates, size, "near-more").where(similar).select("a", "b")
     labels = link_components(found.unionByName(more))
 
-    placed = one.join(labels, "item", "left").select("item", "first_id", F.coalesce("label", "item").alias("label"))
-    smallest = placed.groupBy("label").agg(F.min("first_id").alias("group_id"))
-    component = placed.join(smallest, "label").select("item", "group_id")
-    own = F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id"))
-    return (sketches.join(component, "item", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    placed = one.join(labels, "item", "left").select(
+        "item", F.struct("unnamed", "doc_id", "text_hash").alias("row"), F.coalesce("label", "item").alias("label"))
+    smallest = placed.groupBy("label").agg(F.min("row").alias("first"))
+    component = placed.join(smallest, "label").select("item", "first")
+    return (sketches.join(component, "item", "left")
+            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).alias("first")))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by similar shingle sets.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Two documents
+    are linked if the sets of their ``size``-word shingles have ``100 *
+    intersection >= percent * union``. Returns per row ``doc_id``, ``n_shingles``,
+    ``component_id`` (the smallest id reachable over links) and ``kept`` (it is
+    that document).
+
+    Texts that are NULL or without words are linked with nothing. Rows that
+    repeat an id are judged by their own text. Rows without an id link others,
+    but give no component its id; a group of such rows only has none.
+    """
+    own = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    return (_grouped(docs, size, percent).select("doc_id", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with exactly one of each group of ``near_duplicates``.
+
+    It is one with the smallest id; rows without an id stay only where no row of
+    their group has one. Rows are told apart by id and text, so others of the
+    same id are not touched, and of rows that repeat both one stays. Texts that
+    are NULL or without words all stay.
+    """
+    # Equal ids and texts have equal groups: one row each, with its number of copies.
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    judged = saved(_grouped(docs, size, percent).where("n_shingles > 0")
+                   .select("doc_id", "text_hash", stays.alias("stays"))
+                   .groupBy("doc_id", "text_hash", "stays").agg(F.count(F.lit(1)).alias("n"))
+                   .where("NOT stays OR n > 1"), "near-dropped")
+    repeated = saved(judged.where("stays"), "near-repeated")
+    same = lambda rows: docs["doc_id"].eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_hash"])
+    return docs.join(judged, same(judged), "left_anti").unionByName(
+        docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates(read_corpus(spark, base, "documents"), size=3, percent=85)

@@ -8,20 +8,16 @@ written to the shared folder before the next stage reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import contamination
 from adpulse.llm.mixing import mixed_documents
-from adpulse.llm.near_duplicates import near_duplicates
+from adpulse.llm.near_duplicates import drop_near_duplicates
 from adpulse.llm.sharding import shard_documents
 from adpulse.llm.tables import read_corpus, saved
 from adpulse.llm.toxicity import drop_toxic, fit
 
 
-def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rows of the given ids, which are few."""
-    return docs.join(saved(ids.select("doc_id").distinct(), name), "doc_id", "left_anti").select(*docs.columns)
-
-
 def remove_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that resemble those labelled as toxic."""
     return drop_toxic(docs, fit(docs, read_corpus(spark, base, "labels")))
@@ -29,13 +25,19 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"), "duplicate-ids")
+    return drop_near_duplicates(docs)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that repeat ten words of a benchmark item."""
-    found = contamination(docs, read_corpus(spark, base, "benchmark"))
-    return _without(docs, found.where("contaminated"), "benchmark-ids")
+    """Drop documents that repeat ten words of a benchmark item.
+
+    Only the text decides, so its hash stands for the id: ids may repeat or be
+    missing.
+    """
+    text_hash = F.xxhash64("text")
+    found = contamination(docs.select(text_hash.alias("doc_id"), "text"), read_corpus(spark, base, "benchmark"))
+    hashes = saved(found.where("contaminated").select(F.col("doc_id").alias("text_hash")).distinct(), "benchmark-texts")
+    return docs.join(hashes, text_hash == hashes["text_hash"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -137,6 +137,26 @@ def test_loser_tree_merges(k):
     assert list(merge_runs(runs)) == list(heapq.merge(*runs, key=capture_order))
 
 
+def test_pipeline_removes_rows_and_not_ids(spark, tmp_path):
+    """Ids that repeat or are missing neither save a row nor take others with it."""
+    rng = random.Random(8)
+    a, b, c, d, e, f = (" ".join(f"{x}{rng.randrange(10 ** 6)}" for _ in range(60)) for x in "abcdef")
+    spark.createDataFrame([(1, e)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, a), (1, a), (2, a), (None, a),  # copies, also of the row that stays
+            (2, b), (None, c), (None, c), (None, c + " more"), (3, d), (3, d + " more"),
+            (4, e), (4, f), (None, e), (None, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+    got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr)
+    assert kept.columns == docs.columns
+    assert [x for x in got if x[0] == 1 or x[1] == a] == [(1, a)]
+    assert len([x for x in got if x[1] in (c, c + " more")]) == len([x for x in got if x[0] == 3]) == 1
+    assert {(2, b), (4, e), (4, f), (None, None), (5, "")} < set(got) and len(got) == 8
+    clean = corpus_pipeline.remove_benchmark(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=repr) == sorted((x for x in rows if x[1] != e), key=repr)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_keeps_document_columns(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
