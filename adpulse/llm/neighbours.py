@@ -58,9 +58,14 @@ def _build(trees: int, block_rows: int, copies: int, seed: int):
         ids, x = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         order = np.argsort(ids, kind="stable")
         ids, x = ids[order], x[order]
-        # Of equal vectors only the smallest ids can be among the nearest.
         _, same = np.unique(x.view(np.dtype((np.void, x.shape[1] * 8))).ravel(), return_inverse=True)
         by_copy = np.argsort(same, kind="stable")
+        # Rows that repeat id and vector are one.
+        first = np.r_[True, (np.diff(same[by_copy]) != 0) | (np.diff(ids[by_copy]) != 0)]
+        once = np.sort(by_copy[first])
+        ids, x, same = ids[once], x[once], same[once]
+        # Of equal vectors only the smallest ids can be among the nearest.
+        by_copy = np.argsort(same, kind="stable")
         runs = np.flatnonzero(np.r_[True, np.diff(same[by_copy]) > 0])
         nth = np.arange(len(ids)) - np.repeat(runs, np.diff(np.r_[runs, len(ids)]))
         keep = np.sort(by_copy[nth < copies])
@@ -93,9 +98,9 @@ def build_forest(vectors: DataFrame, k: int = 20, trees: int = 16, block_rows: i
     """Forest over all usable rows of ``vectors`` (``vec_id``, ``embedding``).
 
     One row per block of about ``block_rows`` vectors: ids, vectors, and per
-    tree the sorted hash strings with the vectors they belong to. Of equal
-    vectors in a block the ``k + 1`` smallest ids are kept; no search for up to
-    ``k`` neighbours can return another.
+    tree the sorted hash strings with the vectors they belong to. Rows that
+    repeat id and vector count once. Of equal vectors in a block the ``k + 1``
+    smallest ids are kept; no search for up to ``k`` neighbours can return another.
     """
     return saved(vectors.select(F.col("vec_id").cast("long"), "embedding")
                  .mapInArrow(_build(trees, block_rows, k + 1, seed), INDEX_SCHEMA), "forest")
@@ -142,8 +147,12 @@ def _search(queries, k: int, trees: int, least: int, share: float, seed: int):
                         near[places[t, low[i, t]:high[i, t]]] = True
                     at = np.flatnonzero(near)
                     at = at[ids[at] != q_ids[i]]
-                    score = x[at] @ q[i]
-                    best = np.lexsort((ids[at], -score))[:k]
+                    # Equal vectors score the same in every block, which a
+                    # matrix product does not promise.
+                    score = np.einsum("ij,j->i", x[at], q[i])
+                    best = np.lexsort((ids[at], -score))
+                    again = (np.diff(ids[at[best]]) == 0) & (np.diff(score[best]) == 0)
+                    best = best[np.r_[True, ~again][:len(best)]][:k]
                     found.append((np.full(len(best), q_ids[i]), ids[at[best]], score[best]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])

@@ -112,6 +112,21 @@ def test_neighbours_find_the_nearest(spark):
     assert nearest(build_forest(v.limit(0)), v).collect() == []
 
 
+@pytest.mark.parametrize("times", [2, 25])
+def test_repeated_vectors_hide_no_neighbours(spark, times):
+    x = np.random.default_rng(8).standard_normal((120, 13))
+    x[40:70] = x[40]
+    v = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)] * times, "vec_id long, embedding array<double>")
+    for blocks in (1, 3):
+        got = {}
+        for r in nearest(build_forest(v.repartition(blocks)), v.where("vec_id % 20 = 0")).collect():
+            got.setdefault(r.query_id, {})[r.rank] = r.vec_id
+        for q in range(0, 120, 20):
+            score = (x @ x[q]).round(9)
+            score[q] = -np.inf
+            assert [got[q][i] for i in range(1, 21)] == np.lexsort((np.arange(120), -score))[:20].tolist()
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://www.b.org/x?q=1", "<p>é</p>"), (2, "https://a.org", "<p>é</p>"), (3, None, None), (4, "http://[bad", ""),
              (5, "http://a.org/\r\nX: y", "end\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"), (6, "http://b.org/", "long" * 50_000), (2, "https://a.org", "<p>é</p>")]
