@@ -64,20 +64,22 @@ def format_chats(turns: DataFrame) -> DataFrame:
     Turns follow their number (missing numbers first); several turns of one
     number stay, in a fixed order. A missing role is written as "unknown", a
     missing text as empty. Marks of the format inside a text are set apart with
-    spaces, so that they end no turn. Rows without ``conv_id`` form one
-    conversation. An empty table gives an empty result.
+    spaces, so that they end no turn. Rows without ``conv_id`` have nothing that
+    joins them: each gives a text of its own, with one turn and one copy. An
+    empty table gives an empty result.
     """
-    kept = maximal_conversations(turns).withColumnRenamed("conv_id", "kept_id")
+    named = turns.where("conv_id IS NOT NULL")
+    kept = maximal_conversations(named)
     safe = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
     content = [F.col("role").isNull(), F.col("role"), F.col("text").isNull(), F.col("text")]
-    rendered = (turns.select("conv_id", F.struct(
-        "turn", F.xxhash64(*content).alias("c1"),
-        F.concat(F.lit(TURN_START), F.coalesce("role", F.lit("unknown")), F.lit("\n"), safe,
-                 F.lit(f"{TURN_END}\n")).alias("said")).alias("t"))
-        .join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")))
-        .groupBy("conv_id", "n_turns", "n_copies").agg(F.collect_set("t").alias("said")))
+    said = F.concat(F.lit(TURN_START), F.coalesce("role", F.lit("unknown")), F.lit("\n"), safe, F.lit(f"{TURN_END}\n"))
+    rendered = (named.select("conv_id", F.struct("turn", F.xxhash64(*content).alias("c1"), said.alias("said")).alias("t"))
+                .join(kept, "conv_id")
+                .groupBy("conv_id", "n_turns", "n_copies").agg(F.collect_set("t").alias("said")))
+    single = turns.where("conv_id IS NULL").select(
+        "conv_id", F.lit(1).alias("n_turns"), F.lit(1).cast("long").alias("n_copies"), said.alias("text"))
     return rendered.select("conv_id", "n_turns", "n_copies", F.array_join(
-        F.transform(F.array_sort("said"), lambda t: t["said"]), "").alias("text"))
+        F.transform(F.array_sort("said"), lambda t: t["said"]), "").alias("text")).unionByName(single)
 
 
 def chat_training_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -104,3 +104,11 @@ def test_chats_keep_maximal_conversations(spark):
                             "<|im_start|>user\nbye<|im_end|>\n")
     assert got[5][2].count("<|im_end|>") == 2 and got[6][2] == "<|im_start|>user\n<|im_end|>\n"
     assert format_chats(docs.limit(0)).collect() == []
+
+
+def test_turns_without_conversation_stay_apart(spark):
+    # Made-up chat turns.
+    rows = [(None, i % 3, "user", f"lost {i}") for i in range(50)] + [(None, 0, None, None), (1, 0, "user", "lost 0")]
+    got = format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, r.n_turns, r.n_copies, r.text) for r in got) == sorted(
+        (c or 0, 1, 1, f"<|im_start|>{role or 'unknown'}\n{t or ''}<|im_end|>\n") for c, _, role, t in rows)
