@@ -60,9 +60,10 @@ def lookup_scores(anchors: np.ndarray, planes: np.ndarray) -> np.ndarray:
 
 def best(score: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the ``k`` highest allowed scores of every row, ties to the first."""
-    if score.shape[1] > k:
-        s = np.where(allowed, score, np.iinfo(np.int64).min)
-        allowed = allowed & (s >= np.partition(s, -k, axis=1)[:, [-k]])
+    many = np.flatnonzero(np.count_nonzero(allowed, axis=1) > 4 * k)
+    if len(many):
+        s = np.where(allowed[many], score[many], np.iinfo(np.int64).min)
+        allowed[many] &= s >= np.partition(s, -k, axis=1)[:, [-k]]
     row, col = np.nonzero(allowed)
     order = np.lexsort((col, -score[row, col], row))
     row, col = row[order], col[order]

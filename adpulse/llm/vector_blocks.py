@@ -68,9 +68,10 @@ def build_blocks(vectors: DataFrame, scale: int, block_rows: int = 1024, labelle
     an id, the one with the smallest vector stands for all.
     """
     label = F.col("label") if labelled else F.lit(0)
-    infinite = F.lit(float("inf"))
+    infinite, x = F.lit(float("inf")), F.col("embedding").cast("array<double>")
+    # NaN counts as the largest number. Beside a NULL, array_contains gives NULL or true, and the row goes.
     usable = (vectors.select(F.col("vec_id").cast("long"), "embedding", label.cast("long").alias("label")).dropna()
-              .where((F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < infinite))))
+              .where((F.array_min(x) > -infinite) & (F.array_max(x) < infinite) & ~F.array_contains(x, infinite)))
     once = usable.groupBy("vec_id").agg(F.min(F.struct("embedding", "label")).alias("row"))
     packed = once.select("vec_id", "row.embedding", "row.label").mapInArrow(_pack(scale, block_rows, encode), BLOCK_DDL)
     return saved(packed.select(F.monotonically_increasing_id().alias("block"), "*"), "vector-blocks")
