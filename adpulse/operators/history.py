@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -82,13 +83,24 @@ def read_history(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.parquet(path).select(*columns)
 
 
-def _loads(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """Recorded loads that ``table`` has not taken in yet; None without any."""
+def replace_dates(df: DataFrame, path: str, dates: list, present: list) -> None:
+    """Replace the partitions of ``dates`` by the rows of ``df``.
+
+    Dates that are not ``present`` in ``df`` any more are left without rows, which
+    a partition overwrite alone doesn't do.
+    """
+    write_partitioned(df, path, dynamic=True)
+    for gone in set(dates) - set(present):
+        df.drop("date").limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/date={gone}")
+
+
+def _waiting(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Recorded landings that ``table`` has not taken in yet; None without any."""
     if not table_exists(spark, f"{root}/loads"):
         return None
     loads = spark.read.parquet(f"{root}/loads")
     if table_exists(spark, f"{root}/taken/{table}"):
-        loads = loads.join(spark.read.parquet(f"{root}/taken/{table}"), "load", "left_anti")
+        loads = loads.join(spark.read.parquet(f"{root}/taken/{table}"), "landing", "left_anti")
     return loads
 
 
@@ -101,47 +113,95 @@ def catch_up(spark: SparkSession, root: str, table: str,
     taken after it returns, so a run that stops before is made up for by the
     next one. Returns the dates, which are bounded by the calendar.
     """
-    waiting = _loads(spark, root, table)
-    names = [] if waiting is None else sorted(r[0] for r in waiting.select("load").distinct().collect())
+    waiting = _waiting(spark, root, table)
+    names = [] if waiting is None else sorted(r[0] for r in waiting.select("landing").distinct().collect())
     if not names:
         return []
-    dates = sorted(r[0] for r in waiting.select(F.explode("dates")).distinct().collect())
+    dates = sorted(r[0] for r in waiting.select(F.explode("touched")).distinct().collect())
     refresh(dates, hashlib.sha256(",".join(names).encode()).hexdigest()[:12])
-    spark.createDataFrame([(n,) for n in names], "load string").coalesce(1) \
+    spark.createDataFrame([(n,) for n in names], "landing string").coalesce(1) \
         .write.mode("append").parquet(f"{root}/taken/{table}")
     return dates
 
 
-def apply_exports(spark: SparkSession, landed: DataFrame, root: str, columns: list[str],
-                  new: DataFrame | None = None, load: str | None = None) -> dict:
-    """Bring ``<root>/history`` up to date with the exports landed so far.
+def content_hash(columns: list[str]) -> Column:
+    """Aggregate that is equal for equal rows in any order; repeats count."""
+    missing = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") * (1 << i) for i, c in enumerate(columns)])
+    return F.sum(F.xxhash64(*columns, missing).cast("decimal(20,0)"))
+
 
-    ``new`` are the rows that arrived since the last call and ``load`` names them,
-    so that the same rows given again replace their record. Without ``new``, the
-    exports of ``landed`` count as new that are not recorded with as many rows;
-    an export may thus arrive in several parts.
+def current_landings(log: DataFrame) -> DataFrame:
+    """Landings that count: the last whole one of each export, and parts that came after it."""
+    whole = F.max(F.when(~F.col("part"), F.col("seq"))).over(Window.partitionBy("export_id", "account_id"))
+    return log.withColumn("_whole", whole).where(F.col("_whole").isNull() | (F.col("seq") >= F.col("_whole"))).drop("_whole")
 
-    The load is recorded first. Then every date that a recorded load touches is
-    rebuilt from all of ``landed`` (its date filter reaches the scan) and its
-    partition replaced. Nothing is merged with rows kept before, so a stop at any
-    point and a repeated run leave the same table. Returns counts for the run.
+
+def _record(spark: SparkSession, arrived: DataFrame, root: str, columns: list[str], load: str, part: bool) -> None:
+    """Keep the new rows of ``arrived`` in ``<root>/deliveries``, then name them in ``<root>/loads``.
+
+    Rows count once their landing is named there, so a stop before leaves nothing behind that is read.
+    """
+    log, landing, key = f"{root}/loads", uuid.uuid4().hex[:16], ["export_id", "account_id"]
+    stats = arrived.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("date").isNull()).alias("null_date_rows"),
+        F.collect_set("date").alias("dates"), content_hash(columns).alias("content"))
+    known, seq = None, 0
+    if table_exists(spark, log):
+        known = current_landings(spark.read.parquet(log))
+        seq = known.select(F.coalesce(F.max("seq"), F.lit(0))).first()[0] + 1
+        same = known.where((F.col("load") == load) if part else ~F.col("part"))
+        stats = stats.join(same.select(*key, "rows_read", "content"), [*key, "rows_read", "content"], "left_anti")
+        before = known.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list("dates"))).alias("before"))
+        stats = stats.join(before, key, "left").withColumn(
+            "touched", F.array_union("dates", F.coalesce("before", F.array().cast("array<date>")))).drop("before")
+    else:
+        stats = stats.withColumn("touched", F.col("dates"))
+    arrival = f"{root}/arrivals/{landing}"
+    stats.withColumns({"landing": F.lit(landing), "seq": F.lit(seq), "part": F.lit(part), "load": F.lit(load)}) \
+        .write.parquet(arrival)
+    fresh = spark.read.parquet(arrival)
+    if fresh.isEmpty():
+        return
+    rows = arrived.select(*columns).where(F.col("date").isNotNull())
+    if known is not None:
+        rows = rows.join(fresh.select(*key), key, "left_semi").select(*columns)
+    write_partitioned(rows.withColumn("landing", F.lit(landing)), f"{root}/deliveries", "append")
+    (fresh.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load").parquet(log))
+
+
+def apply_exports(spark: SparkSession, arrived: DataFrame, root: str, columns: list[str],
+                  load: str | None = None, part: bool = False) -> dict:
+    """Take exports into ``<root>/history``.
+
+    ``arrived`` holds whole exports. One that was taken in before is recognised by
+    its rows, in any order: if they are the same it is passed over, else it
+    replaces its earlier landing on every date that either has. With ``part``,
+    ``arrived`` adds rows to exports that may have begun to land before, and
+    ``load`` names it, so that the same part given again counts once.
+
+    Every landing's rows stay in ``<root>/deliveries``, partitioned by date, and
+    history is rebuilt from there for the touched dates only. So the cost of a
+    load follows the rows that arrive and the dates they touch, not all that has
+    landed. A stop at any point and a repeated run leave the same tables.
+    Returns counts for the run.
     """
-    stats = ((landed if new is None else new).groupBy("export_id", "account_id")
-             .agg(F.count(F.lit(1)).alias("rows_read"),
-                  F.count_if(F.col("date").isNull()).alias("null_date_rows"),
-                  F.collect_set("date").alias("dates")))
-    log = f"{root}/loads"
-    if new is None and table_exists(spark, log):
-        known = spark.read.parquet(log).select("export_id", "account_id", "rows_read")
-        stats = stats.join(known, ["export_id", "account_id", "rows_read"], "left_anti")
     load = load or f"load-{uuid.uuid4().hex[:12]}"
-    (stats.withColumn("load", F.lit(load)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(log))
+    _record(spark, arrived, root, columns, load, part)
+    path, log = f"{root}/history", f"{root}/loads"
 
     def rebuild(dates: list, _: str) -> None:
-        path = f"{root}/history"
-        write_partitioned(latest_delivery(landed.select(*columns).where(F.col("date").isin(dates))),
-                          path, dynamic=table_exists(spark, path))
+        landings = current_landings(spark.read.parquet(log))
+        present = [r[0] for r in landings.select(F.explode("dates").alias("d")).where(F.col("d").isin(dates)).distinct().collect()]
+        if not table_exists(spark, f"{root}/deliveries"):
+            return
+        rows = spark.read.parquet(f"{root}/deliveries").where(F.col("date").isin(dates))
+        kept = latest_delivery(rows.join(landings.select("export_id", "account_id", "landing"),
+                                         ["export_id", "account_id", "landing"], "left_semi").select(*columns))
+        if table_exists(spark, path):
+            replace_dates(kept, path, dates, present)
+        else:
+            write_partitioned(kept, path)
 
     touched = catch_up(spark, root, "history", rebuild)
     counts = {"exports": 0, "rows_read": 0, "null_date_rows": 0}

@@ -18,8 +18,8 @@ from adpulse.functions.labels import TOTAL, label
 from adpulse.functions.numbers import cost_per_click, pct_change
 from adpulse.functions.text import decimal_text, integer_text, value_text
 from adpulse.operators.dense import distinct_values, present_dates, spine, with_previous
-from adpulse.operators.history import (latest_delivery, read_history, table_exists,
-                                      write_partitioned)
+from adpulse.operators.history import (latest_delivery, read_history, replace_dates,
+                                      table_exists, write_partitioned)
 from adpulse.plans.history import history
 from adpulse.session import ensure_checkpoint_dir, new_workspace
 from adpulse.sources.tables import FB, GG, Platform, read_exports
@@ -150,8 +150,9 @@ def refresh_finest(spark: SparkSession, root: str, platform: Platform,
     if not table_exists(spark, path):
         write_partitioned(finest(hist, platform), path)
     elif touched_dates:
-        part = finest(hist.where(F.col("date").isin(touched_dates)), platform)
-        write_partitioned(part, path, dynamic=True)
+        hist = hist.where(F.col("date").isin(touched_dates))
+        present = [r[0] for r in hist.select("date").distinct().collect()]
+        replace_dates(finest(hist, platform), path, touched_dates, present)
     cols = ["date", *platform.keys, "cost", "den"]
     return spark.read.parquet(path).select(*cols)
 
@@ -173,14 +174,15 @@ def refresh_published(agg: DataFrame, platform: Platform, path: str,
     load that touched some dates, those dates and the present date right
     after each are replaced by dynamic partition overwrite. The whole table
     is written on the first run or when the set of categories (or channels)
-    changed. Returns the dates rewritten.
+    changed, or a touched date is gone. Returns the dates rewritten.
     """
     spark = agg.sparkSession
     full = published_from(agg, platform)
     # Present dates are bounded by the calendar span; each touched date also
     # changes the previous-date values of the next present date.
     dates = agg.select("date").distinct().withColumn("prev", F.lag("date").over(Window.orderBy("date")))
-    if table_exists(spark, path):
+    present = {r[0] for r in dates.select("date").collect()}
+    if table_exists(spark, path) and present.issuperset(touched_dates):
         old_keys = spark.read.parquet(path).select(*platform.keys).distinct()
         new_keys = full.select(*platform.keys).distinct()
         if new_keys.exceptAll(old_keys).isEmpty() and old_keys.exceptAll(new_keys).isEmpty():
@@ -190,7 +192,7 @@ def refresh_published(agg: DataFrame, platform: Platform, path: str,
                 write_partitioned(full.where(F.col("date").isin(affected)), path, dynamic=True)
             return affected
     write_published(full, path)
-    return [r[0] for r in dates.select("date").collect()]
+    return sorted(present)
 
 
 def _published(spark: SparkSession, base: str, platform: Platform) -> DataFrame:

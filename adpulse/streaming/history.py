@@ -1,10 +1,10 @@
 """Exports applied to history as they land, with Structured Streaming.
 
 A file-stream source picks up the landed export files in arrival order, and
-every micro-batch rebuilds the dates it touches from all that has landed, as the
-daily job does (``apply_exports``). The result therefore depends neither on batch
-boundaries nor on an export landing after a later one of the same account, and
-a batch that is replayed after a restart changes nothing.
+every micro-batch adds its rows to the deliveries kept by date and rebuilds the
+dates it touches from there (``apply_exports``). The result therefore depends
+neither on batch boundaries nor on an export landing after a later one of the same
+account, and a batch that is replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def start_history_stream(spark: SparkSession, landing: str, platform: Platform,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        apply_exports(session, session.read.parquet(landing), root, cols, batch, f"batch-{batch_id}")
+        apply_exports(session, batch, root, cols, f"batch-{batch_id}", part=True)
         if on_batch is not None:
             on_batch(session)
 
