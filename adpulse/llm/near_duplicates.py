@@ -23,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.segments import segments, texts, word_hashes
+from adpulse.llm.segments import pack, segments, texts, unpack, word_hashes
 from adpulse.llm.tables import read_corpus, saved
 from adpulse.operators.components import link_components
 
@@ -46,6 +47,9 @@ COMPARED_SCHEMA = "a bigint, b bigint, hub boolean, n_a bigint, n_b bigint, comm
 # Groups with more pairs than this for each of their documents get a centre of
 # their own before pairs are compared.
 PAIRS_EACH = 20
+# Slots of the bitmaps that tell whether a difference occurs twice (2 MB a bitmap).
+SLOT_BITS, SLICES = 24, 64
+SEEN = pa.schema([("slice", pa.int32()), ("seen", pa.binary())])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -184,6 +188,56 @@ def _within_reach(shared: str, percent: int) -> str:
     return f"(x.n_b + y.n_b - {apart}) * {100 + percent} >= {2 * percent} * (x.n_b + y.n_b)"
 
 
+def _slots(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """How many differences each row has, and the slot of every difference from its hub."""
+    n = pc.fill_null(batch.column("extra").value_lengths(), 0).to_numpy(zero_copy_only=False)
+    hub = np.repeat(batch.column("a").to_numpy().view(np.uint64), n)
+    extra = batch.column("extra").flatten().to_numpy(zero_copy_only=False).view(np.uint32)
+    return n, (_mix(hub + _mix(extra.astype(np.uint64))) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two bitmaps of a task's slots: those met, and those met again."""
+    once, again = np.zeros((2, 1 << SLOT_BITS), bool)
+    for batch in batches:
+        slots, n = np.unique(_slots(batch)[1], return_counts=True)
+        again[slots[(n > 1) | once[slots]]] = True
+        once[slots] = True
+    for i, (o, a) in enumerate(zip(*(np.packbits(x).reshape(SLICES, -1) for x in (once, again)))):
+        if o.any():
+            yield pa.RecordBatch.from_pylist([{"slice": i, "seen": pack(o, a)}], SEEN)
+
+
+def _seen_again(table: pa.Table) -> pa.Table:
+    once = again = np.uint8(0)
+    for seen in table.column("seen").to_pylist():
+        o, a = unpack(seen)
+        once, again = once | o, again | a | (once & o)
+    return pa.Table.from_pylist([{"slice": table.column("slice")[0].as_py(), "seen": pack(again)}], SEEN)
+
+
+def _shared_differences(placed: DataFrame) -> DataFrame:
+    """``placed`` without the differences that only one document of a hub has.
+
+    Most edits occur in one document. The bitmaps have a fixed size; where two
+    differences meet in a slot, both stay, and the exact comparison drops them.
+    """
+    again = np.zeros((SLICES, (1 << SLOT_BITS) // 8 // SLICES), np.uint8)
+    for row in placed.select("a", "extra").mapInArrow(_seen, "slice int, seen binary") \
+            .groupBy("slice").applyInArrow(_seen_again, "slice int, seen binary").collect():
+        again[row["slice"]], = unpack(row["seen"])
+    sent = placed.sparkSession.sparkContext.broadcast(again.ravel())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, slots = _slots(batch)
+            keep = (sent.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+            ends = np.r_[0, np.cumsum(keep)][np.r_[0, np.cumsum(n)]].astype(np.int32)
+            extra = pa.ListArray.from_arrays(pa.array(ends), batch.column("extra").flatten().filter(pa.array(keep)))
+            yield batch.set_column(batch.schema.get_field_index("extra"), "extra", extra)
+    return placed.mapInArrow(run, placed.schema)
+
+
 def _unsettled(compared: DataFrame, labels: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """What is left to compare among documents of one hub.
 
@@ -209,7 +263,7 @@ def _unsettled(compared: DataFrame, labels: DataFrame, percent: int) -> tuple[Da
     # Linked documents lack at most so many shingles of each other that they
     # share ``least`` of those here. Their rarest common one is then followed by
     # ``least - 1`` others, and the commonest ones need no comparison.
-    alike = placed.withColumn("least", F.expr(f"more - n_b * {100 - percent} div 100")) \
+    alike = _shared_differences(placed).withColumn("least", F.expr(f"more - n_b * {100 - percent} div 100")) \
         .withColumn("extra", F.explode("extra"))
     mixed = alike.groupBy("a", "extra").agg(F.count(F.lit(1)).alias("n"), *labels_of).where("low < high") \
         .select("a", "extra", "n")
