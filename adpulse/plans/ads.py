@@ -15,6 +15,7 @@ from adpulse.operators.ads import (ADS_COLUMNS, EDGES, PAGE_INFO, URL_PATTERN, e
                                    reject_reasons)
 from adpulse.operators.components import connected_components
 from adpulse.session import ensure_checkpoint_dir, new_workspace
+from adpulse.sources.adlib import read_raw_pages
 from adpulse.sources.tables import read_table
 
 # log2 of the bucket count of distinct-count sketches (about 0.8 % error;
@@ -69,6 +70,26 @@ def page_report(pages: DataFrame) -> DataFrame:
                          (F.col("edges") - F.col("ads_written")).alias("edges_dropped"), "other_page_ads")
 
 
+def ingest_json_pages(spark: SparkSession, raw: str, root: str) -> DataFrame:
+    """The ads table from the crawler's JSON files below ``raw``, each ad with its file.
+
+    The ads are staged under ``root`` and the table ``<root>/ads`` is replaced
+    from there, so that it never depends on files that change meanwhile.
+    ``<root>/load_report`` has the rows written and the edges without a result.
+    """
+    pages = read_raw_pages(spark, raw)
+    seen = Observation("edges")
+    # The file's name takes the place of the crawled page, which flattening carries along.
+    found = edges(pages.withColumn("page_id", F.col("source_file"))).observe(
+        seen, F.count("r").alias("rows_written"), F.count_if(F.col("r").isNull()).alias("edges_dropped"))
+    flatten(found).select(*ADS_COLUMNS, F.col("src_page_id").alias("source_file")).write.mode("overwrite").parquet(f"{root}/staged")
+    counts = seen.get
+    spark.createDataFrame([(counts["rows_written"], counts["edges_dropped"])], "rows_written bigint, edges_dropped bigint") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{root}/load_report")
+    spark.read.parquet(f"{root}/staged").write.mode("overwrite").parquet(f"{root}/ads")
+    return spark.read.parquet(f"{root}/ads")
+
+
 def _ingest(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """The ads table and its report, both written to one new folder."""
     root = new_workspace(spark, "ads")
@@ -100,7 +121,8 @@ def ads_latest_per_ad(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ads_per_page_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct, running ads and platforms per crawled advertiser page.
+    """Distinct, running ads and platforms per advertiser page that was crawled
+    or that an ad belongs to.
 
     Pre-aggregates per (page, ad) first, so the per-page step sees one row
     per ad however often it was fetched.
@@ -120,7 +142,7 @@ def ads_per_page_summary(spark: SparkSession, base: str) -> DataFrame:
         F.min("first_start").alias("first_start"),
         F.max("last_start").alias("last_start"))
     pages = ad_pages(spark, base).select("page_id").distinct()
-    return (pages.join(per_page, "page_id", "left")
+    return (pages.join(per_page, "page_id", "full").where(F.col("page_id").isNotNull())
             .select("page_id",
                     F.coalesce("ads", F.lit(0)).alias("ads"),
                     F.coalesce("running", F.lit(0)).alias("running"),

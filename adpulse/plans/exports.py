@@ -63,12 +63,12 @@ def export_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return write_quarantine(quarantined_rows(spark, base), root)[0]
 
 
-def export_null_profile(spark: SparkSession, base: str) -> DataFrame:
+def export_null_profile(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """NULL and blank-text cell counts per export and column.
 
     One aggregate per export computes every column's counts in a single
     pass; the wide result is unpivoted afterwards. The report is written to
-    the shared folder, where a history load can consult it.
+    ``<root>/null_profile``, beside the history that is kept under ``root``.
     """
     def profile(p: Platform) -> DataFrame:
         df = read_exports(spark, base, p)
@@ -87,8 +87,8 @@ def export_null_profile(spark: SparkSession, base: str) -> DataFrame:
         return wide.select("export_id", F.col("_rows").alias("rows"), F.inline(cells)
                            ).select("export_id", "column_name", "rows",
                                     "null_cells", "empty_text")
-    path = new_workspace(spark, "null-profile")
-    _both(profile).write.parquet(path)
+    path = f"{root or new_workspace(spark, 'null-profile')}/null_profile"
+    _both(profile).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.functions.dates import utc_date
 from adpulse.functions.labels import TOTAL, label
 from adpulse.functions.numbers import cost_per_click, pct_change
 from adpulse.plans.cpc import ALERT_THRESHOLD, alert_rows, published_fb, published_gg
@@ -34,7 +35,7 @@ def replayed_alerts(exports: DataFrame, platform: Platform) -> DataFrame:
     An alert compares the last two known dates only, so each row takes part in
     the few run days for which its date is one of them.
     """
-    exports = exports.withColumn("run_day", F.to_date("exported_at"))
+    exports = exports.withColumn("run_day", utc_date("exported_at"))
     keys = list(platform.keys)
     delivered = (exports.where("date IS NOT NULL")
                  .groupBy(F.col("run_day").alias("exported"), "date", "account_id", "export_id",

@@ -4,7 +4,8 @@ The crawler stores each fetched result page as one indented JSON document at
 ``<root>/<page_id>/<page_id>.<file_no>.json`` (``file_no`` zero-padded, from 1).
 This reader turns the landing zone into the ``ad_pages`` layout: one row per
 file with ``page_id`` and ``file_no`` taken from the file name, ``fetched_at``
-from the file's modification time and the parsed ``response``.
+from the file's modification time, the parsed ``response`` and ``source_file``, the
+file's path below the root.
 """
 
 from __future__ import annotations
@@ -50,4 +51,5 @@ def read_raw_pages(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract(path, FILE_NAME, 1).alias("page_id"),
         F.regexp_extract(path, FILE_NAME, 2).cast("int").alias("file_no"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.struct("data").alias("response"))
+        F.struct("data").alias("response"),
+        F.regexp_extract(path, r"([^/]+/[^/]+)$", 1).alias("source_file"))

@@ -38,10 +38,8 @@ def test_latest_per_ad(spark, odd_dir, latest):
 def test_per_page_summary(spark, odd_dir, flat):
     pages = spark.read.parquet(f"{odd_dir}/ad_pages.parquet").select("page_id").distinct()
     got = A.ads_per_page_summary(spark, odd_dir).toPandas().set_index("page_id")
-    assert set(got.index) == {r.page_id for r in pages.collect()}
+    assert set(got.index) == {r.page_id for r in pages.collect()} | set(flat.page_id.dropna())
     for pid, g in flat.groupby("page_id"):
-        if pid not in got.index:
-            continue
         r = got.loc[pid]
         ids = g.ad_id.dropna()
         assert r.ads == ids.nunique()
