@@ -16,9 +16,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from adpulse.session import PARTITIONED_WRITE_CONF, session_conf
+from adpulse.session import DATE_FOLDERS_CONF, PARTITIONED_WRITE_CONF, session_conf
 
 KEYS = ["account_id", "date"]
 
@@ -45,21 +44,13 @@ def refused_rows(rows: DataFrame) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table exists at ``path``.
+    """Whether files of a table were written to ``path``.
 
-    The folder is looked up on the table's file system first, so a missing
-    table never becomes a failed read (which query listeners would report).
+    Only the folder is looked up: what a stopped write leaves there is hidden.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    return fs.exists(hpath) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
@@ -79,8 +70,9 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def read_history(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a history table back with the source column order."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a table partitioned by date back with the source column order."""
+    with session_conf(spark, DATE_FOLDERS_CONF):
+        return spark.read.parquet(path).select(*columns)
 
 
 def replace_dates(df: DataFrame, path: str, dates: list, present: list) -> None:
@@ -195,7 +187,7 @@ def apply_exports(spark: SparkSession, arrived: DataFrame, root: str, columns: l
         present = [r[0] for r in landings.select(F.explode("dates").alias("d")).where(F.col("d").isin(dates)).distinct().collect()]
         if not table_exists(spark, f"{root}/deliveries"):
             return
-        rows = spark.read.parquet(f"{root}/deliveries").where(F.col("date").isin(dates))
+        rows = read_history(spark, f"{root}/deliveries", [*columns, "landing"]).where(F.col("date").isin(dates))
         kept = latest_delivery(rows.join(landings.select("export_id", "account_id", "landing"),
                                          ["export_id", "account_id", "landing"], "left_semi").select(*columns))
         if table_exists(spark, path):

@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A year of daily partition folders is listed by the driver directly; only tables
+# with more folders start a distributed listing job.
+DATE_FOLDERS_CONF = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 # Settings every job relies on: UTC for timestamp-to-date conversions, AQE for
 # runtime join selection (broadcast only when the measured side is small, sort-
 # merge otherwise) and skew splitting, dynamic partition overwrite so a write
@@ -18,9 +22,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # A year of daily partition folders is listed by the driver directly;
-    # only tables with more folders start a distributed listing job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    **DATE_FOLDERS_CONF,
 }
 
 # Applied around date-partitioned writes. Every task writes one file per
