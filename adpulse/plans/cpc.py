@@ -20,6 +20,7 @@ from adpulse.functions.text import decimal_text, integer_text, value_text
 from adpulse.operators.dense import distinct_values, present_dates, spine, with_previous
 from adpulse.operators.history import (latest_delivery, read_history, replace_dates,
                                       table_exists, write_partitioned)
+from adpulse.operators.versions import publish_version, read_current
 from adpulse.plans.history import history
 from adpulse.session import ensure_checkpoint_dir, new_workspace
 from adpulse.sources.tables import FB, GG, Platform, read_exports
@@ -202,14 +203,16 @@ def _published(spark: SparkSession, base: str, platform: Platform) -> DataFrame:
 
 def cpc_fb_published(spark: SparkSession, base: str) -> DataFrame:
     """Dense social-ads published table, rebuilt in full and written by date."""
-    path = new_workspace(spark, "fb-published")
-    return write_published(_published(spark, base, FB), path)
+    root = new_workspace(spark, "fb-published")
+    publish_version(_published(spark, base, FB), root)
+    return read_current(spark, root)
 
 
 def cpc_gg_published(spark: SparkSession, base: str) -> DataFrame:
     """Dense search-ads published table, rebuilt in full and written by date."""
-    path = new_workspace(spark, "gg-published")
-    return write_published(_published(spark, base, GG), path)
+    root = new_workspace(spark, "gg-published")
+    publish_version(_published(spark, base, GG), root)
+    return read_current(spark, root)
 
 
 def cpc_fb_alert_history(spark: SparkSession, base: str) -> DataFrame:
