@@ -75,9 +75,11 @@ def telling_terms(examples: DataFrame, n_terms: int) -> list[bytes]:
     part = lambda x, expected: F.when(F.col(x) > 0, F.col(x) * F.log(F.col(x) / expected)).otherwise(0.0)
     both, rows = F.col("a") + F.col("b"), max(clean + toxic, 1.0)
     ranked = counts.withColumn("gain", part("a", both * clean / rows) + part("b", both * toxic / rows))
+    # With few examples no term can say much: half of what a perfect one says is enough.
+    least = min(12.0, toxic * np.log(rows / max(toxic, 1.0)) / 2)
     # Only terms commoner among toxic examples: texts without any are clean.
     return [bytes(r[0]) for r in ranked.where(F.col("b") * clean > 2 * F.col("a") * toxic)
-            .where("gain > 12").orderBy(F.desc("gain"), "term").limit(n_terms).select("term").collect()]
+            .where(F.col("gain") >= least).orderBy(F.desc("gain"), "term").limit(n_terms).select("term").collect()]
 
 
 class ExampleIndex:

@@ -127,6 +127,15 @@ def test_repeated_vectors_hide_no_neighbours(spark, times):
             assert [got[q][i] for i in range(1, 21)] == np.lexsort((np.arange(120), -score))[:20].tolist()
 
 
+def test_few_labels_do_not_make_every_document_toxic(spark):
+    """Ten examples of each kind; a mild insult stands for toxic words."""
+    rng = random.Random(9)
+    text = lambda i: " ".join([f"w{rng.randrange(300)}" for _ in range(40)] + ["oaf"] * (i % 2))
+    d = spark.createDataFrame([(i, text(i)) for i in range(220)], "doc_id long, text string")
+    model = fit(d, spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int"))
+    assert sorted(r.doc_id for r in score_documents(d, model).where("score < 0.3").collect()) == list(range(0, 220, 2))
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://www.b.org/x?q=1", "<p>é</p>"), (2, "https://a.org", "<p>é</p>"), (3, None, None), (4, "http://[bad", ""),
              (5, "http://a.org/\r\nX: y", "end\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"), (6, "http://b.org/", "long" * 50_000), (2, "https://a.org", "<p>é</p>")]
