@@ -32,22 +32,10 @@ def ads(spark: SparkSession, base: str) -> DataFrame:
     return flatten_pages(ad_pages(spark, base))
 
 
-def ingest_ads(pages: DataFrame, path: str) -> tuple[DataFrame, dict]:
-    """Flatten every landed page and replace the ads table at ``path``.
-
-    Returns the written table and the run's counts: rows written and edges
-    dropped for having no result, both observed during the single write.
-    """
-    edge_rows = edges(pages)
-    seen = Observation("edges")
-    observed = edge_rows.observe(
-        seen, F.count(F.lit(1)).alias("edges"),
-        F.count_if(F.col("r").isNull()).alias("no_result"))
-    flat = flatten(observed).select(*ADS_COLUMNS)
-    flat.write.mode("overwrite").parquet(path)
-    stats = dict(seen.get)
-    stats["rows_written"] = stats["edges"] - stats["no_result"]
-    return pages.sparkSession.read.parquet(path), stats
+def ingest_ads(pages: DataFrame, path: str) -> DataFrame:
+    """Flatten every landed page and replace the ads table at ``path``."""
+    flatten(edges(pages)).select(*ADS_COLUMNS).write.mode("overwrite").parquet(path)
+    return pages.sparkSession.read.parquet(path)
 
 
 def page_report(pages: DataFrame) -> DataFrame:
@@ -94,7 +82,7 @@ def _ingest(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """The ads table and its report, both written to one new folder."""
     root = new_workspace(spark, "ads")
     pages = ad_pages(spark, base)
-    table, _ = ingest_ads(pages, f"{root}/ads")
+    table = ingest_ads(pages, f"{root}/ads")
     page_report(pages).write.parquet(f"{root}/load_report")
     return table, spark.read.parquet(f"{root}/load_report")
 
