@@ -23,7 +23,9 @@ def make_current(spark: SparkSession, root: str, version: str, columns: list[str
     seq = 0
     if table_exists(spark, f"{root}/pointers"):
         seq = _pointers(spark, root).agg(F.max("seq")).first()[0] + 1
-        columns = columns or _pointers(spark, root).where(F.col("version") == version).first()["columns"]
+        # Versions that share one folder of slices have no line of their own.
+        known = _pointers(spark, root).orderBy(F.col("version") != version, F.desc("seq"))
+        columns = columns or known.first()["columns"]
     spark.createDataFrame([(seq, version, columns)], "seq bigint, version string, columns array<string>") \
         .coalesce(1).write.mode("append").parquet(f"{root}/pointers")
 
@@ -39,7 +41,13 @@ def publish_version(df: DataFrame, root: str, version: str | None = None) -> str
     return version
 
 
+def current_version(spark: SparkSession, root: str) -> tuple[str, list[str]]:
+    """Name and columns of the version that readers see."""
+    last = _pointers(spark, root).orderBy(F.desc("seq")).first()
+    return last["version"], last["columns"]
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current version; a reader that began before a change keeps the one it has."""
-    last = _pointers(spark, root).orderBy(F.desc("seq")).first()
-    return read_history(spark, f"{root}/versions/{last['version']}", last["columns"])
+    version, columns = current_version(spark, root)
+    return read_history(spark, f"{root}/versions/{version}", columns)
