@@ -6,7 +6,7 @@ flattening in ``adpulse.operators.ads``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import utc_date
@@ -162,31 +162,40 @@ def ad_link_hosts(spark: SparkSession, base: str) -> DataFrame:
                  F.count_distinct("page_id").alias("pages")))
 
 
-def _running_days(latest: DataFrame, cols: list[str],
-                  keep: Column | None = None) -> DataFrame:
-    """One row per ad (of those ``keep`` selects) and calendar day it ran,
-    carrying ``cols``.
+def _runs(latest: DataFrame) -> DataFrame:
+    """Every ad that ran, from its day ``since`` to its day ``until``.
 
     An ad runs from its start date to its end date; an ad without an end date
     is still running at the latest date seen among all ads. Ads without a
-    start date, or ending before they start, have no running days. Each ad
-    expands to its own run (bounded by the data's date span) in its partition.
+    start date, or ending before they start, have no running days.
     """
     start, end = F.to_date("start_date"), F.to_date("end_date")
     horizon = latest.select(F.greatest(F.max(start), F.max(end))).scalar()
-    chosen = latest if keep is None else latest.where(keep)
-    runs = (chosen.select(*cols, start.alias("s"), end.alias("e"))
-            .where(F.col("s").isNotNull())
-            .withColumn("last", F.coalesce("e", horizon)))
-    return (runs.where(F.col("s") <= F.col("last"))
-            .select(*cols, F.explode(F.sequence("s", "last")).alias("day")))
+    return (latest.withColumns({"since": start, "until": F.coalesce(end, horizon), "ads": F.lit(1)})
+            .where(F.col("since") <= F.col("until")))
+
+
+def _overlaid(runs: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Sums of ``values`` over the runs of each key, one row per span of days without a change.
+
+    A run adds its values on its first day and takes them back on the day after its
+    last, so long runs cost no more than short ones. The window of a key has at
+    most one row per calendar day.
+    """
+    def change(day: Column, sign: int) -> Column:
+        return F.struct(day.alias("since"), *[(sign * F.col(v)).alias(v) for v in values])
+    changes = (runs.select(*keys, F.inline(F.array(change(F.col("since"), 1), change(F.date_add("until", 1), -1))))
+               .groupBy(*keys, "since").agg(*[F.sum(v).alias(v) for v in values]))
+    days = Window.partitionBy(*keys).orderBy("since")
+    sums = changes.select(*keys, "since", F.date_sub(F.lead("since").over(days), 1).alias("until"),
+                          *[F.sum(v).over(days).alias(v) for v in values])
+    return sums.where(F.col(values[0]) > 0)
 
 
 def ads_active_by_day(spark: SparkSession, base: str) -> DataFrame:
-    """Running ads per advertiser page and calendar day: a partial-aggregated
-    count per (page, day) over the ads' running days."""
-    days = _running_days(latest_per_ad(ads(spark, base)), ["page_id"])
-    return days.groupBy("page_id", "day").agg(F.count(F.lit(1)).alias("active"))
+    """Running ads per advertiser page and calendar day."""
+    spans = _overlaid(_runs(latest_per_ad(ads(spark, base))), ["page_id"], ["ads"])
+    return spans.select("page_id", F.explode(F.sequence("since", "until")).alias("day"), F.col("ads").alias("active"))
 
 
 def ads_creative_reuse_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -194,21 +203,14 @@ def ads_creative_reuse_daily(spark: SparkSession, base: str) -> DataFrame:
 
     The same creative appearing under several pages at once marks a
     re-uploaded or shared creative. Per day and image: the distinct pages and
-    the ads running it. Empty and "N/A" image addresses name no creative.
-    Distinct pages are counted by a first aggregate on (day, image, page) and
-    a second on (day, image), both partially aggregated before their shuffle,
-    so an image running on a third of all ads stays a few rows per task.
+    the ads running it. Empty and "N/A" image addresses name no creative. Runs
+    are laid over each other per image and page first, then per image, so an
+    image running on a third of all ads stays a few rows per page.
     """
     named = F.col("image_url").isNotNull() & ~F.col("image_url").isin("", "N/A")
-    days = _running_days(latest_per_ad(ads(spark, base)), ["image_url", "page_id"],
-                         keep=named)
-    per_page = (days.groupBy("day", "image_url", "page_id")
-                .agg(F.count(F.lit(1)).alias("ads")))
-    return (per_page.groupBy("day", "image_url")
-            .agg(F.count(F.lit(1)).alias("pages"), F.sum("ads").alias("ads"))
-            .where(F.col("pages") >= 2)
-            .select("day", "image_url", F.col("pages").cast("bigint"),
-                    F.col("ads").cast("bigint")))
+    per_page = _overlaid(_runs(latest_per_ad(ads(spark, base))).where(named), ["image_url", "page_id"], ["ads"])
+    spans = _overlaid(per_page.withColumn("pages", F.lit(1)), ["image_url"], ["pages", "ads"]).where(F.col("pages") >= 2)
+    return spans.select(F.explode(F.sequence("since", "until")).alias("day"), "image_url", "pages", "ads")
 
 
 def ad_media_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.dates import utc_date
 from adpulse.functions.labels import normalized_label
 from adpulse.operators.history import KEYS, apply_exports, latest_delivery, read_history
-from adpulse.plans.history import history
+from adpulse.plans.history import history, history_dates
 from adpulse.session import new_workspace
 from adpulse.sources.tables import FB, GG, PLATFORMS, Platform, read_exports
 
@@ -179,7 +179,7 @@ def history_date_gaps(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.sql import Window
 
     def gaps(p: Platform) -> DataFrame:
-        dates = history(spark, base, p).select("date").distinct()
+        dates = history_dates(spark, base, p).distinct()
         nxt = dates.withColumn("next_present", F.lead("date").over(Window.orderBy("date")))
         return (nxt.where(F.datediff("next_present", "date") > 1)
                 .select(F.explode(F.sequence(F.date_add("date", 1),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators.history import apply_exports, latest_delivery, read_history
 from adpulse.session import new_workspace
@@ -30,6 +31,17 @@ def history(spark: SparkSession, base: str, platform: Platform) -> DataFrame:
     return latest_delivery(read_exports(spark, base, platform))
 
 
+def history_dates(spark: SparkSession, base: str, platform: Platform) -> DataFrame:
+    """Column ``date`` of every row that has one, to find which dates history holds.
+
+    Later exports replace a date's rows but never take the date away, so the
+    exports tell the dates without a search for the latest ones.
+    """
+    kept = spark.conf.get(KEPT_HISTORY_CONF.format(code=platform.code), None)
+    rows = history(spark, base, platform) if kept else read_exports(spark, base, platform)
+    return rows.where(F.col("date").isNotNull()).select("date")
+
+
 def load_history(spark: SparkSession, base: str, platform: Platform,
                  root: str | None = None) -> tuple[DataFrame, dict]:
     """Apply all not-yet-applied exports to the history kept under ``root``

@@ -23,9 +23,9 @@ def run_dates(exports: DataFrame) -> DataFrame:
     ``exports`` has ``run_day``, the day of export. One row per calendar day passes
     through the window.
     """
-    days = exports.where("run_day IS NOT NULL").groupBy("run_day").agg(F.collect_set("date").alias("dates"))
-    so_far = F.flatten(F.collect_list("dates").over(Window.orderBy("run_day")))
-    known = days.select("run_day", F.slice(F.sort_array(F.array_distinct(so_far), asc=False), 1, 2).alias("dates"))
+    last_two = lambda dates: F.slice(F.sort_array(F.array_distinct(dates), asc=False), 1, 2)
+    days = exports.where("run_day IS NOT NULL").groupBy("run_day").agg(last_two(F.collect_set("date")).alias("dates"))
+    known = days.select("run_day", last_two(F.flatten(F.collect_list("dates").over(Window.orderBy("run_day")))).alias("dates"))
     return known.select("run_day", (F.size("dates") > 1).alias("has_previous"), F.posexplode("dates").alias("back", "date"))
 
 

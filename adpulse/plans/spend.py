@@ -18,7 +18,7 @@ from adpulse.functions.numbers import VND_PER_USD, cost_per_click, pct_change, r
 from adpulse.operators.history import latest_delivery
 from adpulse.operators.topk import top_k
 from adpulse.plans.cpc import ALERT_THRESHOLD, last_two_dates, recent_alerts
-from adpulse.plans.history import history
+from adpulse.plans.history import history, history_dates
 from adpulse.sources.sheets import read_sheet
 from adpulse.sources.tables import FB, GG, Platform, read_exports
 
@@ -28,6 +28,7 @@ TOP_CAMPAIGNS = 10
 SKETCH_LG_K = 14
 # Share of all rows above which a landing address counts as a top address.
 TOP_URL_SHARE = 0.01
+TRACKED_URLS = 10_000
 
 
 def _dcost() -> Column:
@@ -69,7 +70,7 @@ def fb_account_daily_cpc(spark: SparkSession, base: str) -> DataFrame:
 def gg_top_campaigns_latest(spark: SparkSession, base: str) -> DataFrame:
     """The ten costliest search campaigns per channel on the latest date."""
     hist = history(spark, base, GG)
-    latest = hist.select(F.max("date")).scalar()
+    latest = history_dates(spark, base, GG).select(F.max("date")).scalar()
     per = (hist.where(F.col("date") == latest)
            .groupBy(label("channel").alias("channel"), "account_id", "campaign_name")
            .agg(_dcost().alias("cost"),
@@ -138,7 +139,8 @@ def account_spend_ranking(spark: SparkSession, base: str) -> DataFrame:
 def run_rate_actuals_from_history(spark: SparkSession, base: str) -> DataFrame:
     """Month-to-date platform spend per sheet category against its plans."""
     fb, gg = history(spark, base, FB), history(spark, base, GG)
-    latest = fb.select("date").unionByName(gg.select("date")).select(F.max("date")).scalar()
+    latest = (history_dates(spark, base, FB).unionByName(history_dates(spark, base, GG))
+              .select(F.max("date")).scalar())
     month = F.trunc(latest, "month")
 
     def actual(h: DataFrame, name: str) -> DataFrame:
@@ -259,14 +261,15 @@ def approx_cpc_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_landing_urls(spark: SparkSession, base: str) -> DataFrame:
     """Landing addresses carrying more than one percent of search rows.
 
-    Counts are partial-aggregated per task before the shuffle, so the
-    shuffle carries one row per distinct address and task; the threshold is
-    applied against the total row count.
+    A frequent-items sketch counts them: every task sends at most ``TRACKED_URLS``
+    addresses, however many there are, and a count is off by less than a
+    thousandth of all rows. The bar lies a quarter lower, so that none is missed.
     """
     rows = history(spark, base, GG).where(F.col("url").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
-    return (rows.groupBy("url").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > total * TOP_URL_SHARE))
+    least = 0.75 * TOP_URL_SHARE
+    top = rows.agg(F.count(F.lit(1)).alias("total"), F.approx_top_k("url", int(2 / least), TRACKED_URLS).alias("top"))
+    return (top.select("total", F.inline("top")).where(F.col("count") > least * F.col("total"))
+            .select(F.col("item").alias("url"), F.col("count").alias("rows")))
 
 
 def landing_page_performance(spark: SparkSession, base: str) -> DataFrame:
