@@ -3,12 +3,15 @@
 Vectors are indexed in blocks. A block has several trees; a tree is the sorted
 array of its vectors' long hash strings (signs of random projections). A query
 descends every tree to its longest matching prefix and then ascends in all
-trees at once, one bit at a time, until enough candidates share its prefixes.
-Candidates are compared exactly.
-
-For inner products of vectors of unequal length, an indexed vector gets one
-more coordinate that brings it to the length of the longest in its block; the
-largest inner product then has the smallest angle.
+trees at once. Candidates that share its prefixes are compared exactly, and the
+ascent ends when many more of them no longer change the nearest. So a query
+among clusters meets few vectors, and one among vectors without any structure
+meets nearly all: there is nothing to prune by.
+
+Hash strings tell angles. For inner products, the mean of the block is taken
+off its vectors, which changes no order, and each gets one more coordinate that
+brings it to the length of the longest; the largest inner product then has the
+smallest angle.
 """
 
 from __future__ import annotations
@@ -24,9 +27,12 @@ from pyspark.sql import functions as F
 from adpulse.llm.tables import read_corpus, saved
 
 INDEX_SCHEMA = "dim int, ids binary, vectors binary, hashes binary, places binary"
+QUERY_SCHEMA = "dim int, ids binary, vectors binary"
 INDEX = pa.schema([("dim", pa.int32()), *((n, pa.binary()) for n in ("ids", "vectors", "hashes", "places"))])
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 BITS = 32
+# Queries that travel together.
+QUERY_ROWS = 256
 
 
 def planes(dim: int, trees: int, seed: int) -> np.ndarray:
@@ -70,9 +76,9 @@ def _build(trees: int, block_rows: int, copies: int, seed: int):
         nth = np.arange(len(ids)) - np.repeat(runs, np.diff(np.r_[runs, len(ids)]))
         keep = np.sort(by_copy[nth < copies])
         ids, x = ids[keep], x[keep]
-        norm = np.linalg.norm(x, axis=1)
-        longest = norm.max()
-        lifted = np.c_[x, np.sqrt(np.maximum(longest ** 2 - norm ** 2, 0))]
+        centred = x - x.mean(axis=0)
+        norm = np.linalg.norm(centred, axis=1)
+        lifted = np.c_[centred, np.sqrt(np.maximum(norm.max() ** 2 - norm ** 2, 0))]
         hashes = hash_strings(lifted, planes(x.shape[1], trees, seed)).T
         places = np.argsort(hashes, axis=1, kind="stable").astype(np.int32)
         return pa.RecordBatch.from_pylist([{
@@ -93,7 +99,7 @@ def _build(trees: int, block_rows: int, copies: int, seed: int):
     return run
 
 
-def build_forest(vectors: DataFrame, k: int = 20, trees: int = 16, block_rows: int = 1 << 15,
+def build_forest(vectors: DataFrame, k: int = 20, trees: int = 32, block_rows: int = 1 << 15,
                  seed: int = 3) -> DataFrame:
     """Forest over all usable rows of ``vectors`` (``vec_id``, ``embedding``).
 
@@ -102,96 +108,120 @@ def build_forest(vectors: DataFrame, k: int = 20, trees: int = 16, block_rows: i
     repeat id and vector count once. Of equal vectors in a block the ``k + 1``
     smallest ids are kept; no search for up to ``k`` neighbours can return another.
     """
-    return saved(vectors.select(F.col("vec_id").cast("long"), "embedding")
-                 .mapInArrow(_build(trees, block_rows, k + 1, seed), INDEX_SCHEMA), "forest")
-
-
-def _prefix_ranges(hashes: np.ndarray, wanted: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query and tree the entries that share the query's prefix.
-
-    The prefix has the greatest length, the same in all trees, at which at
-    least ``least`` entries match in total (or length 0: all of them).
-    """
-    n, trees = wanted.shape
-    low, high = np.zeros((2, n, trees), np.int64)
-    open_ = np.arange(n)
-    for cut in range(BITS + 1):
-        if not len(open_):
-            break
-        mask = (1 << cut) - 1
-        for t in range(trees):
-            q = wanted[open_, t].astype(np.int64) & ~mask
-            low[open_, t] = np.searchsorted(hashes[t], q, "left")
-            high[open_, t] = np.searchsorted(hashes[t], q | mask, "right")
-        open_ = open_[(high[open_] - low[open_]).sum(axis=1) < least]
-    return low, high
-
-
-def _search(queries, k: int, trees: int, least: int, share: float, seed: int):
+    blocks = vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(_build(trees, block_rows, k + 1, seed), INDEX_SCHEMA)
+    return saved(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), "forest")
+
+
+def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for ids, x in usable(batch):
+            starts = range(0, len(ids), QUERY_ROWS)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([x.shape[1]] * len(starts), pa.int32()),
+                *(pa.array([np.ascontiguousarray(v[i:i + QUERY_ROWS]).tobytes() for i in starts], pa.binary()) for v in (ids, x))],
+                ["dim", "ids", "vectors"])
+
+
+class Block:
+    """A block of the forest, opened for searches."""
+
+    def __init__(self, row: dict, trees: int, seed: int):
+        self.ids, self.dim = np.frombuffer(row["ids"], np.int64), row["dim"]
+        self.vectors = np.frombuffer(row["vectors"]).reshape(-1, self.dim)
+        self.hashes = np.frombuffer(row["hashes"], np.uint32).reshape(trees, -1).astype(np.int64)
+        self.places = np.frombuffer(row["places"], np.int32).reshape(trees, -1)
+        self.signs = planes(self.dim, trees, seed)
+        self.repeated = bool((np.diff(self.ids) == 0).any())
+
+    def prefix_ranges(self, queries: np.ndarray) -> np.ndarray:
+        """First and last entry of every tree that share a query's prefix, for each
+        number of bits left off its end: (bits, query, tree, 2)."""
+        asked = hash_strings(np.c_[queries, np.zeros(len(queries))], self.signs).astype(np.int64)
+        found = np.empty((BITS + 1, *asked.shape, 2), np.int64)
+        for cut in range(BITS + 1):
+            rest = (1 << cut) - 1
+            for t, sorted_hashes in enumerate(self.hashes):
+                found[cut, :, t, 0] = np.searchsorted(sorted_hashes, asked[:, t] & ~rest, "left")
+                found[cut, :, t, 1] = np.searchsorted(sorted_hashes, asked[:, t] | rest, "right")
+        return found
+
+    def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+        """Places of the ``k`` highest scores, ties to the smaller id; an id with equal scores counts once."""
+        keep = np.arange(len(rows))
+        if len(rows) > k and not self.repeated:
+            keep = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+        keep = keep[np.lexsort((self.ids[rows[keep]], -scores[keep]))]
+        again = (np.diff(self.ids[rows[keep]]) == 0) & (np.diff(scores[keep]) == 0)
+        return keep[np.r_[True, ~again][:len(keep)]][:k]
+
+    def ascend(self, query: np.ndarray, own_id: int, ranges: np.ndarray, k: int, first: int,
+               changes: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Rows and scores of the nearest found, and how many rows were compared.
+
+        ``ranges`` are the query's of ``prefix_ranges``. Every step goes up until twice
+        as many entries share the prefixes. The ascent ends after a step that
+        compared half as many rows as all before and changed at most ``changes`` of ``k``.
+        """
+        entries = (ranges[..., 1] - ranges[..., 0]).sum(axis=1)
+        seen = self.ids == own_id
+        rows, scores, compared, wanted = np.zeros(0, int), np.zeros(0), 0, first
+        while True:
+            cut = min(int(np.searchsorted(entries, wanted)), BITS)
+            near = np.zeros(len(seen), bool)
+            for places, (low, high) in zip(self.places, ranges[cut]):
+                near[places[low:high]] = True
+            new = np.flatnonzero(near & ~seen)
+            seen |= near
+            # Equal vectors score the same in every block, which a matrix product does not promise.
+            both = np.r_[rows, new], np.r_[scores, np.einsum("ij,j->i", self.vectors[new], query)]
+            best = self._best(*both, k)
+            changed = int((best >= len(rows)).sum())
+            settled = len(best) == k and changed <= changes and 0 < compared <= 2 * len(new)
+            rows, scores, compared = both[0][best], both[1][best], compared + len(new)
+            if settled or cut == BITS:
+                return rows, scores, compared
+            wanted = 2 * int(entries[cut])
+
+
+def _search(k: int, trees: int, first: int, changes: int, seed: int):
+    """Each block comes before the queries that were sent to it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
         for batch in batches:
-            for row in batch.to_pylist():
-                dim, ids = row["dim"], np.frombuffer(row["ids"], np.int64)
-                if dim not in queries.value:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["hashes"] is not None:
+                    block = Block(row, trees, seed)
                     continue
-                q_ids, q = queries.value[dim]
-                x = np.frombuffer(row["vectors"]).reshape(-1, dim)
-                hashes = np.frombuffer(row["hashes"], np.uint32).reshape(trees, -1).astype(np.int64)
-                places = np.frombuffer(row["places"], np.int32).reshape(trees, -1)
-                asked = hash_strings(np.c_[q, np.zeros(len(q))], planes(dim, trees, seed))
-                low, high = _prefix_ranges(hashes, asked, max(least, int(share * trees * len(ids))))
-                found = []
-                for i in range(len(q)):
-                    near = np.zeros(len(ids), bool)
-                    for t in range(trees):
-                        near[places[t, low[i, t]:high[i, t]]] = True
-                    at = np.flatnonzero(near)
-                    at = at[ids[at] != q_ids[i]]
-                    # Equal vectors score the same in every block, which a
-                    # matrix product does not promise.
-                    score = np.einsum("ij,j->i", x[at], q[i])
-                    best = np.lexsort((ids[at], -score))
-                    again = (np.diff(ids[at[best]]) == 0) & (np.diff(score[best]) == 0)
-                    best = best[np.r_[True, ~again][:len(best)]][:k]
-                    found.append((np.full(len(best), q_ids[i]), ids[at[best]], score[best]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+                ids, queries = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"]).reshape(-1, row["dim"])
+                ranges = block.prefix_ranges(queries)
+                found = [block.ascend(q, own, ranges[:, j], k, first, changes) for j, (own, q) in enumerate(zip(ids, queries))]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(ids, [len(f[0]) for f in found])), pa.array(block.ids[np.concatenate([f[0] for f in found])]),
+                    pa.array(np.concatenate([f[1] for f in found]))], ["query_id", "vec_id", "score"])
     return run
 
 
-def nearest(forest: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16,
-            least: int = 2000, share: float = 0.1, query_rows: int = 1 << 16, seed: int = 3) -> DataFrame:
+def nearest(forest: DataFrame, queries: DataFrame, k: int = 20, trees: int = 32,
+            first: int = 400, changes: int = 1, seed: int = 3) -> DataFrame:
     """The ``k`` nearest rows found for every row of ``queries``.
 
-    ``trees`` and ``seed`` must be those of the forest. In each block a query is
-    compared with at least ``least`` tree entries and a ``share`` of all.
+    ``trees`` and ``seed`` must be those of the forest. In each block a query starts
+    with ``first`` tree entries and goes on as ``Block.ascend`` says; a smaller
+    ``changes`` finds more and compares more.
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score`` (inner product in
     double precision), ties to the smaller id; a row is no neighbour of its own
     id. Vectors that are NULL, zero or hold NULL or a non-finite number take no
     part; vectors are only compared with others of as many dimensions.
 
-    Queries are a stated set that meets every block. They are sent out
-    ``query_rows`` at a time.
+    Queries are a stated set that meets every block. Spark sends them to the
+    blocks, where they pass by a few hundred at a time.
     """
-    spark = forest.sparkSession
-    parts, found = [], None
-
-    def flush() -> DataFrame | None:
-        by_dim: dict[int, list] = {}
-        table = pa.RecordBatch.from_pydict({
-            "vec_id": pa.array([r[0] for r in parts], pa.int64()),
-            "embedding": pa.array([r[1] for r in parts], pa.list_(pa.float64()))})
-        for ids, x in usable(table):
-            by_dim[x.shape[1]] = (ids, x)
-        sent = spark.sparkContext.broadcast(by_dim)
-        part = forest.mapInArrow(_search(sent, k, trees, least, share, seed), FOUND_SCHEMA)
-        return part if found is None else found.unionByName(part)
-
-    for row in queries.select(F.col("vec_id").cast("long"), "embedding").distinct().toLocalIterator():
-        parts.append(tuple(row))
-        if len(parts) == query_rows:
-            found, parts = flush(), []
-    found = flush() if parts or found is None else found
+    packed = queries.select(F.col("vec_id").cast("long"), "embedding").distinct().mapInArrow(_pack_queries, QUERY_SCHEMA)
+    sent = saved(packed, "vector-queries").join(forest.select("block", "dim"), "dim")
+    both = forest.unionByName(sent, allowMissingColumns=True)
+    found = (both.repartition("block").sortWithinPartitions("block", F.col("hashes").isNull())
+             .mapInArrow(_search(k, trees, first, changes, seed), FOUND_SCHEMA))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

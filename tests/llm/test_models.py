@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from adpulse.llm import language_model
 from adpulse.llm.language_model import Discount, score_texts
-from adpulse.llm.neighbours import build_forest, nearest
+from adpulse.llm.neighbours import Block, build_forest, nearest
 from adpulse.llm.toxicity import fit, score_documents
 from adpulse.llm.warc import archive_pages, capture_order, merge_runs
 
@@ -127,6 +127,23 @@ def test_repeated_vectors_hide_no_neighbours(spark, times):
             assert [got[q][i] for i in range(1, 21)] == np.lexsort((np.arange(120), -score))[:20].tolist()
 
 
+def test_search_among_clusters_compares_few(spark):
+    rng = np.random.default_rng(12)
+    n = 30_000
+    x = rng.standard_normal((100, 64))[rng.integers(0, 100, n)] + 0.35 * rng.standard_normal((n, 64))
+    row = build_forest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+                       .coalesce(1)).collect()
+    assert len(row) == 1
+    block, asked = Block(row[0].asDict(), 32, 3), np.arange(0, n, 250)
+    ranges, hits, compared = block.prefix_ranges(x[asked]), 0, 0
+    for j, i in enumerate(asked):
+        rows, _, met = block.ascend(x[i], i, ranges[:, j], 20, 400, 1)
+        score = x @ x[i]
+        score[i] = -np.inf
+        hits, compared = hits + len(set(block.ids[rows]) & set(np.argsort(-score)[:20])), compared + met
+    assert hits >= 0.9 * 20 * len(asked) and compared <= 0.25 * n * len(asked)
+
+
 def test_few_labels_do_not_make_every_document_toxic(spark):
     """Ten examples of each kind; a mild insult stands for toxic words."""
     rng = random.Random(9)
