@@ -31,6 +31,8 @@ QUERY_SCHEMA = "dim int, ids binary, vectors binary"
 INDEX = pa.schema([("dim", pa.int32()), *((n, pa.binary()) for n in ("ids", "vectors", "hashes", "places"))])
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 BITS = 32
+# Share of all tree entries from which on a search takes every row.
+ALL_SHARE = 0.1
 # Queries that travel together.
 QUERY_ROWS = 256
 
@@ -167,13 +169,19 @@ class Block:
         rows, scores, compared, wanted = np.zeros(0, int), np.zeros(0), 0, first
         while True:
             cut = min(int(np.searchsorted(entries, wanted)), BITS)
-            near = np.zeros(len(seen), bool)
-            for places, (low, high) in zip(self.places, ranges[cut]):
-                near[places[low:high]] = True
-            new = np.flatnonzero(near & ~seen)
-            seen |= near
+            if entries[cut] > ALL_SHARE * entries[BITS]:
+                cut = BITS  # together the trees hold nearly all rows from here on
+                new = np.flatnonzero(~seen)
+            else:
+                near = np.zeros(len(seen), bool)
+                for places, (low, high) in zip(self.places, ranges[cut].tolist()):
+                    near[places[low:high]] = True
+                new = np.flatnonzero(near & ~seen)
+                seen |= near
             # Equal vectors score the same in every block, which a matrix product does not promise.
-            both = np.r_[rows, new], np.r_[scores, np.einsum("ij,j->i", self.vectors[new], query)]
+            many = 2 * len(new) > len(seen)
+            new_scores = np.einsum("ij,j->i", self.vectors if many else self.vectors[new], query)
+            both = np.r_[rows, new], np.r_[scores, new_scores[new] if many else new_scores]
             best = self._best(*both, k)
             changed = int((best >= len(rows)).sum())
             settled = len(best) == k and changed <= changes and 0 < compared <= 2 * len(new)
