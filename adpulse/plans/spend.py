@@ -267,7 +267,7 @@ def approx_top_landing_urls(spark: SparkSession, base: str) -> DataFrame:
     """
     rows = history(spark, base, GG).where(F.col("url").isNotNull())
     least = 0.75 * TOP_URL_SHARE
-    top = rows.agg(F.count(F.lit(1)).alias("total"), F.approx_top_k("url", int(2 / least), TRACKED_URLS).alias("top"))
+    top = rows.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(url, {int(2 / least)}, {TRACKED_URLS})").alias("top"))
     return (top.select("total", F.inline("top")).where(F.col("count") > least * F.col("total"))
             .select(F.col("item").alias("url"), F.col("count").alias("rows")))
 
