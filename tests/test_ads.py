@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.ads import edges, flatten, latest_per_ad, reject_reasons
 from adpulse.operators.components import connected_components
+from adpulse.plans.ads import ingest_ads
 
 NBSP = "\u00a0"
 
@@ -90,6 +91,17 @@ def test_dates_platforms_and_rejects(spark, page_schema):
                        (5, "no_result")]
 
 
+def test_each_ingest_replaces_the_ads_table(spark, page_schema, tmp_path):
+    """The table holds the ads of the last ingest only, also when that had none."""
+    path = f"{tmp_path}/ads"
+    found = lambda *ads: ingest_ads(spark.createDataFrame(
+        [page("P", 1, [[result(a, snap(text="t"))] for a in ads] + [[]])], page_schema), path).orderBy("ad_id").collect()
+    assert [r.ad_id for r in found("A", "B", "B")] == ["A", "B", "B"]
+    assert [r.ad_id for r in found("C")] == ["C"]
+    assert found() == [] and spark.read.parquet(path).columns == [
+        "page_id", "ad_id", "ad_body", "product_link", "start_date", "end_date", "platforms", "image_url"]
+
+
 def test_latest_per_ad_prefers_latest_fetch_then_file_then_first_edge(spark, page_schema):
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 8)
     pages = [page("P", 1, [[result("A", snap(text="old"))]], t0),
