@@ -3,9 +3,9 @@
 Every source's words lie on one axis (documents in a seeded order), cut into
 blocks of equal size. Blocks are awarded to sources one after another by the
 highest quotient ``target / (2 * awarded + 1)``, which gives every shard of the
-mix an integer quota of blocks per source. Which blocks a source hands out is
-decided by a seeded permutation of its block numbers; a source that owes more
-blocks than it has starts over.
+mix an integer quota of blocks per source. A source hands out its blocks in the
+order of a seeded permutation, to one shard after another until each has its
+quota; a source that owes more blocks than it has starts over.
 
 Everything runs on built-in functions. Only document sizes are shuffled, never
 texts, and a source's axis is built from many hash buckets, so a source that
@@ -14,6 +14,8 @@ holds a third of all documents is spread over as many tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,8 +69,8 @@ def shard_quotas(targets: DataFrame, block_words: int, shard_blocks: int) -> Dat
     a shard's end is found by rounding ``target / divisor`` and then awarding
     the few blocks missing by highest quotient (or taking back the surplus by
     lowest), which is the same as awarding all of them one by one. Returns
-    ``source_key``, ``shard`` and ``quota``; the quotas of a shard add up to
-    ``shard_blocks`` (the last shard may be smaller).
+    ``source_key``, ``shard``, ``quota`` and ``upto`` (the quotas up to this shard); the
+    quotas of a shard add up to ``shard_blocks`` (the last shard may be smaller).
     """
     total = targets.agg(F.sum("target").alias("all_words"))
     blocks = F.round(F.col("all_words") / block_words).cast("long")
@@ -95,11 +97,12 @@ def shard_quotas(targets: DataFrame, block_words: int, shard_blocks: int) -> Dat
     upto = F.col("n") + F.coalesce("change", F.lit(0))
     before = F.lag(upto, 1, 0).over(Window.partitionBy("source_key").orderBy("shard"))
     return (rounded.join(changes, ["shard", "source_key"], "left")
-            .select("source_key", "shard", (upto - before).alias("quota")))
+            .select("source_key", "shard", (upto - before).alias("quota"), upto.alias("upto")))
 
 
-# How often the mix takes block ``b`` of its source.
-TURNS = "(owed div blocks + IF((b * stride + shift) % blocks < owed % blocks, 1, 0))"
+# Place of block ``b`` among those its source hands out, and how often the mix takes it.
+PLACE = "((b * stride + shift) % blocks)"
+TURNS = f"(owed div blocks + IF({PLACE} < owed % blocks, 1, 0))"
 
 
 def _words_taken(block_words: int) -> Column:
@@ -119,16 +122,33 @@ def _copies(block_words: int) -> Column:
     return F.expr(f"CASE WHEN size = 0 THEN 1L ELSE coalesce({turns}, 0L) END")
 
 
+def _shards(block_words: int) -> Column:
+    """The shard of each copy: the first whose quota is not yet filled."""
+    place = PLACE.replace("(b *", f"(start div {block_words} *")
+    return F.expr(f"""
+        CASE WHEN size = 0 OR copies = 0 THEN cast(array() AS array<int>) ELSE
+        transform(sequence(0L, copies - 1), k -> 1 + size(filter(quotas, upto -> upto <= {place} + k * blocks)))
+        END""")
+
+
+def _place(seed: int) -> Column:
+    """Seeded place of a document in its source; without an id its content decides."""
+    return F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.lit(seed))) \
+        .otherwise(F.xxhash64("source", "text", F.lit(seed)))
+
+
 def mix_sources(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5,
                 max_repeat: float = 2.0, block_words: int = 128,
-                shard_blocks: int = 1 << 16, seed: int = 7) -> DataFrame:
+                shards: int = 64, seed: int = 7) -> DataFrame:
     """How many words of every document the mix takes.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored.
     Returns ``doc_id``, ``size`` (words of the text), ``source_size``, ``target``
     (both of the document's source), ``taken`` (words taken, repeats counted,
-    at most ``max_repeat`` times ``size`` rounded down to whole passes) and
-    ``copies`` (how often a mix of whole documents has it).
+    at most ``max_repeat`` times ``size`` rounded down to whole passes),
+    ``copies`` (how often a mix of whole documents has it), ``shards`` (which of the
+    mix's ``shards`` equal parts each copy is for; none for documents without words)
+    and ``content`` (a hash of source and text).
 
     A source misses its target by about one block at most. Documents without
     text have size 0 and nothing is taken. Documents without a source form one
@@ -140,7 +160,7 @@ def mix_sources(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5,
         "doc_id",
         F.coalesce(F.concat(F.lit("a"), "source"), F.lit("b")).alias("source_key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("place"),
+        F.xxhash64("source", "text").alias("content"), _place(seed).alias("place"),
     ).withColumn("bucket", F.pmod("place", F.lit(BUCKETS))), "mix-sizes")
     buckets = sized.groupBy("source_key", "bucket").agg(F.sum("size").alias("words"))
     before = (Window.partitionBy("source_key").orderBy("bucket")
@@ -152,8 +172,10 @@ def mix_sources(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5,
         buckets.groupBy("source_key").agg(F.sum("words").alias("source_size")),
         weights, share, max_repeat), "mix-targets")
     blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
-    owed = shard_quotas(targets, block_words, shard_blocks).groupBy("source_key") \
-        .agg(F.sum("quota").alias("owed"))
+    shard_words = (targets.agg(F.sum("target")).first()[0] or 0) / shards
+    # One number per shard and source.
+    owed = shard_quotas(targets, block_words, max(1, math.ceil(shard_words / block_words))).groupBy("source_key").agg(
+        F.sum("quota").alias("owed"), F.array_sort(F.collect_list("upto")).alias("quotas"))
     plan = (targets.join(owed, "source_key", "left").withColumn("blocks", blocks)
             .withColumn("owed", F.least("owed", F.floor(max_repeat * F.col("blocks"))))
             .withColumn("stride", F.when(F.col("blocks") % STRIDES[0] == 0, STRIDES[1])
@@ -165,9 +187,9 @@ def mix_sources(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5,
     return (sized.withColumn("end", F.sum("size").over(within))
             .join(offsets, ["source_key", "bucket"])
             .withColumn("start", F.col("offset") + F.col("end") - F.col("size"))
-            .join(plan, "source_key")
-            .select("doc_id", "size", "source_size", "target",
-                    _words_taken(block_words).alias("taken"), _copies(block_words).alias("copies")))
+            .join(plan, "source_key").withColumn("copies", _copies(block_words))
+            .select("doc_id", "size", "source_size", "target", _words_taken(block_words).alias("taken"),
+                    "copies", _shards(block_words).alias("shards"), "content"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -175,12 +197,17 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
     Documents stay whole: each appears as often as the block in which it starts
     is taken. Long and short ones so have the same chance, and every source
-    comes near its target. Documents without words are kept once.
+    comes near its target. Documents without words are kept once. Rows that repeat
+    id, source and text share the copies of all of them.
     """
-    taken = mix_sources(docs, **settings).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    keyed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col("doc_id").alias("_id"))
-    return (keyed.join(taken.where("_copies > 0"), F.col("_id").eqNullSafe(F.col("doc_id")))
-            .select("_doc", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    taken = mix_sources(docs, **settings).groupBy("doc_id", "content").agg(
+        F.sum("copies").alias("_all"), F.count(F.lit(1)).alias("_rows")).where("_all > 0")
+    keyed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col("doc_id").alias("_id"),
+                        F.xxhash64("source", "text").alias("_content"),
+                        F.xxhash64(F.monotonically_increasing_id()).alias("_row"))
+    copies = F.expr("cast(_all div _rows + IF(pmod(_row, _rows) < _all % _rows, 1, 0) AS int)")
+    return (keyed.join(taken, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_content") == F.col("content")))
+            .select("_doc", F.explode(F.array_repeat(F.lit(0), copies)))
             .select("_doc.*"))
 
 

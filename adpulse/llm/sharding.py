@@ -26,7 +26,9 @@ HASH_BITS = 64
 
 
 def _bits(seed: int):
-    return F.lpad(F.bin(F.xxhash64("doc_id", F.lit(seed))), HASH_BITS, "0")
+    """Hash of the id, or of the text where there is none."""
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.lit(seed))).otherwise(F.xxhash64("text", F.lit(seed)))
+    return F.lpad(F.bin(key), HASH_BITS, "0")
 
 
 def _buckets_of(cells: DataFrame, depth: int, max_bytes: int) -> DataFrame:
@@ -82,8 +84,8 @@ def shard_documents(docs: DataFrame, max_bytes: int = 64 << 20, seed: int = 11)
     shard), ``shard_bytes`` (UTF-8 bytes of all its texts) and ``n_bytes`` (of
     the row's own text; 0 for NULL), replacing columns of these names. No shard
     is larger than ``max_bytes``, except where one document alone is: it gets a
-    shard of its own. Rows that repeat an id always share a shard, rows without
-    an id too. An empty table gives an empty result.
+    shard of its own. Rows that repeat an id always share a shard, and so do rows
+    without an id that repeat a text. An empty table gives an empty result.
     """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     keyed = saved(docs.select(_bits(seed).alias("bits"), n_bytes.alias("bytes")), "shard-sizes")

@@ -56,6 +56,25 @@ def test_mix_meets_targets_and_limits(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_blocks_fill_the_quotas_of_every_shard(spark):
+    """Documents of one block each: a shard gets as many of a source as its quota."""
+    docs = spark.createDataFrame([(i, "a" if i % 3 else "b", "w " * 128) for i in range(900)], "doc_id long, source string, text string")
+    mix = mix_sources(docs, shards=10).join(docs, "doc_id").select("source", "target", "copies", "shards").collect()
+    targets = {r.source: r.target for r in mix}
+    quotas = shard_quotas(spark.createDataFrame(list(targets.items()), "source_key string, target double"), 128, 135).collect()
+    assert Counter((r.source, s) for r in mix for s in r.shards) == {(r.source_key, r.shard): r.quota for r in quotas}
+    assert all(len(r.shards) == r.copies for r in mix) and len({r.shard for r in quotas}) == 10
+
+
+def test_mix_takes_rows_without_id_and_repeated_rows_one_by_one(spark):
+    rows = [(None, "a", f"t{i} " * 100) for i in range(2000)] + [(i // 2, "b", f"u{i // 2} " * 100) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5)
+    words = Counter()
+    for r in mixed_documents(docs, weights=(1, 2), share=0.75).collect():
+        words[r.source] += 100
+    assert abs(words["a"] - 100_000) < 10_000 and abs(words["b"] - 200_000) < 20_000
+
+
 def test_mix_of_whole_documents_meets_targets(spark):
     """Long documents of a source that gives less than half of its words are
     taken as often as short ones."""
@@ -91,6 +110,12 @@ def test_shards_fit_and_keep_rows(spark):
     assert {r.shard for r in shard_documents(docs).collect()} == {""}
 
 
+def test_rows_without_id_are_spread_over_shards(spark):
+    rows = [(None, f"{i:010}") for i in range(1000)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), max_bytes=1500).collect()
+    assert len(got) == 1000 and max(r.shard_bytes for r in got) <= 1500
+
+
 def test_chats_keep_maximal_conversations(spark):
     # Made-up chat turns.
     turns = {1: ["hi", "hello"], 2: ["hi", "hello", "bye"], 3: ["hi", "hello", "bye"], 4: ["hello", "hi"],
