@@ -92,19 +92,39 @@ class Phrases:
                               np.int64).reshape(len(owners), window)
 
 
-def _occurrences(phrase: np.ndarray, lists: list[np.ndarray], slop: int) -> np.ndarray:
+def _occurrences(phrase: np.ndarray, lists: list[np.ndarray]) -> np.ndarray:
     """Starts of the phrase, from the adjusted positions of its rarest term."""
     rarest = min(range(len(phrase)), key=lambda j: len(lists[phrase[j]]))
     starts = lists[phrase[rarest]] - rarest
     for j in sorted(range(len(phrase)), key=lambda j: len(lists[phrase[j]])):
         if j != rarest and len(starts):
             there = lists[phrase[j]]
-            at = np.searchsorted(there, starts + (j - slop))
-            near = there[np.minimum(at, len(there) - 1)]
-            starts = starts[(at < len(there)) & (near <= starts + (j + slop))]
+            at = np.searchsorted(there, starts + j)
+            starts = starts[(at < len(there)) & (there[np.minimum(at, len(there) - 1)] == starts + j)]
     return starts
 
 
+def _near_occurrences(phrase: np.ndarray, lists: list[np.ndarray], slop: int,
+                      first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges in which each word of the phrase is at most ``slop`` words off its
+    place, seen from the rarest one.
+
+    ``first`` and ``end`` bound the documents; a range lies within one of them.
+    """
+    rarest = min(range(len(phrase)), key=lambda j: len(lists[phrase[j]]))
+    anchor = lists[phrase[rarest]].astype(np.int64)
+    doc = np.searchsorted(first, anchor, "right") - 1
+    low, high = first[doc], end[doc]
+    there = np.ones(len(anchor), bool)
+    for j, term in enumerate(phrase):
+        if j != rarest:
+            place = anchor + (j - rarest)
+            there &= np.searchsorted(lists[term], np.maximum(place - slop, low)) \
+                < np.searchsorted(lists[term], np.minimum(place + slop + 1, high))
+    start = anchor - rarest
+    return np.maximum(start, low)[there], np.minimum(start + len(phrase), high)[there]
+
+
 def _search(block, slop: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted: Phrases = block.value
@@ -124,10 +144,13 @@ def _search(block, slop: int):
                 items = [set() for _ in n_words]
                 for k in np.flatnonzero(present[wanted.table].all(axis=1)) if len(codes) else ():
                     phrase = wanted.phrases[k]
-                    starts = _occurrences(phrase, lists, slop)
-                    for s, d in zip(starts, np.searchsorted(first, starts, "right") - 1):
-                        at = int(s - first[d])
-                        spans[d].append({"start": at, "end": at + len(phrase)})
+                    if slop:
+                        starts, ends_at = _near_occurrences(phrase, lists, slop, first, first + n_words)
+                    else:
+                        starts = _occurrences(phrase, lists)
+                        ends_at = starts + len(phrase)
+                    for s, e, d in zip(starts, ends_at, np.searchsorted(first, starts, "right") - 1):
+                        spans[d].append({"start": int(s - first[d]), "end": int(e - first[d])})
                         items[d].update(wanted.items[k])
                 yield pa.RecordBatch.from_pydict({
                     "segment": [row["segment"]] * len(n_words), "row": range(len(n_words)),
@@ -147,7 +170,7 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slop: int
     ``items`` has ``item_id`` and ``text``. Its phrases are all runs of
     ``window`` words; an item with fewer words is one phrase. With ``slop`` 0
     phrases must match exactly, otherwise each word may be up to that many
-    words away from its place (proximity). Returns one row per document:
+    words away from its place beside the rarest one, in the same document. Returns one row per document:
     ``doc_id``, ``n_words``, ``spans`` (matched word ranges) and ``items``.
 
     The items come to Spark's driver one block of ``block_bytes`` at a time.

@@ -10,9 +10,10 @@ merges them with a loser tree, so the index is in order over all files.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -44,13 +45,14 @@ def payload_digest(payload: Column) -> Column:
 def _record(date: str) -> Column:
     """Text of one WARC record, without the two line ends that close it."""
     revisit = F.col("refers_to").isNotNull()
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     block = F.concat(F.lit(HTTP_HEAD), F.when(revisit, "").otherwise(F.col("payload")))
     url = F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"),
-                     F.concat(F.lit("urn:page:"), "page_id"))
+                     F.concat(F.lit("urn:page:"), page))
     fields = [
         F.lit("WARC/1.1"),
         F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce("page_id", F.lit("")), F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <urn:page:"), page, F.lit(">")),
         F.lit(f"WARC-Date: {date}"), F.concat(F.lit("WARC-Target-URI: "), url),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), "refers_to", F.lit(">"))),
         F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
@@ -68,7 +70,8 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
 
     ``pages`` has ``page_id``, ``url`` and ``html`` (NULL: an empty payload). Of
     rows with equal payloads of at least ``revisit_bytes`` bytes, those with the
-    smallest ``page_id`` are responses and the others revisit it. Files are
+    smallest ``page_id`` are responses and the others revisit it. Pages without an
+    id revisit such a page too, or are all responses if none has an id. Files are
     gzipped whole.
     """
     keyed = (pages.select(F.col("page_id").cast("long"), "url",
@@ -82,7 +85,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
              .groupBy("digest", "payload_bytes").agg(F.min("page_id").alias("first_id"),
                                                      F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("digest", "payload_bytes", "first_id").hint("shuffle_hash"))
-    refers = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id"))
+    refers = F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id"))
     (keyed.join(first, ["digest", "payload_bytes"], "left")
      .withColumn("refers_to", refers).select(_record(date).alias("value"))
      .write.option("lineSep", CRLF + CRLF).option("compression", "gzip")
@@ -99,20 +102,24 @@ def url_key(url: str) -> str:
         return url.lower()
 
 
-def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
-    """Header fields, block, offset and length of every record of a WARC file."""
+def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
+    """Header fields, block, offset and length of every record of a WARC file.
+
+    One record is in memory at a time.
+    """
     at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:head].decode().split(CRLF)
-        if version != "WARC/1.1":
+    while version := file.readline():
+        if version != b"WARC/1.1\r\n":
             raise ValueError(f"no WARC record at byte {at}: {version[:20]!r}")
-        fields = dict(line.split(": ", 1) for line in lines)
-        end = head + 4 + int(fields["Content-Length"])
-        if data[end:end + 4] != b"\r\n\r\n":
+        lines = list(iter(file.readline, b"\r\n"))
+        fields = dict(line[:-2].decode().split(": ", 1) for line in lines)
+        size = int(fields["Content-Length"])
+        block = file.read(size)
+        if file.read(4) != b"\r\n\r\n":
             raise ValueError(f"the record at byte {at} does not end where its length says")
-        yield fields, data[head + 4:end], at, end + 4 - at
-        at = end + 4
+        length = len(version) + sum(map(len, lines)) + 2 + size + 4
+        yield fields, block, at, length
+        at += length
 
 
 def _page(uri: str | None) -> int | None:
@@ -124,7 +131,7 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             name, rows = path.as_py().rpartition("/")[2], []
-            for head, block, offset, length in read_records(zlib.decompress(content.as_py(), 31)):
+            for head, block, offset, length in read_records(gzip.open(pa.BufferReader(content.as_buffer()))):
                 size, digest = int(head["Payload-Length"]), head["WARC-Payload-Digest"][5:]
                 if head["WARC-Type"] == "response":
                     payload = block[block.index(b"\r\n\r\n") + 4:]

@@ -170,6 +170,13 @@ def test_archives_round_trip(spark):
     assert archive_pages(df.limit(0)).collect() == []
 
 
+def test_pages_without_id_are_archived(spark):
+    pages = [(None, None, "x"), (None, "http://a.org", "same"), (7, "http://a.org", "same"), (None, None, None), (None, None, None)]
+    rows = archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in rows) == [
+        (0, 0, "response", 0), (0, 0, "response", 0), (0, 1, "response", 0), (0, 4, "revisit", 7), (7, 4, "response", 0)]
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 5, 8])
 def test_loser_tree_merges(k):
     rng = random.Random(k)

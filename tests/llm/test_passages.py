@@ -92,6 +92,23 @@ def test_phrases_in_blocks_and_by_proximity(spark):
     assert found(slop=1) == {1: ["a", "b"], 2: ["a"]}
 
 
+def test_proximity_stays_in_the_document(spark):
+    rng = random.Random(4)
+    docs = [(i, " ".join(rng.choices("abcdefghij", k=rng.randrange(9)))) for i in range(300)]
+    items = [(str(i), " ".join(rng.sample("abcdefghij", 3))) for i in range(15)]
+    found = {r.doc_id: r for r in find_phrases(
+        build_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)),
+        spark.createDataFrame(items, "item_id string, text string"), slop=2).collect()}
+    for d, text in docs:
+        assert all(0 <= s.start < s.end <= len(text.split()) for s in found[d].spans)
+        for item, phrase in items:
+            w, p = text.split(), phrase.split()
+            # Whichever word is the rarest: some word with the others near their places beside it.
+            near = [any(x == p[r] and all(p[j] in w[max(0, i + j - r - 2):max(0, i + j - r + 3)] for j in range(3))
+                        for i, x in enumerate(w)) for r in range(3)]
+            assert any(near) if item in found[d]["items"] else not all(near)
+
+
 @pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
 def test_near_duplicates_match_brute_force(spark, size, percent):
     rng = random.Random(size)
