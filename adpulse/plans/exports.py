@@ -229,18 +229,20 @@ def incremental_history(spark: SparkSession, base: str, platform: Platform,
 
 
 def compare_histories(rebuilt: DataFrame, kept: DataFrame, columns: list[str]) -> DataFrame:
-    """Account-days whose multisets of full rows differ between two histories."""
-    def counted(df, name):
-        return (df.groupBy("account_id", "date", row_hash(columns).alias("h"))
-                .agg(F.count(F.lit(1)).alias(name)))
-    both = counted(rebuilt, "r").join(counted(kept, "k"), ["account_id", "date", "h"], "full")
-    diff = both.where(~F.coalesce(F.col("r"), F.lit(0)).eqNullSafe(
-        F.coalesce(F.col("k"), F.lit(0))))
-    keys = diff.select("account_id", "date").distinct()
-    totals = (both.groupBy("account_id", "date")
-              .agg(F.coalesce(F.sum("r"), F.lit(0)).alias("rebuilt_rows"),
-                   F.coalesce(F.sum("k"), F.lit(0)).alias("kept_rows")))
-    return keys.join(totals, ["account_id", "date"])
+    """Account-days whose multisets of full rows differ between two histories.
+
+    Each account-day is summed up by its number of rows and two sums of their
+    hashes, which are equal for equal rows in any order, so no row is shuffled.
+    """
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        rows = df.select("account_id", "date", row_hash(columns).alias("h"))
+        sums = [F.sum(F.xxhash64(F.lit(seed), "h").cast("decimal(20,0)")) for seed in (1, 2)]
+        return rows.groupBy("account_id", "date").agg(
+            F.count(F.lit(1)).alias(f"{name}_rows"), F.struct(*sums).alias(name))
+    both = summed(rebuilt, "rebuilt").join(summed(kept, "kept"), ["account_id", "date"], "full")
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (both.where((count("rebuilt_rows") != count("kept_rows")) | ~F.col("rebuilt").eqNullSafe(F.col("kept")))
+            .select("account_id", "date", count("rebuilt_rows"), count("kept_rows")))
 
 
 def history_rebuild_check(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.history import apply_exports, latest_delivery, read_history
 from adpulse.plans.cpc import alert_rows, latest_alerts, published_fb, published_gg
+from adpulse.session import session_conf
 from adpulse.sources.tables import FB, GG
 
 D1, D2, D3 = dt.date(2025, 3, 1), dt.date(2025, 3, 2), dt.date(2025, 3, 3)
@@ -37,6 +38,16 @@ def exports_df(spark):
     return spark.createDataFrame(rows, FB_SCHEMA)
 
 
+def test_rows_are_not_shuffled_to_find_the_latest_delivery(spark, tmp_path):
+    """The exports are larger than what Spark broadcasts, their account-days are not."""
+    days = F.expr("date_add(date'2025-03-01', cast(id % 5 as int))")
+    (spark.range(20000).select((F.col("id") % 3).alias("export_id"), F.lit(7).alias("account_id"), days.alias("date"),
+                               F.sha2(F.col("id").cast("string"), 256).alias("url")).write.parquet(f"{tmp_path}/exports"))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "50KB"}), contextlib.redirect_stdout(io.StringIO()) as plan:
+        latest_delivery(spark.read.parquet(f"{tmp_path}/exports")).explain()
+    assert "BroadcastHashJoin" in plan.getvalue() and "SortMergeJoin" not in plan.getvalue()
+
+
 def test_latest_delivery_rule(spark):
     got = sorted((r.export_id, r.account_id, str(r.date), r.cost)
                  for r in latest_delivery(exports_df(spark)).collect())
