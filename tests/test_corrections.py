@@ -56,6 +56,21 @@ def test_a_load_reads_only_the_dates_it_touches(spark, tmp_path, monkeypatch):
     assert "2025-03-08" not in plans[-1]
 
 
+def test_history_takes_rows_from_where_deliveries_keep_them(spark, tmp_path, monkeypatch):
+    """Only what arrives is shuffled; dates go from the deliveries to history file by file."""
+    shuffled, write = [], history_module.write_partitioned
+
+    def spy(df, path, *args, by_date=False, **more):
+        shuffled.append((path.rsplit("/", 1)[-1], not by_date))
+        write(df, path, *args, by_date=by_date, **more)
+
+    monkeypatch.setattr(history_module, "write_partitioned", spy)
+    for export in (1, 2):
+        apply_exports(spark, spark.createDataFrame([rows_of(export, 7, 1, export)], SCHEMA), str(tmp_path), COLUMNS)
+    assert shuffled == [("deliveries", True), ("history", False)] * 2
+    assert kept(spark, str(tmp_path)) == [(2, 1, 2)]
+
+
 def test_published_rows_that_a_correction_moves(spark, tmp_path):
     rows = [rows_of(1, 7, 1, 10), rows_of(1, 7, 2, 20), rows_of(2, 8, 3, 30), rows_of(2, 8, 4, 40), rows_of(3, 8, 6, 5)]
     again = [rows_of(2, 8, 3, 60), rows_of(2, 8, 4, 40)]
