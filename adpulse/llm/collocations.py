@@ -27,6 +27,8 @@ TIDY = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r",
                        b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 10)
 BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 20
+# Sorts that the fingerprints of a chunk are spread over.
+SORTS = 8
 
 CHUNKS = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.binary())])
 LISTS = pa.schema([("size", pa.int32()), ("part", pa.int64()), ("chunk", pa.int64()), ("found", pa.binary())])
@@ -114,10 +116,16 @@ class Fingerprints:
         whole = np.ones(max(0, len(self.ends) - size + 1), bool)
         for i in range(size - 1):
             whole &= ~self.last[i:i + len(whole)]
-        first = np.flatnonzero(whole)
-        x = (self.after[first + size - 1] - self.before[first]) * self.shift[first] + self.salt
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(BASE)
-        return first, (x ^ (x >> np.uint64(29))) >> np.uint64(64 - bits)
+        # In place: a text has millions of words, and each array of them takes eight bytes a word.
+        x = self.after[size - 1:][whole]
+        x -= self.before[:len(whole)][whole]
+        x *= self.shift[:len(whole)][whole]
+        x += self.salt
+        x ^= x >> np.uint64(32)
+        x *= np.uint64(BASE)
+        x ^= x >> np.uint64(29)
+        x >>= np.uint64(64 - bits)
+        return np.flatnonzero(whole), x
 
 
 def alike(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -148,7 +156,12 @@ def _numbers(x: np.ndarray, kind: type) -> np.ndarray:
 
 
 def _lists(max_words: int, parts: int, bits: int):
-    """Distinct phrases of a chunk: fingerprint, count and the first word of one occurrence."""
+    """Distinct phrases of a chunk: fingerprint, count and the first word of one occurrence.
+
+    Fingerprints are sorted a few parts at a time, so that a task holds little besides the text.
+    """
+    width = np.uint64((1 << bits) // parts + 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -156,23 +169,27 @@ def _lists(max_words: int, parts: int, bits: int):
                 prints = Fingerprints(text, row["lang"])
                 padded = np.r_[text, np.zeros(8, np.uint8)]
                 for size in range(1, max_words + 1):
-                    first, x = prints.phrases(size, bits)
-                    order = np.argsort(x)
-                    x, first = x[order], first[order]
-                    again = np.flatnonzero(x[1:] == x[:-1])
-                    start, length = prints.starts[first], prints.ends[first + size - 1] - prints.starts[first]
-                    same = alike(padded, start[again], start[again + 1], length[again], length[again + 1])
-                    new = np.ones(len(x), bool)
-                    new[again[same] + 1] = False
-                    runs = np.flatnonzero(new)
-                    n = np.diff(np.r_[runs, len(x)]).astype(np.uint32)
-                    x, first = x[runs], first[runs].astype(np.uint32)
-                    cuts = np.searchsorted(x, np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << bits) // parts + 1))
-                    for part in np.flatnonzero(np.diff(cuts)):
-                        own = slice(cuts[part], cuts[part + 1])
-                        yield pa.RecordBatch.from_pylist([{
-                            "size": size, "part": int(part), "chunk": row["chunk"],
-                            "found": pack(*(_planes(v[own]) for v in (x, n, first)))}], LISTS)
+                    every, prints_of = prints.phrases(size, bits)
+                    for some in np.array_split(np.arange(parts + 1, dtype=np.uint64)[:-1], min(parts, SORTS)):
+                        edges = np.r_[some, some[-1] + np.uint64(1)] * width
+                        mine = np.flatnonzero((prints_of >= edges[0]) & (prints_of < edges[-1]))
+                        x = prints_of[mine]
+                        order = np.argsort(x)
+                        x, first = x[order], every[mine[order]]
+                        again = np.flatnonzero(x[1:] == x[:-1])
+                        start, length = prints.starts[first], prints.ends[first + size - 1] - prints.starts[first]
+                        same = alike(padded, start[again], start[again + 1], length[again], length[again + 1])
+                        new = np.ones(len(x), bool)
+                        new[again[same] + 1] = False
+                        runs = np.flatnonzero(new)
+                        n = np.diff(np.r_[runs, len(x)]).astype(np.uint32)
+                        x, first = x[runs], first[runs].astype(np.uint32)
+                        cuts = np.searchsorted(x, edges)
+                        for part, a, b in zip(some, cuts, cuts[1:]):
+                            if b > a:
+                                yield pa.RecordBatch.from_pylist([{
+                                    "size": size, "part": int(part), "chunk": row["chunk"],
+                                    "found": pack(*(_planes(v[a:b]) for v in (x, n, first)))}], LISTS)
     return run
 
 
@@ -210,8 +227,8 @@ def _wording(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first, n = (_numbers(v, np.uint32) for v in unpack(found["places"]))
                 start = starts[first]
                 length = ends[first + found["size"] - 1] - start
-                # Slices of up to 16 MB of text.
-                cuts = np.searchsorted(np.cumsum(length), np.arange(0, length.sum() + (1 << 24), 1 << 24))
+                # Slices of up to 4 MB of text; cutting out takes 24 bytes for each.
+                cuts = np.searchsorted(np.cumsum(length), np.arange(0, length.sum() + (1 << 22), 1 << 22))
                 for a, b in zip(cuts, np.r_[cuts[1:], len(first)]):
                     if b > a:
                         yield pa.RecordBatch.from_arrays([

@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from adpulse.llm import collocations as module
-from adpulse.llm.collocations import Fingerprints, collocations, tidy
+from adpulse.llm.collocations import Fingerprints, _lists, collocations, tidy
+from adpulse.llm.segments import pack
 
 SCHEMA = "doc_id long, text string, lang string, phrase int, chunk string, n int"
 
@@ -77,3 +80,14 @@ def test_fingerprints_do_not_depend_on_the_place(monkeypatch):
     assert first.tolist() == [0, *range(2, 7), *range(8, 15)]
     assert len({int(v) for v in x[[0, 1, 4]]}) == 1 and len(np.unique(x)) == len(x) - 2
     assert (Fingerprints(text, "fr").phrases(2)[1] != x).all()
+
+
+def test_listing_phrases_takes_little_besides_the_text():
+    """A million numbered words, made up for the test."""
+    text = tidy(b" ".join(b"w%d" % (i * i % 99991) for i in range(1 << 20)))
+    batch = pa.RecordBatch.from_pylist([{"chunk": 1, "lang": "en", "words": pack(text)}])
+    tracemalloc.start()
+    found = sum(len(r) for r in _lists(3, 16, 48)([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 48 and most < 130 * (1 << 20)  # bytes a word
