@@ -162,34 +162,38 @@ def _lists(max_words: int, parts: int, bits: int):
     """
     width = np.uint64((1 << bits) // parts + 1)
 
+    def listed(row: dict) -> Iterator[pa.RecordBatch]:
+        text, = unpack(row["words"])
+        prints = Fingerprints(text, row["lang"])
+        padded = np.r_[text, np.zeros(8, np.uint8)]
+        for size in range(1, max_words + 1):
+            every, prints_of = prints.phrases(size, bits)
+            for some in np.array_split(np.arange(parts + 1, dtype=np.uint64)[:-1], min(parts, SORTS)):
+                edges = np.r_[some, some[-1] + np.uint64(1)] * width
+                mine = np.flatnonzero((prints_of >= edges[0]) & (prints_of < edges[-1]))
+                x = prints_of[mine]
+                order = np.argsort(x)
+                x, first = x[order], every[mine[order]]
+                again = np.flatnonzero(x[1:] == x[:-1])
+                start, length = prints.starts[first], prints.ends[first + size - 1] - prints.starts[first]
+                same = alike(padded, start[again], start[again + 1], length[again], length[again + 1])
+                new = np.ones(len(x), bool)
+                new[again[same] + 1] = False
+                runs = np.flatnonzero(new)
+                n = np.diff(np.r_[runs, len(x)]).astype(np.uint32)
+                x, first = x[runs], first[runs].astype(np.uint32)
+                cuts = np.searchsorted(x, edges)
+                for part, a, b in zip(some, cuts, cuts[1:]):
+                    if b > a:
+                        yield pa.RecordBatch.from_pylist([{
+                            "size": size, "part": int(part), "chunk": row["chunk"],
+                            "found": pack(*(_planes(v[a:b]) for v in (x, n, first)))}], LISTS)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                text, = unpack(row["words"])
-                prints = Fingerprints(text, row["lang"])
-                padded = np.r_[text, np.zeros(8, np.uint8)]
-                for size in range(1, max_words + 1):
-                    every, prints_of = prints.phrases(size, bits)
-                    for some in np.array_split(np.arange(parts + 1, dtype=np.uint64)[:-1], min(parts, SORTS)):
-                        edges = np.r_[some, some[-1] + np.uint64(1)] * width
-                        mine = np.flatnonzero((prints_of >= edges[0]) & (prints_of < edges[-1]))
-                        x = prints_of[mine]
-                        order = np.argsort(x)
-                        x, first = x[order], every[mine[order]]
-                        again = np.flatnonzero(x[1:] == x[:-1])
-                        start, length = prints.starts[first], prints.ends[first + size - 1] - prints.starts[first]
-                        same = alike(padded, start[again], start[again + 1], length[again], length[again + 1])
-                        new = np.ones(len(x), bool)
-                        new[again[same] + 1] = False
-                        runs = np.flatnonzero(new)
-                        n = np.diff(np.r_[runs, len(x)]).astype(np.uint32)
-                        x, first = x[runs], first[runs].astype(np.uint32)
-                        cuts = np.searchsorted(x, edges)
-                        for part, a, b in zip(some, cuts, cuts[1:]):
-                            if b > a:
-                                yield pa.RecordBatch.from_pylist([{
-                                    "size": size, "part": int(part), "chunk": row["chunk"],
-                                    "found": pack(*(_planes(v[a:b]) for v in (x, n, first)))}], LISTS)
+            for i in range(len(batch)):
+                # What one chunk took is free again before the next is unpacked.
+                yield from listed(batch.slice(i, 1).to_pylist()[0])
     return run
 
 

@@ -85,9 +85,9 @@ def test_fingerprints_do_not_depend_on_the_place(monkeypatch):
 def test_listing_phrases_takes_little_besides_the_text():
     """A million numbered words, made up for the test."""
     text = tidy(b" ".join(b"w%d" % (i * i % 99991) for i in range(1 << 20)))
-    batch = pa.RecordBatch.from_pylist([{"chunk": 1, "lang": "en", "words": pack(text)}])
+    batch = pa.RecordBatch.from_pylist([{"chunk": i, "lang": "en", "words": pack(text)} for i in range(2)])
     tracemalloc.start()
     found = sum(len(r) for r in _lists(3, 16, 48)([batch]))
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert found == 48 and most < 130 * (1 << 20)  # bytes a word
+    assert found == 96 and most < 130 * (1 << 20)  # bytes a word
