@@ -11,6 +11,7 @@ by their wording, so that a collision costs a look and never changes a count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 20
 # Sorts that the fingerprints of a chunk are spread over.
 SORTS = 8
+# Words of a chunk that are fingerprinted at a time.
+STRETCH = 1 << 17
 
 CHUNKS = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.binary())])
 LISTS = pa.schema([("size", pa.int32()), ("part", pa.int64()), ("chunk", pa.int64()), ("found", pa.binary())])
@@ -79,6 +82,7 @@ def _chunks(max_bytes: int):
     return run
 
 
+@cache
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -128,6 +132,21 @@ class Fingerprints:
         return np.flatnonzero(whole), x
 
 
+def fingerprints(text: np.ndarray, edges: np.ndarray, lang: str, size: int, bits: int) -> np.ndarray:
+    """For each word of a tidied text the fingerprint of the ``size`` words from it on.
+
+    ``edges`` holds -1 and the ends of all words. Where no phrase starts, all bits
+    are set. The text is taken in stretches, as fingerprints don't depend on the
+    place: at work they need many times the room that they take in the end.
+    """
+    out = np.full(len(edges) - 1, ~np.uint64(0))
+    for at in range(0, len(out), STRETCH):
+        last = min(at + STRETCH + size - 1, len(out))
+        first, x = Fingerprints(text[edges[at] + 1:edges[last] + 1], lang).phrases(size, bits)
+        out[at + first] = x
+    return out
+
+
 def alike(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Whether the bytes from ``a`` on are those from ``b`` on, eight at a time.
 
@@ -158,31 +177,34 @@ def _numbers(x: np.ndarray, kind: type) -> np.ndarray:
 def _lists(max_words: int, parts: int, bits: int):
     """Distinct phrases of a chunk: fingerprint, count and the first word of one occurrence.
 
-    Fingerprints are sorted a few parts at a time, so that a task holds little besides the text.
+    Fingerprints are sorted a few parts at a time, so that a task holds little besides
+    the text, where its words end and one fingerprint for each.
     """
     width = np.uint64((1 << bits) // parts + 1)
 
     def listed(row: dict) -> Iterator[pa.RecordBatch]:
-        text, = unpack(row["words"])
-        prints = Fingerprints(text, row["lang"])
-        padded = np.r_[text, np.zeros(8, np.uint8)]
+        text = np.r_[unpack(row.pop("words"))[0], np.zeros(8, np.uint8)]
+        ends = np.flatnonzero((text == SPACE) | (text == BREAK))
+        edges = np.r_[-1, ends].astype(np.int32 if len(text) < 1 << 31 else np.int64)
+        del ends
         for size in range(1, max_words + 1):
-            every, prints_of = prints.phrases(size, bits)
+            prints = fingerprints(text, edges, row["lang"], size, bits)
             for some in np.array_split(np.arange(parts + 1, dtype=np.uint64)[:-1], min(parts, SORTS)):
-                edges = np.r_[some, some[-1] + np.uint64(1)] * width
-                mine = np.flatnonzero((prints_of >= edges[0]) & (prints_of < edges[-1]))
-                x = prints_of[mine]
+                bounds = np.r_[some, some[-1] + np.uint64(1)] * width
+                first = np.flatnonzero((prints >= bounds[0]) & (prints < bounds[-1]))
+                x = prints[first]
                 order = np.argsort(x)
-                x, first = x[order], every[mine[order]]
+                x, first = x[order], first[order]
                 again = np.flatnonzero(x[1:] == x[:-1])
-                start, length = prints.starts[first], prints.ends[first + size - 1] - prints.starts[first]
-                same = alike(padded, start[again], start[again + 1], length[again], length[again + 1])
+                start = edges[first] + 1
+                length = edges[first + size] - start
+                same = alike(text, start[again], start[again + 1], length[again], length[again + 1])
                 new = np.ones(len(x), bool)
                 new[again[same] + 1] = False
                 runs = np.flatnonzero(new)
                 n = np.diff(np.r_[runs, len(x)]).astype(np.uint32)
                 x, first = x[runs], first[runs].astype(np.uint32)
-                cuts = np.searchsorted(x, edges)
+                cuts = np.searchsorted(x, bounds)
                 for part, a, b in zip(some, cuts, cuts[1:]):
                     if b > a:
                         yield pa.RecordBatch.from_pylist([{

@@ -90,4 +90,4 @@ def test_listing_phrases_takes_little_besides_the_text():
     found = sum(len(r) for r in _lists(3, 16, 48)([batch]))
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert found == 96 and most < 130 * (1 << 20)  # bytes a word
+    assert found == 96 and most < 80 * (1 << 20)  # bytes a word
