@@ -5,6 +5,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import adpulse.operators.history as history_module
 from adpulse.operators.history import apply_exports, latest_delivery, read_history
@@ -71,6 +72,26 @@ def test_history_takes_rows_from_where_deliveries_keep_them(spark, tmp_path, mon
     assert kept(spark, str(tmp_path)) == [(2, 1, 2)]
 
 
+def test_rows_are_not_sorted_before_they_are_written(spark, tmp_path, monkeypatch):
+    """Spark plans no sort of the rows that go to deliveries and history; it would spill on large loads."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def spy(writer, path, *args, **more):
+        if "cost" in writer._df.columns:
+            writer._df.select("cost", "date").createOrReplaceTempView("rows_to_write")
+            plans[path.rsplit("/", 1)[-1]] = spark.sql("EXPLAIN INSERT INTO kept_by_date SELECT * FROM rows_to_write").first()[0]
+        parquet(writer, path, *args, **more)
+
+    spark.sql("CREATE TABLE kept_by_date (cost bigint, date date) USING parquet PARTITIONED BY (date)")
+    try:
+        monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+        apply_exports(spark, spark.createDataFrame([rows_of(1, 7, d, d) for d in (1, 2)], SCHEMA), str(tmp_path), COLUMNS)
+    finally:
+        spark.sql("DROP TABLE kept_by_date")
+    assert set(plans) == {"deliveries", "history"}
+    assert all("InsertInto" in p and "Sort [date" not in p for p in plans.values())
+
+
 def test_published_rows_that_a_correction_moves(spark, tmp_path):
     rows = [rows_of(1, 7, 1, 10), rows_of(1, 7, 2, 20), rows_of(2, 8, 3, 30), rows_of(2, 8, 4, 40), rows_of(3, 8, 6, 5)]
     again = [rows_of(2, 8, 3, 60), rows_of(2, 8, 4, 40)]
