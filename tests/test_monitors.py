@@ -119,6 +119,8 @@ def test_latest_day_rewrites_only_what_it_changes(spark, odd_dir, tmp_path):
                          [i for i, c in enumerate(whole.columns) if c not in ("date", "dmc3", "channel")])
         assert mine.groupBy("date").agg(F.count_distinct("rewritten").alias("n")).where("n > 1").isEmpty()
         assert not mine.where("rewritten").isEmpty()
+        # Names and addresses are not published, so loads don't carry them.
+        assert not {"url", "campaign_name"} & set(spark.read.parquet(f"{tmp_path}/{platform}/deliveries").columns)
 
 
 def test_campaigns_behind_an_alert(spark, base):
