@@ -6,7 +6,8 @@ descends every tree to its longest matching prefix and then ascends in all
 trees at once. Candidates that share its prefixes are compared exactly, and the
 ascent ends when many more of them no longer change the nearest. So a query
 among clusters meets few vectors, and one among vectors without any structure
-meets nearly all: there is nothing to prune by.
+meets nearly all: there is nothing to prune by. Queries that climb to the roots
+are compared with all vectors together.
 
 Hash strings tell angles. For inner products, the mean of the block is taken
 off its vectors, which changes no order, and each gets one more coordinate that
@@ -31,10 +32,11 @@ QUERY_SCHEMA = "dim int, ids binary, vectors binary"
 INDEX = pa.schema([("dim", pa.int32()), *((n, pa.binary()) for n in ("ids", "vectors", "hashes", "places"))])
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 BITS = 32
-# Share of all tree entries from which on a search takes every row.
-ALL_SHARE = 0.1
-# Queries that travel together.
+# Share of a block's rows beyond which picking them out costs more than comparing all at once.
+ALL_SHARE = 0.4
+# Queries that travel together, and those of them that are compared with all rows in one product.
 QUERY_ROWS = 256
+PRODUCT_ROWS = 64
 
 
 def planes(dim: int, trees: int, seed: int) -> np.ndarray:
@@ -131,20 +133,20 @@ class Block:
         self.ids, self.dim = np.frombuffer(row["ids"], np.int64), row["dim"]
         self.vectors = np.frombuffer(row["vectors"]).reshape(-1, self.dim)
         self.hashes = np.frombuffer(row["hashes"], np.uint32).reshape(trees, -1).astype(np.int64)
-        self.places = np.frombuffer(row["places"], np.int32).reshape(trees, -1)
+        self.places = np.frombuffer(row["places"], np.int32).reshape(trees, -1).astype(np.intp)
         self.signs = planes(self.dim, trees, seed)
         self.repeated = bool((np.diff(self.ids) == 0).any())
+        self.longest = np.linalg.norm(self.vectors, axis=1).max()
 
     def prefix_ranges(self, queries: np.ndarray) -> np.ndarray:
         """First and last entry of every tree that share a query's prefix, for each
         number of bits left off its end: (bits, query, tree, 2)."""
         asked = hash_strings(np.c_[queries, np.zeros(len(queries))], self.signs).astype(np.int64)
         found = np.empty((BITS + 1, *asked.shape, 2), np.int64)
-        for cut in range(BITS + 1):
-            rest = (1 << cut) - 1
-            for t, sorted_hashes in enumerate(self.hashes):
-                found[cut, :, t, 0] = np.searchsorted(sorted_hashes, asked[:, t] & ~rest, "left")
-                found[cut, :, t, 1] = np.searchsorted(sorted_hashes, asked[:, t] | rest, "right")
+        rest = (1 << np.arange(BITS + 1)[:, None]) - 1
+        for t, sorted_hashes in enumerate(self.hashes):
+            found[:, :, t, 0] = np.searchsorted(sorted_hashes, asked[:, t] & ~rest, "left")
+            found[:, :, t, 1] = np.searchsorted(sorted_hashes, asked[:, t] | rest, "right")
         return found
 
     def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -153,42 +155,77 @@ class Block:
         if len(rows) > k and not self.repeated:
             keep = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
         keep = keep[np.lexsort((self.ids[rows[keep]], -scores[keep]))]
-        again = (np.diff(self.ids[rows[keep]]) == 0) & (np.diff(scores[keep]) == 0)
-        return keep[np.r_[True, ~again][:len(keep)]][:k]
-
-    def ascend(self, query: np.ndarray, own_id: int, ranges: np.ndarray, k: int, first: int,
-               changes: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Rows and scores of the nearest found, and how many rows were compared.
-
-        ``ranges`` are the query's of ``prefix_ranges``. Every step goes up until twice
-        as many entries share the prefixes. The ascent ends after a step that
-        compared half as many rows as all before and changed at most ``changes`` of ``k``.
-        """
+        if self.repeated:
+            again = (np.diff(self.ids[rows[keep]]) == 0) & (np.diff(scores[keep]) == 0)
+            keep = keep[np.r_[True, ~again][:len(keep)]]
+        return keep[:k]
+
+    def _climb(self, query: np.ndarray, own_id: int, ranges: np.ndarray, k: int, first: int,
+               changes: int) -> tuple[np.ndarray, np.ndarray, int] | None:
+        """The ascent below the roots; None if it has to meet a good part of all rows."""
         entries = (ranges[..., 1] - ranges[..., 0]).sum(axis=1)
         seen = self.ids == own_id
         rows, scores, compared, wanted = np.zeros(0, int), np.zeros(0), 0, first
-        while True:
-            cut = min(int(np.searchsorted(entries, wanted)), BITS)
-            if entries[cut] > ALL_SHARE * entries[BITS]:
-                cut = BITS  # together the trees hold nearly all rows from here on
-                new = np.flatnonzero(~seen)
-            else:
-                near = np.zeros(len(seen), bool)
-                for places, (low, high) in zip(self.places, ranges[cut].tolist()):
-                    near[places[low:high]] = True
-                new = np.flatnonzero(near & ~seen)
-                seen |= near
-            # Equal vectors score the same in every block, which a matrix product does not promise.
-            many = 2 * len(new) > len(seen)
-            new_scores = np.einsum("ij,j->i", self.vectors if many else self.vectors[new], query)
-            both = np.r_[rows, new], np.r_[scores, new_scores[new] if many else new_scores]
+        while (cut := int(np.searchsorted(entries, wanted))) < BITS:
+            near = np.zeros(len(seen), bool)
+            for places, (low, high) in zip(self.places, ranges[cut].tolist()):
+                near[places[low:high]] = True
+            new = np.flatnonzero(near & ~seen)
+            if compared + len(new) > ALL_SHARE * len(seen):
+                return None
+            seen |= near
+            both = np.concatenate([rows, new]), np.concatenate([scores, self._scores(new, query)])
             best = self._best(*both, k)
             changed = int((best >= len(rows)).sum())
             settled = len(best) == k and changed <= changes and 0 < compared <= 2 * len(new)
             rows, scores, compared = both[0][best], both[1][best], compared + len(new)
-            if settled or cut == BITS:
+            if settled:
                 return rows, scores, compared
             wanted = 2 * int(entries[cut])
+        return None
+
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Equal vectors score the same in every block, which a matrix product does not promise."""
+        return np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+
+    def _from_roots(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+        """Nearest of all rows. One matrix product finds those that can be among them, up to its rounding."""
+        products, found = queries @ self.vectors.T, []
+        slack = 4 * self.dim * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * self.longest
+        for query, own_id, product, off in zip(queries, own_ids, products, slack):
+            others = self.ids != own_id
+            rows = np.flatnonzero(others)
+            if len(rows) > k and not self.repeated:
+                product[~others] = -np.inf
+                rows = np.flatnonzero(others & ~(product < np.partition(product, -k)[-k] - off))
+            scores = self._scores(rows, query)
+            best = self._best(rows, scores, k)
+            found.append((rows[best], scores[best], int(others.sum())))
+        return found
+
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int, first: int,
+               changes: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+        """``ascend`` for many queries; those that reach the roots are compared together."""
+        ranges = self.prefix_ranges(queries)
+        found = [self._climb(q, own, ranges[:, j], k, first, changes) for j, (own, q) in enumerate(zip(own_ids, queries))]
+        at_root = [j for j, f in enumerate(found) if f is None]
+        for i in range(0, len(at_root), PRODUCT_ROWS):
+            some = at_root[i:i + PRODUCT_ROWS]
+            for j, nearest_rows in zip(some, self._from_roots(queries[some], own_ids[some], k)):
+                found[j] = nearest_rows
+        return found
+
+    def ascend(self, query: np.ndarray, own_id: int, ranges: np.ndarray, k: int, first: int,
+               changes: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Rows and scores of the nearest found, and how many rows were compared.
+
+        ``ranges`` are the query's of ``prefix_ranges``. Every step goes up until twice
+        as many entries share the prefixes. The ascent ends after a step that
+        compared half as many rows as all before and changed at most ``changes`` of ``k``,
+        or at the roots, where all rows are compared.
+        """
+        return (self._climb(query, own_id, ranges, k, first, changes)
+                or self._from_roots(query[None], np.array([own_id]), k)[0])
 
 
 def _search(k: int, trees: int, first: int, changes: int, seed: int):
@@ -202,8 +239,7 @@ def _search(k: int, trees: int, first: int, changes: int, seed: int):
                     block = Block(row, trees, seed)
                     continue
                 ids, queries = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"]).reshape(-1, row["dim"])
-                ranges = block.prefix_ranges(queries)
-                found = [block.ascend(q, own, ranges[:, j], k, first, changes) for j, (own, q) in enumerate(zip(ids, queries))]
+                found = block.search(queries, ids, k, first, changes)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(ids, [len(f[0]) for f in found])), pa.array(block.ids[np.concatenate([f[0] for f in found])]),
                     pa.array(np.concatenate([f[1] for f in found]))], ["query_id", "vec_id", "score"])

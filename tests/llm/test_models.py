@@ -9,13 +9,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adpulse.llm import language_model
 from adpulse.llm.language_model import Discount, score_texts
-from adpulse.llm.neighbours import Block, build_forest, nearest
+from adpulse.llm.neighbours import Block, _build, build_forest, nearest
 from adpulse.llm.toxicity import fit, score_documents
 from adpulse.llm.warc import archive_pages, capture_order, merge_runs
 
@@ -144,6 +145,22 @@ def test_search_among_clusters_compares_few(spark):
     assert hits >= 0.9 * 20 * len(asked) and compared <= 0.25 * n * len(asked)
 
 
+def test_vectors_without_structure_are_compared_together(monkeypatch):
+    x = np.random.default_rng(13).standard_normal((4000, 64))
+    x[500:530] = x[500]
+    vectors = pa.RecordBatch.from_pydict({"vec_id": np.arange(4000), "embedding": list(x)})
+    block = Block(next(_build(32, 1 << 15, 21, 3)(iter([vectors]))).to_pylist()[0], 32, 3)
+    picked, scores = [], Block._scores
+    monkeypatch.setattr(Block, "_scores", lambda self, rows, query: picked.append(len(rows)) or scores(self, rows, query))
+    asked, hits = np.arange(0, 4000, 20), 0
+    for i, (rows, found, _) in zip(asked, block.search(x[asked], asked, 20, 400, 1)):
+        score = x @ x[i]
+        score[i] = -np.inf
+        assert np.allclose(found, score[block.ids[rows]]) and i not in block.ids[rows]
+        hits += len(set(block.ids[rows]) & set(np.lexsort((np.arange(4000), -score.round(9)))[:20]))
+    assert hits >= 0.95 * 20 * len(asked) and sum(picked) <= 0.5 * 4000 * len(asked)
+
+
 def test_few_labels_do_not_make_every_document_toxic(spark):
     """Ten examples of each kind; a mild insult stands for toxic words."""
     rng = random.Random(9)
